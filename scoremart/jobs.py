@@ -14,10 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremart.operators import stats
+from scoremart import schemas
+from scoremart.functions import batches, cleaning, records
+from scoremart.operators import dimensions, incremental, rankings, sequence, stats
 from scoremart.plans import report as report_plan
-from scoremart.sources import tables
+from scoremart.plans import sync
+from scoremart.session import scratch_path
+from scoremart.sources import extract, tables, text
+from scoremart.sources import pages as pages_mod
+from scoremart.sources.pages import pages_of_kind
+from scoremart.sources.store import TableStore
 from scoremart.sources.tables import read_table
+from scoremart.streaming import ingest
 
 
 def _report_inputs(spark: SparkSession, folder: str):
@@ -62,15 +70,8 @@ def display_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_stamp(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The report with its refresh stamp; as_of defaults to the newest landed page."""
-    return report_plan.refresh_stamp(score_report(spark, folder), as_of or latest_fetch(spark, folder))
-
-
-def latest_fetch(spark: SparkSession, folder: str) -> str:
-    """Newest fetch time of the landed pages, as UTC text: the run's as_of."""
-    row = read_table(spark, folder, "crawl_pages").agg(
-        F.date_format(F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss").alias("t")).first()
-    return row["t"] or "1970-01-01 00:00:00"
+    """The report with its refresh stamp (as_of defaults to ``DEFAULT_AS_OF``)."""
+    return report_plan.refresh_stamp(score_report(spark, folder), as_of or DEFAULT_AS_OF)
 
 
 def score_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +108,376 @@ def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.dimension_scan(spark, folder)
+
+
+# -- run parameters ---------------------------------------------------------
+
+# as_of of a plain run: midnight UTC after the last weekly crawl of the data.
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
+
+
+def latest_crawl(spark: SparkSession, folder: str, *kinds: str) -> int | None:
+    """Newest crawl with a landed page of one of ``kinds`` (one scalar)."""
+    scanned = pages_of_kind(read_table(spark, folder, "crawl_pages"), *kinds)
+    return scanned.agg(F.max("crawl_id").alias("c")).first()["c"]
+
+
+def work_store(spark: SparkSession, folder: str, label: str) -> TableStore:
+    """A fresh store below the checkpoint folder, over the given tables."""
+    return TableStore(spark, scratch_path(spark, label), base=folder)
+
+
+# -- stats, worklists and dedup --------------------------------------------
+
+def max_surrogate_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest id of each dimension, 0 when empty."""
+    parts = []
+    for dimension, (table, id_col, _) in tables.DIMENSIONS.items():
+        frame = tables.read_if_exists(spark, folder, table)
+        if frame is None:
+            frame = spark.createDataFrame([], f"{id_col} bigint")
+        parts.append(dimensions.max_surrogate_id(frame, id_col).select(
+            F.lit(dimension).alias("dimension"), "max_id"))
+    return parts[0].unionByName(parts[1])
+
+
+def distinct_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "listing_entries").distinct()
+
+
+def exclude_models(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.exclude_models(read_table(spark, folder, "cpu_model_names"))
+
+
+def model_watermarks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return incremental.model_watermarks(read_table(spark, folder, "cpu_model_names"),
+                                        read_table(spark, folder, "cpu_model_results"), as_of)
+
+
+def worklist_order(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    marks = model_watermarks(spark, folder, as_of)
+    order = [F.col("cpu_model_id").asc_nulls_first(), F.col("cpu_model").asc_nulls_first(),
+             F.col("last_uploaded").asc_nulls_first()]
+    return sequence.with_positions(marks, order).select("position", "cpu_model_id", "cpu_model",
+                                                         "last_uploaded")
+
+
+def detail_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.detail_backlog(read_table(spark, folder, "cpu_model_results"),
+                                      read_table(spark, folder, "cpu_model_details"))
+
+
+def dedupe_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the facts with one copy of each distinct row; returns the new table."""
+    store = work_store(spark, folder, "dedupe_results")
+    store.replace("cpu_model_results", incremental.dedupe(store.read("cpu_model_results")))
+    return store.read("cpu_model_results")
+
+
+def delete_since(spark: SparkSession, folder: str, model: str | None = None, since=None) -> DataFrame:
+    """Delete one named model's results uploaded at or after ``since``.
+
+    Defaults: the model with the most result rows, from the first day of its
+    newest upload month. Fails, changing nothing, when the name is listed
+    more than once.
+    """
+    store = work_store(spark, folder, "delete_since")
+    facts, names = store.read("cpu_model_results"), store.read("cpu_model_names")
+    if model is None:
+        top = (facts.groupBy("cpu_model_id").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.max("uploaded").alias("newest"))
+               .join(names, "cpu_model_id").orderBy(F.desc("n"), "cpu_model").first())
+        model = top["cpu_model"]
+        since = since or top["newest"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    matches = names.where(F.col("cpu_model") == model).select("cpu_model_id").collect()
+    if len(matches) > 1:
+        raise ValueError(f"model name {model!r} is listed {len(matches)} times")
+    model_id = matches[0]["cpu_model_id"] if matches else None
+    kept, hit = incremental.delete_since(facts, model_id, since or DEFAULT_AS_OF)
+    deleted = facts.where(hit).count()
+    print(f"delete_since: deleted {deleted} rows of {model!r}")
+    store.replace("cpu_model_results", kept)
+    return store.read("cpu_model_results")
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    facts = read_table(spark, folder, "cpu_model_results")
+    details = read_table(spark, folder, "cpu_model_details").select(*schemas.DETAIL_SCALAR_COLUMNS)
+    return facts.unionByName(details, allowMissingColumns=True)
+
+
+def stringify_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    drafts = read_table(spark, folder, "detail_drafts").select(
+        "cpu_result_id", F.lit("drafts").alias("source"), "views")
+    details = read_table(spark, folder, "cpu_model_details").select(
+        "cpu_result_id", F.lit("details").alias("source"), "views")
+    return batches.unite(drafts, details)
+
+
+# -- cleaning of listing entries and drafts ---------------------------------
+
+_ENTRY_KEYS = ["crawl_id", "search_term", "page_no", "position"]
+
+
+def split_cpu_info(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_table(spark, folder, "listing_entries")
+    info = cleaning.split_cpu_info("model_text")
+    return entries.select(*_ENTRY_KEYS, "model_text", *[v.alias(k) for k, v in info.items()])
+
+
+def clean_result_scores(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_table(spark, folder, "listing_entries")
+    return entries.select(*_ENTRY_KEYS, cleaning.result_score("single_core_text").alias("single_core_score"),
+                          cleaning.result_score("multi_core_text").alias("multi_core_score"))
+
+
+def result_id_from_url(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_table(spark, folder, "listing_entries")
+    return entries.select(*_ENTRY_KEYS, "href", cleaning.result_id_from_url("href").alias("cpu_result_id"))
+
+
+def parse_listing_dates(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_table(spark, folder, "listing_entries")
+    return entries.select(*_ENTRY_KEYS, "uploaded_text", cleaning.listing_date("uploaded_text").alias("uploaded"))
+
+
+def clean_detail_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    drafts = read_table(spark, folder, "detail_drafts")
+    return drafts.select("cpu_result_id", "cpu_model_id",
+                         *[cleaning.detail_number(c).alias(c) for c in ["views", "single_core_score",
+                                                                        "multi_core_score"]])
+
+
+def parse_detail_dates(spark: SparkSession, folder: str) -> DataFrame:
+    drafts = read_table(spark, folder, "detail_drafts")
+    return drafts.select("cpu_result_id", "cpu_model_id", F.col("upload_date").alias("upload_date_text"),
+                         cleaning.detail_date("upload_date").alias("upload_date"))
+
+
+def parse_records(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = records.parse_records(read_table(spark, folder, "detail_drafts"))
+    return parsed.select("cpu_result_id", "cpu_model_id", *schemas.RECORD_COLUMNS)
+
+
+def conform_details(spark: SparkSession, folder: str) -> DataFrame:
+    return records.records_as_maps(records.conform_details(read_table(spark, folder, "detail_drafts")))
+
+
+def unknown_detail_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return records.unknown_keys(records.parse_records(read_table(spark, folder, "detail_drafts")))
+
+
+def records_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    return records.records_to_json(read_table(spark, folder, "cpu_model_details"))
+
+
+# -- dimensions -------------------------------------------------------------
+
+def _typed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.type_entries(read_table(spark, folder, "listing_entries"))
+
+
+def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    names = read_table(spark, folder, "cpu_model_names")
+    added = dimensions.upsert_rows(_typed_entries(spark, folder), "cpu_model", names, "cpu_model_id", "cpu_model")
+    return added.select("cpu_model", "cpu_model_id")
+
+
+def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Add unseen model and system names of the listing entries; returns the added rows."""
+    store = work_store(spark, folder, "dimension_upsert")
+    models, systems = sync.extend_dimensions(store, _typed_entries(spark, folder))
+    return (models.select(F.lit("cpu_model").alias("dimension"), F.col("cpu_model_id").alias("id"),
+                          F.col("cpu_model").alias("name"))
+            .unionByName(systems.select(F.lit("system").alias("dimension"), F.col("system_id").alias("id"),
+                                        F.col("system").alias("name"))))
+
+
+def encode_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    store = work_store(spark, folder, "encode_dimensions")
+    typed = _typed_entries(spark, folder)
+    sync.extend_dimensions(store, typed)
+    return sync.encode_rows(store, typed).select(*_ENTRY_KEYS, "cpu_model_id", "system_id")
+
+
+def new_names(spark: SparkSession, folder: str) -> DataFrame:
+    candidates = sync.all_model_names(read_table(spark, folder, "crawl_pages"))
+    stored = read_table(spark, folder, "cpu_model_names").select(F.col("cpu_model").alias("_held")).distinct()
+    return candidates.join(stored, F.col("cpu_model").eqNullSafe(F.col("_held")), "left_anti")
+
+
+# -- pages and extraction ---------------------------------------------------
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "crawl_pages")
+
+
+def page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return pages_mod.page_scan(_pages(spark, folder))
+
+
+def extract_results(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_results(_pages(spark, folder))
+
+
+def extract_page_count(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_page_count(_pages(spark, folder))
+
+
+def extract_listing_names(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_listing_names(_pages(spark, folder))
+
+
+def extract_ranking_names(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_ranking_names(_pages(spark, folder))
+
+
+def extract_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_rankings(_pages(spark, folder))
+
+
+def ranking_spec(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.ranking_spec(_pages(spark, folder))
+
+
+def extract_detail_header(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_detail_header(_pages(spark, folder))
+
+
+def extract_spec_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_spec_tables(_pages(spark, folder))
+
+
+def extract_workloads(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_workloads(_pages(spark, folder))
+
+
+def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.page_quarantine(_pages(spark, folder))
+
+
+def last_row_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.last_row_wins(extract.extract_rankings(_pages(spark, folder)))
+
+
+def merge_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.merge_rankings(last_row_wins(spark, folder))
+
+
+def all_model_names(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.all_model_names(_pages(spark, folder))
+
+
+def page_range(spark: SparkSession, folder: str, start: int = 1, end: int | None = None,
+               cap: int | None = None) -> DataFrame:
+    """Pages to fetch per search term and crawl, and whether each was landed."""
+    pages = _pages(spark, folder)
+    scanned = pages_mod.page_scan(pages)
+    terms = rankings.range_terms(extract.extract_page_count(pages),
+                                 scanned.where(F.col("kind") == pages_mod.LATEST))
+    wanted = rankings.page_range(terms, start, end, cap)
+    landed = scanned.where(F.col("kind").isin(pages_mod.SEARCH, pages_mod.LATEST)).select(
+        "crawl_id", F.when(F.col("kind") == pages_mod.SEARCH, F.col("search_term")).alias("_term"),
+        F.col("page_no").alias("_page"), F.lit(True).alias("landed")).distinct()
+    joined = wanted.join(landed, (wanted.crawl_id == landed.crawl_id)
+                         & wanted.search_term.eqNullSafe(landed._term) & (wanted.page_no == landed._page), "left")
+    return joined.select(wanted.crawl_id, "search_term", "page_no",
+                         F.coalesce("landed", F.lit(False)).alias("landed"))
+
+
+def cutoff_filter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    entries = read_table(spark, folder, "listing_entries")
+    cutoffs = incremental.term_cutoffs(model_watermarks(spark, folder, as_of))
+    kept = incremental.cutoff_filter(entries, cutoffs)
+    return kept.select("crawl_id", "search_term", "page_no", "position", "uploaded")
+
+
+def attach_details(spark: SparkSession, folder: str) -> DataFrame:
+    backlog = detail_backlog(spark, folder)
+    return sync.attach_details(backlog, _pages(spark, folder))
+
+
+# -- pipelines --------------------------------------------------------------
+
+def sync_names(spark: SparkSession, folder: str, crawl_id: int | None = None) -> DataFrame:
+    """Names appended for one crawl (default: the newest crawl with a latest or ranking page)."""
+    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.LATEST, pages_mod.RANKING)
+    return sync.sync_names(work_store(spark, folder, "sync_names"), _pages(spark, folder), crawl_id)
+
+
+def sync_rankings(spark: SparkSession, folder: str, crawl_id: int | None = None) -> DataFrame:
+    """New ranking snapshot from one crawl (default: the newest crawl with a ranking page)."""
+    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.RANKING)
+    return sync.sync_rankings(work_store(spark, folder, "sync_rankings"), _pages(spark, folder), crawl_id)
+
+
+def sync_results(spark: SparkSession, folder: str, crawl_id: int | None = None,
+                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Facts appended from one crawl (default: the newest crawl with search pages)."""
+    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.SEARCH)
+    store = work_store(spark, folder, "sync_results")
+    return sync.sync_results(store, _pages(spark, folder), crawl_id, as_of).facts
+
+
+def ingest_listing_entries(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    store = work_store(spark, folder, "ingest_listing_entries")
+    return sync.ingest_listing_entries(store, read_table(spark, folder, "listing_entries"), as_of).facts
+
+
+def sync_details(spark: SparkSession, folder: str) -> DataFrame:
+    store = work_store(spark, folder, "sync_details")
+    return records.records_as_maps(sync.sync_details(store, _pages(spark, folder)))
+
+
+def nested_append(spark: SparkSession, folder: str) -> DataFrame:
+    store = work_store(spark, folder, "nested_append")
+    return records.records_as_maps(sync.nested_append(store, read_table(spark, folder, "detail_drafts")))
+
+
+def full_refresh(spark: SparkSession, folder: str, crawl_id: int | None = None,
+                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.SEARCH, pages_mod.LATEST,
+                                        pages_mod.RANKING, pages_mod.DETAIL)
+    store = work_store(spark, folder, "full_refresh")
+    return sync.full_refresh(store, _pages(spark, folder), crawl_id, as_of)
+
+
+def resumable_ingest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stream every landed page through the results sync, crawl by crawl."""
+    store = work_store(spark, folder, "resumable_ingest")
+    checkpoint = scratch_path(spark, "resumable_ingest-stream")
+    ingest.run_resumable_ingest(spark, store, folder, checkpoint, as_of, file_glob="crawl_pages.parquet")
+    return ingest.appended_facts(store)
+
+
+# -- sinks ------------------------------------------------------------------
+
+def write_modes(spark: SparkSession, folder: str, mode: str = "fail") -> DataFrame:
+    """Load the ranking snapshot into a new target table; returns the target."""
+    store = TableStore(spark, scratch_path(spark, "write_modes"))
+    store.write("cpu_model_benchmarks", read_table(spark, folder, "cpu_model_benchmarks"), mode)
+    return store.read("cpu_model_benchmarks")
+
+
+def report_export(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
+    display = display_strings(spark, folder)
+    return text.report_export(display, scratch_path(spark, "report_export"), header=header)
+
+
+def publish_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published table with the labelled display report; returns its rows."""
+    report = score_report(spark, folder)
+    store = TableStore(spark, scratch_path(spark, "publish_report"))
+    published = report_plan.published_table(report, as_of)
+    store.schemas["published_report"] = published.schema
+    store.replace("published_report", published.coalesce(1))
+    back = store.read("published_report")
+    return back.toDF(*(report_plan.REPORT_COLUMNS + ["last_update"]))
+
+
+def partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    facts = read_table(spark, folder, "cpu_model_results")
+    names = read_table(spark, folder, "cpu_model_names")
+    named = facts.join(names, "cpu_model_id", "left")
+    return text.partitioned_export(named, read_table(spark, folder, "cpu_model_benchmarks"),
+                                   scratch_path(spark, "partitioned_export"))

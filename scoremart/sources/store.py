@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoremart import schemas
@@ -25,6 +26,10 @@ from scoremart.sources import fs
 _SUCCESS = "_SUCCESS"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class TargetNotEmpty(RuntimeError):
     """Raised by ``fail`` mode when the target already holds rows."""
 
@@ -98,7 +103,7 @@ class TableStore:
     def _write_segment(self, name: str, df: DataFrame, kind: str) -> str:
         schema = self.schema(name)
         if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+            df = df.select(*[F.col(_quoted(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self._table_dir(name)}/{self._next_sequence(name):08d}-{kind}"
         df.write.mode("errorifexists").parquet(path)
         self.written.setdefault(name, []).append(path)
