@@ -157,3 +157,64 @@ def utc8_stamp(as_of_utc: Column) -> Column:
     """A UTC wall-clock time shown at UTC+8 as yyyy-MM-dd HH:mm:ss."""
     local = F.convert_timezone(F.lit("UTC"), F.lit("+08:00"), as_of_utc.cast("timestamp_ntz"))
     return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+
+
+# Reference SQL (DuckDB) of the cleaners applied to whole tables. DuckDB's
+# \s covers ASCII white space only, which is all the landed text uses.
+
+_TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+_LINES = ("list_filter(list_transform(regexp_split_to_array({0}, '\\r\\n|[\\n\\r\\x0b\\x0c\\x1c\\x1d\\x1e"
+          "\\x{{85}}\\x{{2028}}\\x{{2029}}]'), lambda x: " + _TRIM.format("x") + "), lambda x: x <> '')")
+_ENTRY_KEYS_SQL = "crawl_id, search_term, page_no, position"
+
+
+def _digits_sql(text: str, signed: bool) -> str:
+    pattern = "[+-]?[0-9]+" if signed else "[0-9]+"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def _cores_sql(lines: str) -> str:
+    third = f"{lines}[3]"
+    bare = _TRIM.format(f"replace(replace(replace(replace({third}, '(', ''), 'cores', ''), 'core', ''), ')', '')")
+    return f"CASE WHEN contains({third}, 'core') THEN {_digits_sql(bare, True)} END"
+
+
+SPLIT_CPU_INFO_SQL = f"""
+SELECT {_ENTRY_KEYS_SQL}, model_text, lines[1] AS cpu_model, lines[2] AS frequency,
+       {_cores_sql('lines')} AS cores
+FROM (SELECT *, {_LINES.format('model_text')} AS lines FROM listing_entries) t
+"""
+
+CLEAN_RESULT_SCORES_SQL = f"""
+SELECT {_ENTRY_KEYS_SQL},
+       {_digits_sql("replace(" + _TRIM.format('single_core_text') + ", ',', '')", False)} AS single_core_score,
+       {_digits_sql("replace(" + _TRIM.format('multi_core_text') + ", ',', '')", False)} AS multi_core_score
+FROM listing_entries
+"""
+
+CLEAN_DETAIL_NUMBERS_SQL = f"""
+SELECT cpu_result_id, cpu_model_id,
+       {_digits_sql(_TRIM.format("replace(views, ',', '')"), True)} AS views,
+       {_digits_sql(_TRIM.format("replace(single_core_score, ',', '')"), True)} AS single_core_score,
+       {_digits_sql(_TRIM.format("replace(multi_core_score, ',', '')"), True)} AS multi_core_score
+FROM detail_drafts
+"""
+
+RESULT_ID_FROM_URL_SQL = f"""
+SELECT {_ENTRY_KEYS_SQL}, href, {_digits_sql("regexp_extract(href, '[^/]*$')", False)} AS cpu_result_id
+FROM listing_entries
+"""
+
+PARSE_LISTING_DATES_SQL = f"""
+SELECT {_ENTRY_KEYS_SQL}, uploaded_text,
+       CAST(try_strptime({_LINES.format(_TRIM.format('uploaded_text'))}[1],
+                         ['%b %d, %Y', '%B %d, %Y', '%Y-%m-%d']) AS TIMESTAMP) AS uploaded
+FROM listing_entries
+"""
+
+PARSE_DETAIL_DATES_SQL = f"""
+SELECT cpu_result_id, cpu_model_id, upload_date AS upload_date_text,
+       CAST(try_strptime({_TRIM.format('upload_date')},
+                         ['%B %d %Y %I:%M %p', '%Y-%m-%d %H:%M:%S']) AS TIMESTAMP) AS upload_date
+FROM detail_drafts
+"""

@@ -59,3 +59,18 @@ def encode(rows: DataFrame, row_name_col: str, dimension: DataFrame, id_col: str
 def exclude_models(names: DataFrame, excluded: list[str] = EXCLUDED_MODELS) -> DataFrame:
     """Drop excluded names (exact match) and NULL names from a worklist."""
     return names.where(F.col("cpu_model").isNotNull() & ~F.col("cpu_model").isin(*excluded))
+
+
+# Reference SQL (DuckDB) over the tables registered under their own names.
+
+MAX_SURROGATE_ID_SQL = """
+SELECT 'cpu_model' AS dimension, coalesce(max(cpu_model_id), 0) AS max_id FROM cpu_model_names
+UNION ALL
+SELECT 'system', coalesce(max(system_id), 0) FROM system_names
+"""
+
+DIMENSION_SCAN_SQL = """
+SELECT 'cpu_model' AS dimension, cpu_model_id AS id, cpu_model AS name FROM cpu_model_names
+UNION ALL
+SELECT 'system', system_id, system FROM system_names
+"""

@@ -141,3 +141,60 @@ def delete_since(facts: DataFrame, model_id: int | None, since: dt.datetime | st
         hit = F.coalesce((F.col("cpu_model_id") == F.lit(model_id))
                          & (F.col("uploaded") >= ntz_literal(since)), F.lit(False))
     return facts.where(~hit), hit
+
+
+# Reference SQL (DuckDB) over the tables registered under their own names,
+# for a run with as_of 2026-01-01 00:00:00.
+
+MODEL_WATERMARKS_SQL = """
+SELECT n.cpu_model_id, n.cpu_model,
+       coalesce(l.last_uploaded, TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 30 DAY) AS last_uploaded
+FROM cpu_model_names n
+LEFT JOIN (SELECT cpu_model_id, max(uploaded) AS last_uploaded FROM cpu_model_results
+           WHERE cpu_model_id IS NOT NULL GROUP BY cpu_model_id) l USING (cpu_model_id)
+WHERE n.cpu_model IS NOT NULL AND n.cpu_model <> 'ARM'
+"""
+
+WORKLIST_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY cpu_model_id, cpu_model, last_uploaded) AS position, *
+FROM ({MODEL_WATERMARKS_SQL}) w
+"""
+
+DETAIL_BACKLOG_SQL = """
+SELECT cpu_model_id, max(cpu_result_id) AS cpu_result_id
+FROM cpu_model_results
+WHERE cpu_model_id IS NOT NULL
+  AND cpu_model_id NOT IN (SELECT cpu_model_id FROM cpu_model_details WHERE cpu_model_id IS NOT NULL)
+GROUP BY cpu_model_id
+"""
+
+DEDUPE_RESULTS_SQL = "SELECT DISTINCT * FROM cpu_model_results"
+
+DISTINCT_BATCH_SQL = "SELECT DISTINCT * FROM listing_entries"
+
+EXCLUDE_MODELS_SQL = "SELECT * FROM cpu_model_names WHERE cpu_model IS NOT NULL AND cpu_model <> 'ARM'"
+
+CUTOFF_FILTER_SQL = f"""
+WITH cutoffs AS (
+  SELECT cpu_model AS search_term, min(last_uploaded) AS cutoff FROM ({MODEL_WATERMARKS_SQL}) w GROUP BY 1
+),
+dated AS (
+  SELECT e.*, c.cutoff,
+         regexp_replace(split_part(regexp_replace(e.uploaded_text, '^\\s+|\\s+$', '', 'g'), chr(10), 1),
+                        '^\\s+|\\s+$', '', 'g') AS line
+  FROM listing_entries e LEFT JOIN cutoffs c USING (search_term)
+),
+parsed AS (
+  SELECT *, CAST(try_strptime(line, ['%b %d, %Y', '%B %d, %Y', '%Y-%m-%d']) AS TIMESTAMP) AS uploaded FROM dated
+),
+flagged AS (
+  SELECT *, (coalesce(line, '') <> '' AND uploaded IS NULL) OR coalesce(uploaded < cutoff, false) AS loses
+  FROM parsed
+),
+stops AS (
+  SELECT crawl_id, search_term, min(CASE WHEN loses THEN page_no END) AS stop FROM flagged GROUP BY 1, 2
+)
+SELECT f.crawl_id, f.search_term, f.page_no, f.position, f.uploaded
+FROM flagged f JOIN stops s USING (crawl_id, search_term)
+WHERE s.stop IS NULL OR f.page_no < s.stop OR (f.page_no = s.stop AND NOT f.loses)
+"""
