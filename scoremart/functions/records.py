@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from scoremart import schemas
 from scoremart.functions import cleaning
 
-# Python constants and their JSON spelling, rewritten only in value position:
-# after ':', '[', ',' or '{' and before ',', '}' or ']'.
+# Python constants and their JSON spelling, rewritten where they stand as a
+# value: after ':' and before ',' or '}'.
 _PY_CONSTANTS = [("None", "null"), ("True", "true"), ("False", "false")]
 
 
@@ -23,19 +23,27 @@ def _record_type(name: str):
     return schemas.WORKLOAD_MAP if name in schemas.WORKLOAD_RECORDS else schemas.FLAT_MAP
 
 
-def parse_record(text: Column | str, name: str) -> Column:
-    """Map parsed from one record text; NULL unless it is an object."""
-    trimmed = cleaning.strip(text)
+def _parse_stripped(trimmed: Column, name: str) -> Column:
     jsonish = trimmed
     for py, js in _PY_CONSTANTS:
-        jsonish = F.regexp_replace(jsonish, rf"(?<=[:\[,{{]\s{{0,32}}){py}(?=\s*[,}}\]])", js)
+        jsonish = F.regexp_replace(jsonish, rf"(:\s*){py}(\s*[,}}])", rf"$1{js}$2")
     is_object = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(is_object, F.from_json(jsonish, _record_type(name)))
 
 
+def parse_record(text: Column | str, name: str) -> Column:
+    """Map parsed from one record text; NULL unless it is an object."""
+    return _parse_stripped(cleaning.strip(text), name)
+
+
 def parse_records(drafts: DataFrame) -> DataFrame:
-    """The five record texts of each draft as maps."""
-    return drafts.withColumns({c: parse_record(c, c) for c in schemas.RECORD_COLUMNS})
+    """The five record texts of each draft as maps.
+
+    Texts are stripped in their own projection first, so each is stripped
+    once however often the parse refers to it.
+    """
+    stripped = drafts.withColumns({c: cleaning.strip(c) for c in schemas.RECORD_COLUMNS})
+    return stripped.withColumns({c: _parse_stripped(F.col(c), c) for c in schemas.RECORD_COLUMNS})
 
 
 def fit_record(parsed: Column, name: str) -> Column:

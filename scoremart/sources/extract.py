@@ -124,12 +124,24 @@ def _run(pages: DataFrame, locator, schema: T.StructType) -> DataFrame:
                 rows.extend(locator(page_id, locate.parse(text)))
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    inputs = pages.select("page_id", "html")
-    # Parsing is CPU-bound Python; spread a few large input splits over all cores.
-    slots = pages.sparkSession.sparkContext.defaultParallelism
+    return _spread(pages.select("page_id", "html")).mapInArrow(per_batch, schema)
+
+
+def _spread(inputs: DataFrame) -> DataFrame:
+    """Spread a plain scan with fewer splits than cores over all cores.
+
+    Parsing is CPU-bound Python, so a landed folder of a few large files
+    would otherwise parse in a few tasks. Frames that come out of a shuffle
+    already have shuffle-sized partitions and are left alone; asking a plan
+    with an exchange for its partition count could run that stage early.
+    """
+    plan = inputs._jdf.queryExecution().sparkPlan().toString()
+    if "Exchange" in plan:
+        return inputs
+    slots = inputs.sparkSession.sparkContext.defaultParallelism
     if inputs.rdd.getNumPartitions() < slots:
-        inputs = inputs.repartition(slots)
-    return inputs.mapInArrow(per_batch, schema)
+        return inputs.repartition(slots)
+    return inputs
 
 
 def _page_keys(pages: DataFrame) -> DataFrame:

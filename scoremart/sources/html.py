@@ -138,13 +138,17 @@ ENTRY_LABELS = {
 }
 
 
-def _after_label(entry: Element, label: str, cls: str) -> str | None:
-    for span in entry.find_all("span", cls):
-        if label in span.text():
-            following = span.next_element_sibling()
-            if following is not None and following.tag == "span":
-                return following.text()
-    return None
+def _labelled_spans(entry: Element) -> dict[str, str | None]:
+    """Text of the span right after each field's label span, in one pass."""
+    found: dict[str, str | None] = {field: None for field in ENTRY_LABELS}
+    for span in entry.find_all("span"):
+        classes = span.classes()
+        for field, (label, cls) in ENTRY_LABELS.items():
+            if found[field] is None and cls in classes and label in span.text():
+                following = span.next_element_sibling()
+                if following is not None and following.tag == "span":
+                    found[field] = following.text()
+    return found
 
 
 def result_entries(doc: Element) -> list[dict]:
@@ -169,8 +173,7 @@ def result_entries(doc: Element) -> list[dict]:
             "model_text": model.text() if model is not None else None,
             "has_model_span": model is not None,
         }
-        for field, (label, cls) in ENTRY_LABELS.items():
-            row[field] = _after_label(entry, label, cls)
+        row.update(_labelled_spans(entry))
         out.append(row)
     return out
 
