@@ -177,18 +177,24 @@ def dedupe_results(spark: SparkSession, folder: str) -> DataFrame:
 def delete_since(spark: SparkSession, folder: str, model: str | None = None, since=None) -> DataFrame:
     """Delete one named model's results uploaded at or after ``since``.
 
-    Defaults: the model with the most result rows, from the first day of its
-    newest upload month. Fails, changing nothing, when the name is listed
-    more than once.
+    Defaults: among names listed once, the model with the most result rows,
+    from the first day of its newest upload month. Fails, changing nothing,
+    when the name is listed more than once.
     """
     store = work_store(spark, folder, "delete_since")
     facts, names = store.read("cpu_model_results"), store.read("cpu_model_names")
     if model is None:
+        once = (names.where(F.col("cpu_model").isNotNull()).groupBy("cpu_model")
+                .agg(F.count(F.lit(1)).alias("k"), F.min("cpu_model_id").alias("cpu_model_id"))
+                .where(F.col("k") == 1))
         top = (facts.groupBy("cpu_model_id").agg(F.count(F.lit(1)).alias("n"),
                                                  F.max("uploaded").alias("newest"))
-               .join(names, "cpu_model_id").orderBy(F.desc("n"), "cpu_model").first())
+               .join(once, "cpu_model_id").orderBy(F.desc("n"), "cpu_model").first())
+        if top is None:
+            return facts
         model = top["cpu_model"]
-        since = since or top["newest"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+        if since is None and top["newest"] is not None:
+            since = top["newest"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
     matches = names.where(F.col("cpu_model") == model).select("cpu_model_id").collect()
     if len(matches) > 1:
         raise ValueError(f"model name {model!r} is listed {len(matches)} times")

@@ -74,3 +74,49 @@ SELECT 'cpu_model' AS dimension, cpu_model_id AS id, cpu_model AS name FROM cpu_
 UNION ALL
 SELECT 'system', system_id, system FROM system_names
 """
+
+# Names a batch of listing entries adds: the model on the first non-blank
+# line of model_text, and the stripped system text of entries with a link.
+_ENTRY_NAMES = """
+candidates AS (
+  SELECT list_filter(list_transform(regexp_split_to_array(model_text, '\\r\\n|[\\n\\r]'),
+                     lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')[1] AS cpu_model,
+         CASE WHEN href IS NOT NULL THEN regexp_replace(system_text, '^\\s+|\\s+$', '', 'g') END AS system,
+         crawl_id, search_term, page_no, position
+  FROM listing_entries
+),
+new_models AS (
+  SELECT cpu_model AS name,
+         (SELECT coalesce(max(cpu_model_id), 0) FROM cpu_model_names)
+           + row_number() OVER (ORDER BY cpu_model NULLS FIRST) AS id
+  FROM (SELECT DISTINCT cpu_model FROM candidates) c
+  WHERE NOT EXISTS (SELECT 1 FROM cpu_model_names n WHERE n.cpu_model IS NOT DISTINCT FROM c.cpu_model)
+),
+new_systems AS (
+  SELECT system AS name,
+         (SELECT coalesce(max(system_id), 0) FROM system_names)
+           + row_number() OVER (ORDER BY system NULLS FIRST) AS id
+  FROM (SELECT DISTINCT system FROM candidates) c
+  WHERE NOT EXISTS (SELECT 1 FROM system_names s WHERE s.system IS NOT DISTINCT FROM c.system)
+)
+"""
+
+ASSIGN_IDS_SQL = "WITH " + _ENTRY_NAMES + "SELECT name AS cpu_model, id AS cpu_model_id FROM new_models"
+
+DIMENSION_UPSERT_SQL = ("WITH " + _ENTRY_NAMES + "SELECT 'cpu_model' AS dimension, id, name FROM new_models "
+                        "UNION ALL SELECT 'system', id, name FROM new_systems")
+
+ENCODE_DIMENSIONS_SQL = "WITH " + _ENTRY_NAMES + """,
+models AS (
+  SELECT name, min(id) AS id FROM (SELECT cpu_model AS name, cpu_model_id AS id FROM cpu_model_names
+                                   UNION ALL SELECT name, id FROM new_models) m GROUP BY name
+),
+systems AS (
+  SELECT name, min(id) AS id FROM (SELECT system AS name, system_id AS id FROM system_names
+                                   UNION ALL SELECT name, id FROM new_systems) s GROUP BY name
+)
+SELECT c.crawl_id, c.search_term, c.page_no, c.position, m.id AS cpu_model_id, s.id AS system_id
+FROM candidates c
+LEFT JOIN models m ON c.cpu_model IS NOT DISTINCT FROM m.name
+LEFT JOIN systems s ON c.system IS NOT DISTINCT FROM s.name
+"""

@@ -198,3 +198,22 @@ SELECT f.crawl_id, f.search_term, f.page_no, f.position, f.uploaded
 FROM flagged f JOIN stops s USING (crawl_id, search_term)
 WHERE s.stop IS NULL OR f.page_no < s.stop OR (f.page_no = s.stop AND NOT f.loses)
 """
+
+# The registered deletion: among names listed once, the model with the most
+# rows, from the first day of its newest upload month.
+DELETE_SINCE_SQL = """
+WITH once AS (
+  SELECT cpu_model, min(cpu_model_id) AS cpu_model_id FROM cpu_model_names
+  WHERE cpu_model IS NOT NULL GROUP BY cpu_model HAVING count(*) = 1
+),
+counts AS (
+  SELECT cpu_model_id, count(*) AS n, max(uploaded) AS newest FROM cpu_model_results GROUP BY cpu_model_id
+),
+top AS (
+  SELECT o.cpu_model_id, coalesce(date_trunc('month', c.newest), TIMESTAMP '2026-01-01 00:00:00') AS since
+  FROM once o JOIN counts c USING (cpu_model_id) ORDER BY c.n DESC, o.cpu_model LIMIT 1
+)
+SELECT r.* FROM cpu_model_results r
+WHERE NOT coalesce(r.cpu_model_id = (SELECT cpu_model_id FROM top)
+                   AND r.uploaded >= (SELECT since FROM top), false)
+"""

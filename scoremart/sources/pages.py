@@ -68,3 +68,23 @@ def newest_page_ids(pages: DataFrame, keys: list[str]) -> DataFrame:
     """
     best = F.max_by(F.col("page_id"), F.struct(F.col("fetched_at"), F.col("page_id")))
     return pages.groupBy(*keys).agg(best.alias("page_id"))
+
+
+# Reference SQL (DuckDB) of the page scan over the landed pages.
+PAGE_SCAN_SQL = """
+WITH parts AS (
+  SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+         regexp_extract(url, '[?&]q=([^&#]*)', 1) AS q, regexp_matches(url, '[?&]q=') AS has_q,
+         regexp_extract(url, '[?&]page=([^&#]*)', 1) AS page
+  FROM crawl_pages
+)
+SELECT page_id, crawl_id, fetched_at,
+       CASE WHEN path = '/search' THEN 'search' WHEN path = '/v6/cpu' THEN 'latest'
+            WHEN regexp_full_match(path, '/v6/cpu/[0-9]+') THEN 'detail'
+            WHEN path = '/processor-benchmarks' THEN 'ranking' ELSE 'other' END AS kind,
+       CASE WHEN has_q THEN url_decode(replace(q, '+', ' ')) END AS search_term,
+       CASE WHEN regexp_full_match(page, '[0-9]+') THEN TRY_CAST(page AS BIGINT) END AS page_no,
+       CASE WHEN regexp_full_match(path, '/v6/cpu/[0-9]+')
+            THEN TRY_CAST(regexp_extract(path, '[0-9]+$') AS BIGINT) END AS cpu_result_id
+FROM parts
+"""

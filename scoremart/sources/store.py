@@ -150,3 +150,7 @@ class TableStore:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+# Reference SQL (DuckDB): a new target loaded in any mode holds the input rows.
+WRITE_MODES_SQL = "SELECT * FROM cpu_model_benchmarks"

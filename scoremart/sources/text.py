@@ -58,3 +58,11 @@ def partitioned_export(named_results: DataFrame, rankings: DataFrame, path: str)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in named_results.columns])
     back = spark.read.options(**_DIALECT).option("header", "true").schema(schema).csv(results_path)
     return back.groupBy("cpu_model").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB): result rows per model-name folder of the export.
+PARTITIONED_EXPORT_SQL = """
+SELECT n.cpu_model, count(*) AS rows
+FROM cpu_model_results r LEFT JOIN cpu_model_names n ON r.cpu_model_id = n.cpu_model_id
+GROUP BY n.cpu_model
+"""
