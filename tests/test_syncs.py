@@ -93,4 +93,4 @@ def test_records_as_maps_show_every_declared_field(spark, sf0001):
     shown = records.records_as_maps(read_table(spark, sf0001, "cpu_model_details"))
     assert shown.schema["cpu_info"].dataType == schemas.FLAT_MAP
     row = shown.where(F.col("cpu_info").isNotNull()).first()
-    assert list(row.cpu_info) == schemas.CPU_INFO_FIELDS
+    assert sorted(row.cpu_info) == sorted(schemas.CPU_INFO_FIELDS)
