@@ -37,11 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep their checkpoints, staging tables and exports below it, so it
     must be storage every executor can reach.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current is None:
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+    return current.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

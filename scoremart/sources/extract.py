@@ -112,19 +112,33 @@ def _detail(page_id, doc):
     return [{"page_id": page_id, **row}]
 
 
+# Page columns copied onto every located row, so no join back to the pages is needed.
+CARRIED = ["page_id", "crawl_id", "kind", "search_term", "page_no", "fetched_at", "cpu_result_id"]
+
+
 def _run(pages: DataFrame, locator, schema: T.StructType) -> DataFrame:
-    """Apply ``locator(page_id, doc)`` to every page, batch by batch."""
-    arrow_schema = to_arrow_schema(schema)
+    """Apply ``locator(page_id, doc)`` to every page, batch by batch.
+
+    The page's key columns travel with the HTML into the task and are copied
+    onto each row the locator returns.
+    """
+    carried = [c for c in CARRIED if c in pages.columns]
+    located = [f for f in schema.fields if f.name not in carried]
+    out_schema = T.StructType([pages.schema[c] for c in carried] + located)
+    arrow_schema = to_arrow_schema(out_schema)
 
     def per_batch(batches):
         for batch in batches:
             cols = batch.to_pydict()
             rows = []
-            for page_id, text in zip(cols["page_id"], cols["html"]):
-                rows.extend(locator(page_id, locate.parse(text)))
+            for i, text in enumerate(cols["html"]):
+                keys = {c: cols[c][i] for c in carried}
+                for row in locator(keys["page_id"], locate.parse(text)):
+                    row.update(keys)
+                    rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return _spread(pages.select("page_id", "html")).mapInArrow(per_batch, schema)
+    return _spread(pages.select(*carried, "html")).mapInArrow(per_batch, out_schema)
 
 
 def _spread(inputs: DataFrame) -> DataFrame:
@@ -144,10 +158,6 @@ def _spread(inputs: DataFrame) -> DataFrame:
     return inputs
 
 
-def _page_keys(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "crawl_id", "kind", "search_term", "page_no", "fetched_at")
-
-
 # -- typed outputs -----------------------------------------------------------
 
 def type_entries(entries: DataFrame) -> DataFrame:
@@ -174,8 +184,7 @@ def located_entries(pages: DataFrame, kinds=(SEARCH, LATEST)) -> DataFrame:
     """Raw fields of every results entry on search and latest-listing pages,
     with the page's crawl, kind, search term and page number."""
     chosen = pages_of_kind(pages, *kinds)
-    found = _run(chosen, _entries, ENTRY_SCHEMA)
-    return found.join(_page_keys(chosen), "page_id")
+    return _run(chosen, _entries, ENTRY_SCHEMA)
 
 
 RESULT_COLUMNS = ["page_id", "position", "cpu_result_id", "system", "cpu_model", "frequency", "cores",
@@ -193,15 +202,15 @@ def extract_page_count(pages: DataFrame) -> DataFrame:
     first = pages_of_kind(pages, SEARCH).where(F.col("page_no") == 1)
     labels = _run(first, _labels, LABELS_SCHEMA)
     numbers = F.transform(F.filter("labels", lambda x: x.rlike(r"^[0-9]+$")), lambda x: x.try_cast("long"))
-    counted = labels.select("page_id", F.coalesce(F.array_max(numbers), F.lit(1).cast("long")).alias("total_pages"))
-    return counted.join(_page_keys(first), "page_id").select("page_id", "crawl_id", "search_term", "total_pages")
+    counted = labels.withColumn("total_pages", F.coalesce(F.array_max(numbers), F.lit(1).cast("long")))
+    return counted.select("page_id", "crawl_id", "search_term", "total_pages")
 
 
 def extract_listing_names(pages: DataFrame) -> DataFrame:
     """Distinct model names shown on latest-listing pages, per crawl."""
     latest = pages_of_kind(pages, LATEST)
     texts = _run(latest, _listing_texts, TEXTS_SCHEMA)
-    named = texts.join(_page_keys(latest), "page_id").select(
+    named = texts.select(
         "crawl_id", cleaning.cpu_model_of("text").alias("cpu_model"))
     return named.distinct()
 
@@ -210,15 +219,14 @@ def extract_ranking_names(pages: DataFrame) -> DataFrame:
     """Distinct model names linked in ranking tables, per crawl."""
     ranking = pages_of_kind(pages, RANKING)
     texts = _run(ranking, _ranking_names, TEXTS_SCHEMA)
-    named = texts.join(_page_keys(ranking), "page_id").select(
+    named = texts.select(
         "crawl_id", cleaning.strip("text").alias("cpu_model"))
     return named.distinct()
 
 
 def located_ranking_rows(pages: DataFrame) -> DataFrame:
     ranking = pages_of_kind(pages, RANKING)
-    rows = _run(ranking, _ranking_rows, RANKING_SCHEMA)
-    return rows.join(_page_keys(ranking).select("page_id", "crawl_id"), "page_id")
+    return _run(ranking, _ranking_rows, RANKING_SCHEMA)
 
 
 def _named(rows: DataFrame) -> DataFrame:
@@ -257,7 +265,7 @@ def located_details(pages: DataFrame) -> DataFrame:
     found = _run(detail, _detail, DETAIL_SCHEMA)
     maps = ["system_info", "cpu_info", "memory_info", "single_core_benchmarks", "multi_core_benchmarks"]
     typed = found.withColumns({c: F.map_from_entries(c) for c in maps})
-    return typed.join(detail.select("page_id", "crawl_id", "fetched_at", "cpu_result_id"), "page_id")
+    return typed
 
 
 def extract_detail_header(pages: DataFrame) -> DataFrame:
