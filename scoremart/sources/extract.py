@@ -295,14 +295,15 @@ QUARANTINE_SCHEMA = "page_id bigint, kind string, section string, position bigin
 
 
 def quarantine_entries(entries: DataFrame) -> DataFrame:
-    """Rejected results entries: no model span, or an unparseable upload date."""
-    missing = entries.where(~F.col("has_model_span")).select(
-        "page_id", "kind", F.lit(None).cast("string").alias("section"), "position",
-        F.lit("missing_model_span").alias("reason"))
-    bad_date = entries.where(F.col("has_model_span") & cleaning.listing_date_is_bad("uploaded_text")).select(
+    """Rejected results entries: no model span, or an unparseable upload date.
+
+    Both reasons come from one pass over the located entries.
+    """
+    reason = (F.when(~F.col("has_model_span"), F.lit("missing_model_span"))
+              .when(cleaning.listing_date_is_bad("uploaded_text"), F.lit("unparseable_date")))
+    return entries.select(
         "page_id", "kind", F.lit(None).cast("string").alias("section"), "position",
-        F.lit("unparseable_date").alias("reason"))
-    return missing.unionByName(bad_date)
+        reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def quarantine_rankings(rows: DataFrame) -> DataFrame:

@@ -1,37 +1,62 @@
 """Locating raw strings in landed pages.
 
 These helpers run inside ``mapInArrow`` tasks, one page at a time. They build
-a light element tree with the standard library's ``html.parser`` and pick
-out the few elements each extraction needs, returning text exactly as found.
-Typing and cleaning happen afterwards in Spark expressions.
+a light element tree and pick out the few elements each extraction needs,
+returning text exactly as found. Typing and cleaning happen afterwards in
+Spark expressions.
 
 Tree rules: void elements never hold children; an end tag closes the nearest
 open element of that name and is ignored when none is open; a truncated page
 simply leaves elements open. Element text is the concatenation of every text
-node below it; comments are not text.
+node below it; comments are not text. ``script`` and ``style`` content is raw
+text up to the matching end tag.
+
+Tokens follow the standard library's ``html.parser``. A regular-expression
+scanner handles the well-formed markup landed pages are made of; a page with
+any construct outside that path (a malformed tag, an unclosed comment, ...)
+is tokenized by ``html.parser`` itself, so both give the same tree. While the
+tree is built, every element records its place in document order and the
+range of text nodes it spans, so searches below an element are slices of a
+per-tag index and element text is a join of a slice.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
+from html import unescape
 from html.parser import HTMLParser
 
 _VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
     "param", "source", "track", "wbr", "basefont", "frame", "keygen", "menuitem",
 }
+# Elements whose content is raw text up to their end tag.
+_RAW_TEXT = ("script", "style")
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "doc", "order", "last", "pos",
+                 "text_from", "text_to", "_classes")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
+    def __init__(self, tag: str, attrs: dict, parent: "Element | None", doc: "Document | None" = None,
+                 order: int = -1, pos: int = -1, text_from: int = 0):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.doc = doc
+        self.order = order
+        self.last = -1
+        self.pos = pos
+        self.text_from = text_from
+        self.text_to = 0
+        self._classes = None
 
     def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
+        if self._classes is None:
+            self._classes = (self.attrs.get("class") or "").split()
+        return self._classes
 
     def has_class(self, name: str) -> bool:
         return name in self.classes()
@@ -42,15 +67,21 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order."""
-        stack = [c for c in reversed(self.children) if isinstance(c, Element)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
+        return iter(self.doc.elements[self.order + 1:self.last + 1])
 
     def find_all(self, tag: str | None = None, cls: str | None = None):
-        for node in self.iter():
-            if (tag is None or node.tag == tag) and (cls is None or node.has_class(cls)):
+        if tag is None:
+            nodes = self.iter()
+        else:
+            tagged = self.doc.by_tag.get(tag)
+            if not tagged:
+                return
+            orders = self.doc.tag_orders[tag]
+            lo = bisect_right(orders, self.order)
+            hi = bisect_right(orders, self.last, lo)
+            nodes = tagged[lo:hi]
+        for node in nodes:
+            if cls is None or cls in node.classes():
                 yield node
 
     def find(self, tag: str | None = None, cls: str | None = None) -> "Element | None":
@@ -58,20 +89,14 @@ class Element:
 
     def strings(self):
         """Text nodes below this element in document order."""
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                yield node
-            else:
-                stack.extend(reversed(node.children))
+        return iter(self.doc.texts[self.text_from:self.text_to])
 
     def text(self) -> str:
-        return "".join(self.strings())
+        return "".join(self.doc.texts[self.text_from:self.text_to])
 
     def stripped_text(self) -> str:
         """Every text piece stripped, empty ones dropped, joined with nothing."""
-        return "".join(s.strip() for s in self.strings() if s.strip())
+        return "".join(s.strip() for s in self.doc.texts[self.text_from:self.text_to])
 
     def element_children(self) -> list["Element"]:
         return [c for c in self.children if isinstance(c, Element)]
@@ -80,9 +105,9 @@ class Element:
         if self.parent is None:
             return None
         siblings = self.parent.children
-        for node in siblings[siblings.index(self) + 1:]:
-            if isinstance(node, Element):
-                return node
+        for i in range(self.pos + 1, len(siblings)):
+            if isinstance(siblings[i], Element):
+                return siblings[i]
         return None
 
     def has_ancestor(self, tag: str, cls: str | None = None, stop: "Element | None" = None) -> bool:
@@ -94,37 +119,199 @@ class Element:
         return False
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.current = self.root
+class Document(Element):
+    """The root of a page's tree, with its document-order indexes."""
 
-    def handle_starttag(self, tag, attrs):
-        node = Element(tag, dict(attrs), self.current)
-        self.current.children.append(node)
-        if tag not in _VOID:
-            self.current = node
+    __slots__ = ("elements", "texts", "by_tag", "tag_orders", "current")
 
-    def handle_startendtag(self, tag, attrs):
-        self.current.children.append(Element(tag, dict(attrs), self.current))
+    def __init__(self):
+        super().__init__("#document", {}, None, self)
+        self.elements: list[Element] = []
+        self.texts: list[str] = []
+        self.by_tag: dict[str, list[Element]] = {}
+        self.tag_orders: dict[str, list[int]] = {}
+        self.current: Element = self
+
+    def open(self, tag: str, attrs: dict, void: bool) -> None:
+        parent = self.current
+        node = Element(tag, attrs, parent, self, len(self.elements), len(parent.children), len(self.texts))
+        self.elements.append(node)
+        self.by_tag.setdefault(tag, []).append(node)
+        self.tag_orders.setdefault(tag, []).append(node.order)
+        parent.children.append(node)
+        if void:
+            node.last = node.order
+            node.text_to = node.text_from
+        else:
+            self.current = node
 
-    def handle_endtag(self, tag):
+    def close(self, tag: str) -> None:
         node = self.current
         while node is not None and node.tag != tag:
             node = node.parent
         if node is not None and node.parent is not None:
-            self.current = node.parent
+            self._seal_until(node.parent)
 
-    def handle_data(self, data):
-        self.current.children.append(data)
+    def data(self, text: str) -> None:
+        self.current.children.append(text)
+        self.texts.append(text)
+
+    def _seal_until(self, keep: Element) -> None:
+        """Close every open element below ``keep``."""
+        last, texts = len(self.elements) - 1, len(self.texts)
+        node = self.current
+        while node is not keep:
+            node.last, node.text_to = last, texts
+            node = node.parent
+        self.current = keep
+
+    def finish(self) -> "Document":
+        self._seal_until(self)
+        self.order, self.last = -1, len(self.elements) - 1
+        self.text_from, self.text_to = 0, len(self.texts)
+        return self
 
 
-def parse(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+class _StdlibTokens(HTMLParser):
+    """Feeds ``html.parser`` tokens into a Document."""
+
+    def __init__(self, doc: Document):
+        super().__init__(convert_charrefs=True)
+        self.doc = doc
+
+    def handle_starttag(self, tag, attrs):
+        self.doc.open(tag, dict(attrs), tag in _VOID)
+
+    def handle_startendtag(self, tag, attrs):
+        self.doc.open(tag, dict(attrs), True)
+
+    def handle_endtag(self, tag):
+        self.doc.close(tag)
+
+    def handle_data(self, data):
+        self.doc.data(data)
+
+
+_ATTRS = r"(?:\s+[^\s/>=\"'][^\s/=>\"']*(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?)*"
+# One token of well-formed markup, by group: 1 text, 2-4 start tag (name,
+# attributes, self-closing slash), 5 end tag name, 6 a lone "<" (text); a
+# match with no group set is a comment, doctype or processing instruction.
+_TOKEN = re.compile(
+    r"([^<]+)"
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)(" + _ATTRS + r")\s*(/?)>"
+    r"|</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>"
+    r"|<!--.*?--\s*>"
+    r"|<(?:![dD][oO][cC][tT][yY][pP][eE]|\?)[^>]*>"
+    r"|(<)(?![a-zA-Z/!?])(?=.)",
+    re.S)
+_ATTR = re.compile(r"\s+([^\s/>=\"'][^\s/=>\"']*)(\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?")
+_RAW_TEXT_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in _RAW_TEXT}
+
+
+class _OffPath(Exception):
+    """The page holds markup the fast scanner does not take."""
+
+
+def _attrs(text: str) -> dict:
+    """Attributes of a start tag: lower-case names, unquoted and unescaped
+    values, None for a name without a value; a repeated name keeps its last value."""
+    attrs = {}
+    for name, assigned, value in _ATTR.findall(text):
+        if not assigned:
+            attrs[name.lower()] = None
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        attrs[name.lower()] = unescape(value) if value else value
+    return attrs
+
+
+def _scan(raw: str, doc: Document) -> None:
+    """Tokenize well-formed markup into ``doc``; raise _OffPath on anything else.
+
+    Attribute dicts are shared between elements with identical attribute
+    text; the tree is read-only once built.
+    """
+    n = len(raw)
+    i = 0
+    token = _TOKEN.match
+    elements, texts, by_tag, tag_orders = doc.elements, doc.texts, doc.by_tag, doc.tag_orders
+    seen_attrs: dict[str, dict] = {}
+    current = doc
+    while i < n:
+        m = token(raw, i)
+        if m is None:
+            raise _OffPath
+        text, tag, attr_text, slash, end_tag, lone = m.groups()
+        i = m.end()
+        if text is not None:
+            text = unescape(text) if "&" in text else text
+            current.children.append(text)
+            texts.append(text)
+        elif tag is not None:
+            tag = tag.lower()
+            if attr_text:
+                attrs = seen_attrs.get(attr_text)
+                if attrs is None:
+                    attrs = seen_attrs[attr_text] = _attrs(attr_text)
+            else:
+                attrs = {}
+            order = len(elements)
+            node = Element(tag, attrs, current, doc, order, len(current.children), len(texts))
+            elements.append(node)
+            if tag in by_tag:
+                by_tag[tag].append(node)
+                tag_orders[tag].append(order)
+            else:
+                by_tag[tag] = [node]
+                tag_orders[tag] = [order]
+            current.children.append(node)
+            if slash or tag in _VOID:
+                node.last, node.text_to = order, node.text_from
+            elif tag in _RAW_TEXT:
+                close = _RAW_TEXT_END[tag].search(raw, i)
+                if close is None:
+                    raise _OffPath
+                if i < close.start():
+                    body = raw[i:close.start()]
+                    node.children.append(body)
+                    texts.append(body)
+                node.last, node.text_to = order, len(texts)
+                i = close.end()
+            else:
+                current = node
+        elif end_tag is not None:
+            end_tag = end_tag.lower()
+            node = current
+            while node is not None and node.tag != end_tag:
+                node = node.parent
+            if node is not None and node.parent is not None:
+                doc.current = current
+                doc._seal_until(node.parent)
+                current = node.parent
+        elif lone is not None:
+            current.children.append("<")
+            texts.append("<")
+    doc.current = current
+
+
+def parse_stdlib(html: str) -> Document:
+    """The page's tree as ``html.parser`` tokenizes it."""
+    doc = Document()
+    tokens = _StdlibTokens(doc)
+    tokens.feed(html)
+    tokens.close()
+    return doc.finish()
+
+
+def parse(html: str) -> Document:
+    """The page's element tree."""
+    doc = Document()
+    try:
+        _scan(html, doc)
+    except _OffPath:
+        return parse_stdlib(html)
+    return doc.finish()
 
 
 # -- results entries (search and latest-listing pages) ----------------------
