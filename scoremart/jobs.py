@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoremart import schemas
 from scoremart.functions import batches, cleaning, records
-from scoremart.operators import dimensions, incremental, rankings, sequence, stats
+from scoremart.operators import dimensions, incremental, profiles, rankings, sequence, stats
 from scoremart.plans import report as report_plan
 from scoremart.plans import sync
 from scoremart.session import scratch_path
@@ -102,6 +102,21 @@ def latest_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return stats.latest_by_model(read_table(spark, folder, "cpu_model_results"))
 
 
+def monthly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and upload month: result count, mean and best of both scores."""
+    return profiles.monthly_scores(read_table(spark, folder, "cpu_model_results"))
+
+
+def platform_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and platform: result count and share of the model's results."""
+    return profiles.platform_share(read_table(spark, folder, "cpu_model_results"))
+
+
+def score_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Results more than three deviations from their model's mean on either score."""
+    return profiles.score_outliers(read_table(spark, folder, "cpu_model_results"))
+
+
 def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
     return stats.fact_projection(read_table(spark, folder, "cpu_model_results"))
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from scoremart.operators import dimensions, incremental, rankings, sequence
+from scoremart.operators import dimensions, incremental, profiles, rankings, sequence
 
 
 def test_page_range_bounds(spark):
@@ -92,3 +92,42 @@ def test_dedupe_and_not_stored_are_null_safe(spark):
     batch = spark.createDataFrame([(1, None), (3, None)], "a long, b string")
     fresh = incremental.not_stored(batch, facts, ["a", "b"])
     assert [tuple(r) for r in fresh.collect()] == [(3, None)]
+
+
+_FACTS = ("cpu_result_id long, cpu_model_id long, uploaded timestamp_ntz, platform string, "
+          "single_core_score long, multi_core_score long")
+
+
+def test_score_outliers_brute_force(spark):
+    day = dt.datetime(2024, 3, 5)
+    rows = [(i, 1, day, "Linux", 1000, 5000) for i in range(20)] + [(20, 1, day, "Linux", 9000, 5000)]
+    rows += [(30 + i, 2, day, "Linux", 700, None) for i in range(10)]  # constant scores
+    rows += [(40 + i, None, None, None, 100, 100) for i in range(12)] + [(52, None, None, None, 100, 9000)]
+    facts = spark.createDataFrame(rows, _FACTS)
+    got = sorted((r.cpu_result_id, r.cpu_model_id) for r in profiles.score_outliers(facts).collect())
+
+    def brute():
+        out = []
+        for model in {r[1] for r in rows}:
+            group = [r for r in rows if r[1] == model]
+            for col in (4, 5):
+                vals = [r[col] for r in group if r[col] is not None]
+                mean = sum(vals) / len(vals) if vals else None
+                sd = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5 if vals else None
+                for r in group:
+                    if sd and r[col] is not None and abs(r[col] - mean) / sd > 3:
+                        out.append((r[0], r[1]))
+        return sorted(set(out), key=lambda t: t[0])
+
+    assert got == brute() == [(20, 1), (52, None)]
+
+
+def test_platform_share_and_monthly_scores(spark):
+    rows = [(1, 1, dt.datetime(2024, 1, 3), "Linux", 10, 20), (2, 1, dt.datetime(2024, 1, 30), "Windows", 30, None),
+            (3, 1, dt.datetime(2024, 2, 1), "Windows", None, 40), (4, 1, None, None, 50, 60)]
+    facts = spark.createDataFrame(rows, _FACTS)
+    shares = {(r.platform, r.results, r.share) for r in profiles.platform_share(facts).collect()}
+    assert shares == {("Linux", 1, 0.25), ("Windows", 2, 0.5), (None, 1, 0.25)}
+    months = {(r.month, r.results, r.mean_single_core_score, r.max_multi_core_score)
+              for r in profiles.monthly_scores(facts).collect()}
+    assert months == {(dt.date(2024, 1, 1), 2, 20.0, 20), (dt.date(2024, 2, 1), 1, None, 40), (None, 1, 50.0, 60)}
