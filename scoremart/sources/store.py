@@ -131,16 +131,23 @@ class TableStore:
         return self.replace(name, df)
 
     def vacuum(self, name: str) -> list[str]:
-        """Remove this store's segments hidden by a later replace."""
+        """Remove segments this store object wrote earlier in the run that a
+        later replace hides. Segments of other runs and the base are kept."""
         segments = self._segments(name)
         last_replace = max((i for i, s in enumerate(segments) if s[1] == "replace"), default=None)
+        own = set(self.written.get(name, []))
         removed = []
         if last_replace:
             for _, _, path in segments[:last_replace]:
-                fs.delete(self.spark, path)
-                removed.append(path)
+                if path in own:
+                    fs.delete(self.spark, path)
+                    removed.append(path)
         return removed
 
+    def segment_paths(self, name: str, kind: str | None = None) -> list[str]:
+        """Committed segment folders of ``name``, oldest first, optionally of one kind."""
+        return [p for _, k, p in self._segments(name) if kind is None or k == kind]
+
     def written_since(self, name: str, start: int = 0) -> list[str]:
         """Segments this store object wrote for ``name``, from index ``start``."""
         return self.written.get(name, [])[start:]

@@ -141,3 +141,16 @@ def test_nested_append_adds_cleaned_drafts(spark, sf0001):
     assert out.count() == drafts + details
     assert set(out.schema["system_info"].dataType.simpleString().split("<")[0:1]) == {"map"}
     assert [f.name for f in schemas.CPU_MODEL_DETAILS.fields] == out.columns
+
+
+def test_vacuum_removes_only_own_hidden_segments(spark):
+    root = scratch_path(spark, "test-vacuum")
+    rows = lambda n: spark.createDataFrame([(i,) for i in range(n)], "n long")
+    earlier = TableStore(spark, root)
+    first = earlier.replace("probe", rows(1))
+    current = TableStore(spark, root)
+    second = current.append("probe", rows(2))
+    current.replace("probe", rows(3))
+    assert current.vacuum("probe") == [second]
+    assert current.segment_paths("probe")[0] == first
+    assert current.read("probe").count() == 3
