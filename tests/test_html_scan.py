@@ -85,3 +85,25 @@ def test_landed_pages_match_stdlib(folder):
         assert fast.texts == slow.texts
         if i < 5:
             _check_indexes(fast)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Fragments of made-up markup; random sequences of them cover tag, attribute,
+# comment, raw-text and stray-bracket combinations.
+_PIECES = [
+    "<div", "<span", "<td", "<a", "<br", "<script>", "</script>", "<style>", "</style >",
+    " class=\"x y\"", " id=a", " href='/v6/cpu/1'", " data-on", " v=\"&amp;\"", "=", " = ", "\"", "'",
+    ">", "/>", " />", "</div>", "</span>", "</td>", "</a>", "</ div >", "</", "<", "<!--", "-->", "-- >",
+    "<!DOCTYPE html>", "<!x>", "<?pi?>", "text", " ", "\n", "&amp;", "&lt;b", "&#65;", "&", "Uploaded",
+]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(_PIECES), max_size=30))
+def test_random_markup_matches_stdlib(pieces):
+    markup = "".join(pieces)
+    fast, slow = html.parse(markup), html.parse_stdlib(markup)
+    assert _walk(fast) == _walk(slow)
+    assert fast.texts == slow.texts
