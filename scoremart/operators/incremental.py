@@ -1,7 +1,7 @@
 """Incremental-load building blocks: watermarks, backlogs, paging and dedup.
 
-The reference pages through newest-first search results and stops at the
-first page that loses an entry. Here the stop is a per-(crawl, term)
+Incremental paging walks newest-first search results and stops at the
+first page that loses an entry. The stop is a per-(crawl, term)
 aggregate joined back to the entries, so every search is handled in one
 distributed pass; the aggregate merges partials, so a hot term is fine.
 """
