@@ -491,6 +491,9 @@ def publish_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     store = TableStore(spark, scratch_path(spark, "publish_report"))
     published = report_plan.published_table(report, as_of)
     store.schemas["published_report"] = published.schema
+    # One row per model, so the published table is bounded by the model dimension;
+    # it is written as one ordered file, the form a sheet reader takes. The sort
+    # before it stays range-partitioned over many tasks.
     store.replace("published_report", published.coalesce(1))
     back = store.read("published_report")
     return back.toDF(*(report_plan.REPORT_COLUMNS + ["last_update"]))
