@@ -142,18 +142,15 @@ def _run(pages: DataFrame, locator, schema: T.StructType) -> DataFrame:
 
 
 def _spread(inputs: DataFrame) -> DataFrame:
-    """Spread a plain scan with fewer splits than cores over all cores.
+    """Spread pages read from fewer files than cores over all cores.
 
     Parsing is CPU-bound Python, so a landed folder of a few large files
-    would otherwise parse in a few tasks. Frames that come out of a shuffle
-    already have shuffle-sized partitions and are left alone; asking a plan
-    with an exchange for its partition count could run that stage early.
+    would otherwise parse in a few tasks. Many landed files already give the
+    scan enough splits and are left alone. The file list comes from the plan
+    without running any of it.
     """
-    plan = inputs._jdf.queryExecution().sparkPlan().toString()
-    if "Exchange" in plan:
-        return inputs
     slots = inputs.sparkSession.sparkContext.defaultParallelism
-    if inputs.rdd.getNumPartitions() < slots:
+    if len(inputs.inputFiles()) < slots:
         return inputs.repartition(slots)
     return inputs
 
