@@ -16,17 +16,34 @@ SAMPLES = 64
 _EMPTY = "-" * 8
 
 
-def _value() -> Column:
-    """Value of a row's (term, weight) in its bin."""
+def _uniform(x: Column) -> Column:
+    return (x.bitwiseAND((1 << 31) - 1) + 0.5) / float(1 << 31)
+
+
+def _samples(terms: DataFrame, key: str, weights: dict[str, str]) -> DataFrame:
+    """One array of samples for each weight column of terms (key, term, weights)."""
     first, second, third = (F.xxhash64("term", F.lit(i)) for i in (1, 2, 3))
+    drawn = terms.select(
+        "*",
+        F.pmod("term", F.lit(SAMPLES)).cast("int").alias("bin"),
+        (-F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))).alias("r"),
+        F.log(-F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32)))).alias("c"),
+        _uniform(third).alias("b"),
+    )
+    least = [F.min(F.when(F.col(w) > 0, F.expr(f"c - r * (floor(ln({w}) / r + b) - b + 1)"))).alias(w) for w in weights]
+    bins = drawn.groupBy(key, "bin").agg(*least)
+    shown = [F.when(F.col(w).isNull(), _EMPTY).otherwise(F.right(F.lpad(F.lower(F.hex(F.xxhash64(w))), 16, "0"), F.lit(8))).alias(w) for w in weights]
+    held = bins.groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct(*shown))))).alias("bins"))
+
+    def joined(w: str) -> Column:
+        bins = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+        return F.transform(bins, lambda i: F.coalesce(F.element_at("bins", i)[w], F.lit(_EMPTY))).alias(weights[w])
+
+    return held.select(key, *(joined(w) for w in weights))
 
-    def uniform(x: Column) -> Column:
-        return (x.bitwiseAND((1 << 31) - 1) + 0.5) / float(1 << 31)
 
-    r = -F.log(uniform(first) * uniform(F.shiftrightunsigned(first, 32)))
-    c = -F.log(uniform(second) * uniform(F.shiftrightunsigned(second, 32)))
-    b = uniform(third)
-    return F.log(c) - r * (F.floor(F.log("weight") / r + b) - b + 1)
+def _words(text: str) -> Column:
+    return F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " ")
 
 
 def fingerprints(texts: DataFrame, key: str) -> DataFrame:
@@ -36,27 +53,19 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
     text without words has no others. Equal texts have equal fingerprints. Keys must be unique. Each text's words are
     counted within its own partition, so that only whole texts move.
     """
-    words = F.split(F.translate("text", "\t\n\x0b\x0c\r", "     "), " ")
-    terms = texts.repartition(key).select(key, F.explode_outer(words).alias("word"))
-    terms = terms.groupBy(key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.count("*").alias("weight"))
-    terms = terms.select(key, F.pmod(F.xxhash64("term"), F.lit(SAMPLES)).cast("int").alias("bin"), F.when(F.col("term").isNotNull(), _value()).alias("value"))
-    samples = terms.groupBy(key, "bin").agg(F.min("value").alias("value"))
-    shown = F.when(F.col("value").isNotNull(), F.struct("bin", F.right(F.lpad(F.lower(F.hex(F.xxhash64("value"))), 16, "0"), F.lit(8)).alias("sample")))
-    samples = samples.groupBy(key).agg(F.map_from_entries(F.collect_list(shown)).alias("samples"))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.coalesce(F.element_at("samples", i), F.lit(_EMPTY)))
-    return samples.select(key, F.array_join(parts, "").alias("fingerprint"))
+    words = texts.repartition(key).select(key, F.explode_outer(_words("text")).alias("word"))
+    terms = words.groupBy(key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.count("*").alias("weight"))
+    return _samples(terms, key, {"weight": "fingerprint"}).withColumn("fingerprint", F.array_join("fingerprint", ""))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of samples in which two fingerprints agree, of those that either has: an estimate of the similarity.
+    """Share of samples in which two arrays of samples agree, of those that either has: an estimate of the similarity.
 
     Two texts without words are alike.
     """
-    at = [F.lit(8 * i + 1) for i in range(SAMPLES)]
-    x, y = ([F.substring(F.col(name), i, F.lit(8)) for i in at] for name in (a, b))
-    same = sum((F.when((p == q) & (p != _EMPTY), 1).otherwise(0) for p, q in zip(x, y, strict=True)), F.lit(0))
-    held = sum((F.when((p != _EMPTY) | (q != _EMPTY), 1).otherwise(0) for p, q in zip(x, y, strict=True)), F.lit(0))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(same / held)
+    held = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != _EMPTY) | (y != _EMPTY)), lambda x: x))
+    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (x != _EMPTY)), lambda x: x))
+    return F.when(held == 0, 1.0).otherwise(same / held)
 
 
 def next_ids(documents: DataFrame) -> DataFrame:
@@ -83,20 +92,33 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    order = next_ids(texts).checkpoint()
-    starts = texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    wanted = texts.select("doc_id", F.length("text").alias("n_chars")).join(order, "doc_id").select("next_id", F.col("doc_id").alias("id"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
-    ends = starts.join(wanted, "next_id").select(F.col("id").alias("doc_id"), "next_id", F.substring("next_text", F.lit(1), F.col("half")).alias("added"))
-    both = texts.join(ends, "doc_id").select("doc_id", "next_id", "text", F.length("text").alias("n_chars"), "added")
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int")), "added")
-    edited = both.select("doc_id", "next_id", F.col("n_chars").cast("long"), edited.alias("text"))
-    own = fingerprints(texts, "doc_id").checkpoint()
-    digests = edited.select("doc_id", "next_id", "n_chars", F.sha2("text", 256).alias("edited_sha256"), "text")
-    new = fingerprints(digests, "doc_id").withColumnRenamed("fingerprint", "edited_fingerprint")
-    facts = digests.select("doc_id", "next_id", "n_chars", "edited_sha256")
-    after = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    found = facts.join(own, "doc_id").join(new, "doc_id").join(after, "next_id")
+    sizes = texts.select("doc_id", F.length("text").alias("n_chars"))
+    order = next_ids(texts).join(sizes, "doc_id").checkpoint()
+    lent = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("lent_to"), F.expr("cast(n_chars div 2 as int)").alias("half"))
+    placed = texts.join(lent, "doc_id")
+    added = placed.select(F.col("lent_to").alias("doc_id"), F.substring("text", F.lit(1), F.col("half")).alias("added"))
+    both = placed.select("doc_id", "text", F.length("text").alias("n_chars")).join(added, "doc_id")
+    both = both.withColumn("kept", F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"))
+    facts = both.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"))
+
+    # The two versions share their words up to the last white space before the cut; those are counted once.
+    behind = F.instr(F.reverse(F.translate("kept", "\t\n\x0b\x0c\r", "     ")), " ")
+    shared = F.when(behind == 0, 0).otherwise(F.length("kept") - behind + 1)
+    cut = both.withColumn("shared", shared).selectExpr(
+        "doc_id",
+        """explode(array(
+            struct(1 as own, 1 as edited, substring(text, 1, shared) as part),
+            struct(1 as own, 0 as edited, substring(text, shared + 1) as part),
+            struct(0 as own, 1 as edited, concat(substring(kept, shared + 1), added) as part))) as p""",
+    )
+    words = cut.select("doc_id", "p.own", "p.edited", F.explode(_words("p.part")).alias("word"))
+    terms = words.groupBy("doc_id", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
+    prints = _samples(terms, "doc_id", {"own": "fingerprint", "edited": "edited_fingerprint"}).checkpoint()
+    after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    found = facts.join(prints, "doc_id").join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
     return found.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+        *("doc_id", "n_chars", "edited_sha256"),
+        *(F.array_join(c, "").alias(c) for c in ("fingerprint", "edited_fingerprint")),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scoremart.llm.text import mix
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -30,6 +34,37 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.concat_tables(held)
 
 
+FILTER_BITS = 1 << 25
+
+
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys.astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """Marks the long values of a one-column table in FILTER_BITS hashed bits, whatever their number.
+
+    Scans use it to leave out most rows that a later exact join would drop, so that their texts need not move.
+    """
+    bit = F.pandas_udf(lambda k: pd.Series(_bits(k.to_numpy())), T.LongType())
+    words = keys.toDF("key").select(bit("key").alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = _bits(keys)
+    return (table[at >> 6] >> (at & 63)) & 1 == 1
+
+
+def rows_that_may_match(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key (long) may be among keys, a one-column table; a few others pass as well."""
+    table = rows.sparkSession.sparkContext.broadcast(bit_table(keys))
+    return rows.where(F.pandas_udf(lambda k: pd.Series(may_hold(table.value, k.to_numpy())), T.BooleanType())(key))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Labels every node of an undirected link table (a, b) with the smallest node it reaches.
 

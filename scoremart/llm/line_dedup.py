@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoremart.llm.groups import bit_table, may_hold
 from scoremart.llm.text import SHINGLE_WORDS, distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
 
 SIMILAR_PERCENT = 75
 COUNTERS = 1 << 18
 COUNTER_SLICES = 64
-FILTER_BITS = 1 << 25
 POSTINGS_AT_ONCE = 1 << 20
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4")])
@@ -178,8 +178,7 @@ def _sets_of(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for values, begins, lines, ids in _line_shingles(batch):
-                at = _filter_bit(ids, lines)
-                keep = (wanted.value[at >> 6] >> (at & 63)) & 1 == 1
+                keep = may_hold(wanted.value, ids ^ (lines.astype(np.int64) << 40))
                 values, begins = distinct_sets(values[np.repeat(keep, np.diff(begins))], np.concatenate([[0], np.cumsum(np.diff(begins)[keep])]))
                 sets = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(lines[keep].astype(np.int32)), sets], ["doc_id", "line", "tokens"])
@@ -187,25 +186,14 @@ def _sets_of(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
-def _filter_bit(ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    return (mix(ids.astype(np.uint64) * np.uint64(1_000_003) + lines.astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Lines v of the candidate pairs (u, v) that are similar enough to their u, compared exactly.
 
     A bit table of fixed size tells the scan which lines may be wanted, so that only their tokens move.
     """
 
-    @F.pandas_udf("long")
-    def bit(ids: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series(_filter_bit(ids.to_numpy(), lines.to_numpy()))
-
     lines = pairs.select("u.*").union(pairs.select("v.*")).distinct()
-    words = lines.select(bit("doc_id", "line").alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))")).toLocalIterator():
-        table[word] = bits
+    table = bit_table(lines.select(F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line").cast("long"), 40))))
     wanted = documents.sparkSession.sparkContext.broadcast(table)
     sets = documents.mapInArrow(_sets_of(wanted), "doc_id long, line int, tokens array<long>")
     sets = sets.select(F.struct("doc_id", "line").alias("id"), "tokens")

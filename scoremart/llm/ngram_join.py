@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremart.llm.groups import connected_components, sorted_groups
+from scoremart.llm.groups import connected_components, rows_that_may_match, sorted_groups
 from scoremart.llm.text import mix, row_sums, shingle_sets
 
 MIN_HASHES = 12
@@ -166,6 +166,7 @@ def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(members: DataFrame, documents: DataFrame) -> DataFrame:
     """Compares the members (cell, doc_id, label) of each cell by their texts."""
+    documents = rows_that_may_match(documents, "doc_id", members.select("doc_id").distinct())
     rows = members.join(documents, "doc_id").select("cell", "doc_id", "label", "text")
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_link_cells, "a long, b long")
 
