@@ -20,8 +20,8 @@ def _uniform(x: Column) -> Column:
     return (x.bitwiseAND((1 << 31) - 1) + 0.5) / float(1 << 31)
 
 
-def _samples(terms: DataFrame, key: str, weights: dict[str, str]) -> DataFrame:
-    """One array of samples for each weight column of terms (key, term, weights)."""
+def _samples(terms: DataFrame, keys: list[str], weights: dict[str, str]) -> DataFrame:
+    """One array of samples for each weight column of terms (keys, term, weights)."""
     first, second, third = (F.xxhash64("term", F.lit(i)) for i in (1, 2, 3))
     drawn = terms.select(
         "*",
@@ -31,15 +31,15 @@ def _samples(terms: DataFrame, key: str, weights: dict[str, str]) -> DataFrame:
         _uniform(third).alias("b"),
     )
     least = [F.min(F.when(F.col(w) > 0, F.expr(f"c - r * (floor(ln({w}) / r + b) - b + 1)"))).alias(w) for w in weights]
-    bins = drawn.groupBy(key, "bin").agg(*least)
+    bins = drawn.groupBy(*keys, "bin").agg(*least)
     shown = [F.when(F.col(w).isNull(), _EMPTY).otherwise(F.right(F.lpad(F.lower(F.hex(F.xxhash64(w))), 16, "0"), F.lit(8))).alias(w) for w in weights]
-    held = bins.groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct(*shown))))).alias("bins"))
+    held = bins.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct(*shown))))).alias("bins"))
 
     def joined(w: str) -> Column:
         bins = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
         return F.transform(bins, lambda i: F.coalesce(F.element_at("bins", i)[w], F.lit(_EMPTY))).alias(weights[w])
 
-    return held.select(key, *(joined(w) for w in weights))
+    return held.select(*keys, *(joined(w) for w in weights))
 
 
 def _words(text: str) -> Column:
@@ -55,7 +55,7 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
     """
     words = texts.repartition(key).select(key, F.explode_outer(_words("text")).alias("word"))
     terms = words.groupBy(key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.count("*").alias("weight"))
-    return _samples(terms, key, {"weight": "fingerprint"}).withColumn("fingerprint", F.array_join("fingerprint", ""))
+    return _samples(terms, [key], {"weight": "fingerprint"}).withColumn("fingerprint", F.array_join("fingerprint", ""))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -99,25 +99,29 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     added = placed.select(F.col("lent_to").alias("doc_id"), F.substring("text", F.lit(1), F.col("half")).alias("added"))
     both = placed.select("doc_id", "text", F.length("text").alias("n_chars")).join(added, "doc_id")
     both = both.withColumn("kept", F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"))
-    facts = both.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"))
+    # Facts of each text go along as grouping columns, so that the texts move only once.
+    facts = ["doc_id", "n_chars", "edited_sha256"]
+    both = both.withColumn("edited_sha256", F.unhex(F.sha2(F.concat("kept", "added"), 256)))
 
     # The two versions share their words up to the last white space before the cut; those are counted once.
     behind = F.instr(F.reverse(F.translate("kept", "\t\n\x0b\x0c\r", "     ")), " ")
     shared = F.when(behind == 0, 0).otherwise(F.length("kept") - behind + 1)
     cut = both.withColumn("shared", shared).selectExpr(
-        "doc_id",
+        *facts,
         """explode(array(
             struct(1 as own, 1 as edited, substring(text, 1, shared) as part),
             struct(1 as own, 0 as edited, substring(text, shared + 1) as part),
             struct(0 as own, 1 as edited, concat(substring(kept, shared + 1), added) as part))) as p""",
     )
-    words = cut.select("doc_id", "p.own", "p.edited", F.explode(_words("p.part")).alias("word"))
-    terms = words.groupBy("doc_id", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
-    prints = _samples(terms, "doc_id", {"own": "fingerprint", "edited": "edited_fingerprint"}).checkpoint()
+    words = cut.select(*facts, "p.own", "p.edited", F.explode(_words("p.part")).alias("word"))
+    terms = words.groupBy(*facts, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
+    prints = _samples(terms, facts, {"own": "fingerprint", "edited": "edited_fingerprint"}).checkpoint()
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    found = facts.join(prints, "doc_id").join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
+    found = prints.join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
     return found.select(
-        *("doc_id", "n_chars", "edited_sha256"),
+        "doc_id",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
         *(F.array_join(c, "").alias(c) for c in ("fingerprint", "edited_fingerprint")),
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
