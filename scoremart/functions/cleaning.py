@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _LINE_BREAK = r"\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085\u2028\u2029]"
 # Leading or trailing white space, Unicode-aware (Spark's trim only drops spaces).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
-_DIGITS = r"^[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 # Day formats of listing pages, tried in order.
 LISTING_DATE_FORMATS = ["MMM d, yyyy", "MMMM d, yyyy", "yyyy-MM-dd"]
@@ -146,17 +146,22 @@ def round_half_away(col: Column | str) -> Column:
     return F.round(_c(col)).cast("long")
 
 
+def _wall_clock(time: Column) -> Column:
+    """A time as yyyy-MM-dd HH:mm:ss from its own fields, whatever the session's time zone."""
+    return F.substring(time.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def display_text(col: Column | str, is_timestamp: bool = False) -> Column:
     """Display form of a value: plain text, NULL shown as the empty string."""
     c = _c(col)
-    text = F.date_format(c, "yyyy-MM-dd HH:mm:ss") if is_timestamp else c.cast("string")
+    text = _wall_clock(c) if is_timestamp else c.cast("string")
     return F.coalesce(text, F.lit(""))
 
 
 def utc8_stamp(as_of_utc: Column) -> Column:
     """A UTC wall-clock time shown at UTC+8 as yyyy-MM-dd HH:mm:ss."""
     local = F.convert_timezone(F.lit("UTC"), F.lit("+08:00"), as_of_utc.cast("timestamp_ntz"))
-    return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+    return _wall_clock(local)
 
 
 # Reference SQL (DuckDB) of the cleaners applied to whole tables. DuckDB's

@@ -11,6 +11,8 @@ keyword arguments; the defaults documented on each job are what a plain
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +72,9 @@ def display_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_stamp(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The report with its refresh stamp (as_of defaults to ``DEFAULT_AS_OF``)."""
-    return report_plan.refresh_stamp(score_report(spark, folder), as_of or DEFAULT_AS_OF)
+    """The report with its refresh stamp of the run time as_of, in UTC (default: now)."""
+    as_of = as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+    return report_plan.refresh_stamp(score_report(spark, folder), as_of)
 
 
 def score_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,20 +425,20 @@ def attach_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_names(spark: SparkSession, folder: str, crawl_id: int | None = None) -> DataFrame:
     """Names appended for one crawl (default: the newest crawl with a latest or ranking page)."""
-    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.LATEST, pages_mod.RANKING)
+    crawl_id = latest_crawl(spark, folder, pages_mod.LATEST, pages_mod.RANKING) if crawl_id is None else crawl_id
     return sync.sync_names(work_store(spark, folder, "sync_names"), _pages(spark, folder), crawl_id)
 
 
 def sync_rankings(spark: SparkSession, folder: str, crawl_id: int | None = None) -> DataFrame:
     """New ranking snapshot from one crawl (default: the newest crawl with a ranking page)."""
-    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.RANKING)
+    crawl_id = latest_crawl(spark, folder, pages_mod.RANKING) if crawl_id is None else crawl_id
     return sync.sync_rankings(work_store(spark, folder, "sync_rankings"), _pages(spark, folder), crawl_id)
 
 
 def sync_results(spark: SparkSession, folder: str, crawl_id: int | None = None,
                  as_of=DEFAULT_AS_OF) -> DataFrame:
     """Facts appended from one crawl (default: the newest crawl with search pages)."""
-    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.SEARCH)
+    crawl_id = latest_crawl(spark, folder, pages_mod.SEARCH) if crawl_id is None else crawl_id
     store = work_store(spark, folder, "sync_results")
     return sync.sync_results(store, _pages(spark, folder), crawl_id, as_of).facts
 
@@ -457,8 +460,8 @@ def nested_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, folder: str, crawl_id: int | None = None,
                  as_of=DEFAULT_AS_OF) -> DataFrame:
-    crawl_id = crawl_id or latest_crawl(spark, folder, pages_mod.SEARCH, pages_mod.LATEST,
-                                        pages_mod.RANKING, pages_mod.DETAIL)
+    crawl_id = latest_crawl(spark, folder, pages_mod.SEARCH, pages_mod.LATEST,
+                                        pages_mod.RANKING, pages_mod.DETAIL) if crawl_id is None else crawl_id
     store = work_store(spark, folder, "full_refresh")
     return sync.full_refresh(store, _pages(spark, folder), crawl_id, as_of)
 
@@ -467,7 +470,8 @@ def resumable_ingest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
     """Stream every landed page through the results sync, crawl by crawl."""
     store = work_store(spark, folder, "resumable_ingest")
     checkpoint = scratch_path(spark, "resumable_ingest-stream")
-    ingest.run_resumable_ingest(spark, store, folder, checkpoint, as_of, file_glob="crawl_pages.parquet")
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    ingest.run_resumable_ingest(spark, store, f"{folder}/crawl_pages.parque[t]", checkpoint, as_of)
     return ingest.appended_facts(store)
 
 

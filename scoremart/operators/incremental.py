@@ -120,7 +120,6 @@ def not_stored(rows: DataFrame, stored: DataFrame, columns: list[str] = FACT_COL
         if earliest is not None:
             recent = recent | (F.col("uploaded") >= ntz_literal(earliest))
         held = held.where(recent)
-    held = held.distinct()
     return batch.join(held, null_safe_match(batch, held, columns), "left_anti")
 
 

@@ -43,8 +43,9 @@ class LoadResult:
 
 
 def record_rejects(store: TableStore, rejects: DataFrame) -> None:
+    """Append the rejects that the quarantine does not hold yet, so that a replay adds none."""
     store.schemas.setdefault(QUARANTINE, rejects.schema)
-    store.append(QUARANTINE, rejects)
+    store.append(QUARANTINE, rejects.subtract(store.read(QUARANTINE)))
 
 
 def extend_dimensions(store: TableStore, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

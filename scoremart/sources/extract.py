@@ -138,21 +138,8 @@ def _run(pages: DataFrame, locator, schema: T.StructType) -> DataFrame:
                     rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return _spread(pages.select(*carried, "html")).mapInArrow(per_batch, out_schema)
-
-
-def _spread(inputs: DataFrame) -> DataFrame:
-    """Spread pages read from fewer files than cores over all cores.
-
-    Parsing is CPU-bound Python, so a landed folder of a few large files
-    would otherwise parse in a few tasks. Many landed files already give the
-    scan enough splits and are left alone. The file list comes from the plan
-    without running any of it.
-    """
-    slots = inputs.sparkSession.sparkContext.defaultParallelism
-    if len(inputs.inputFiles()) < slots:
-        return inputs.repartition(slots)
-    return inputs
+    # Parsing costs far more than moving a page, so Spark deals the pages out in partitions of a size it chooses.
+    return pages.select(*carried, "html").hint("rebalance").mapInArrow(per_batch, out_schema)
 
 
 # -- typed outputs -----------------------------------------------------------

@@ -1,19 +1,51 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoremart import jobs, schemas
 from scoremart.operators import stats
 from scoremart.plans import report
-from tests.oracle import assert_same_rows, spark_rows
-
-
-def test_score_report_matches_sql(spark, sf001):
-    assert_same_rows(jobs.score_report(spark, sf001), sf001, report.SCORE_REPORT_SQL)
-
-
-def test_score_report_matches_sql_on_odd_rows(spark, odd):
-    assert_same_rows(jobs.score_report(spark, odd), odd, report.SCORE_REPORT_SQL)
+from tests.oracle import spark_rows
+
+
+def _expected_statistics(rows):
+    """Statistics of one model's (single, multi) scores, straight from their definitions."""
+    def values(column, some):
+        return sorted(r[column] for r in some if r[column] is not None)
+
+    def mean(found):
+        return sum(found) / len(found) if found else None
+
+    out = {}
+    left = set(range(len(rows)))
+    for column in (0, 1):
+        found = values(column, rows)
+        out["median", column] = found[(len(found) - 1) // 2] if found else None
+        out["mean", column] = mean(found)
+        order = sorted(range(len(rows)), key=lambda i: [(v is not None, v or 0) for v in (rows[i][column], rows[i][1 - column])])
+        left -= {order[0], order[-1]}
+    for column in (0, 1):
+        out["trimmed", column] = mean(values(column, [rows[i] for i in left]))
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_statistics_equal_their_definitions(spark, folder_name, request):
+    facts = spark.read.parquet(f"{request.getfixturevalue(folder_name)}/cpu_model_results.parquet")
+    groups = {}
+    for model, single, multi in facts.select("cpu_model_id", "single_core_score", "multi_core_score").collect():
+        groups.setdefault(model, []).append((single, multi))
+    medians = {r.cpu_model_id: r for r in stats.score_median(facts).collect()}
+    trimmed = {r.cpu_model_id: r for r in stats.trimmed_means(facts).collect()}
+    means = {r.cpu_model_id: r for r in stats.score_stats(facts).collect()}
+    assert set(groups) == set(means) == set(medians)
+    for model, rows in groups.items():
+        expected = _expected_statistics(rows)
+        for column, name in enumerate(("single_core_score", "multi_core_score")):
+            assert medians[model][f"median_{name}"] == expected["median", column]
+            assert means[model][f"mean_{name}"] == pytest.approx(expected["mean", column])
+            assert trimmed[model][f"trimmed_mean_{name}"] == pytest.approx(expected["trimmed", column])
 
 
 def test_score_report_order(spark, sf001):
