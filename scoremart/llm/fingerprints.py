@@ -9,10 +9,13 @@ smaller weights over the sum of the larger ones. Bins spare the usual separate d
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES = 64
+RANGES_PER_PARTITION = 4
 _EMPTY = "-" * 8
 
 
@@ -20,8 +23,8 @@ def _uniform(x: Column) -> Column:
     return (x.bitwiseAND((1 << 31) - 1) + 0.5) / float(1 << 31)
 
 
-def _samples(terms: DataFrame, key: str, weights: dict[str, str]) -> DataFrame:
-    """One array of samples for each weight column of terms (key, term, weights)."""
+def _samples(terms: DataFrame, keys: list[str], weights: dict[str, str]) -> DataFrame:
+    """One array of samples (32-bit hashes, NULL for a bin without terms) for each weight column of terms (keys, term, weights)."""
     first, second, third = (F.xxhash64("term", F.lit(i)) for i in (1, 2, 3))
     drawn = terms.select(
         "*",
@@ -31,15 +34,20 @@ def _samples(terms: DataFrame, key: str, weights: dict[str, str]) -> DataFrame:
         _uniform(third).alias("b"),
     )
     least = [F.min(F.when(F.col(w) > 0, F.expr(f"c - r * (floor(ln({w}) / r + b) - b + 1)"))).alias(w) for w in weights]
-    bins = drawn.groupBy(key, "bin").agg(*least)
-    shown = [F.when(F.col(w).isNull(), _EMPTY).otherwise(F.right(F.lpad(F.lower(F.hex(F.xxhash64(w))), 16, "0"), F.lit(8))).alias(w) for w in weights]
-    held = bins.groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct(*shown))))).alias("bins"))
+    bins = drawn.groupBy(*keys, "bin").agg(*least)
+    held = F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct(*(F.when(F.col(w).isNotNull(), F.hash(w)).alias(w) for w in weights))))
+    held = bins.groupBy(*keys).agg(F.map_from_entries(F.collect_list(held)).alias("bins"))
+
+    def in_order(w: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.element_at("bins", i)[w]).alias(weights[w])
+
+    return held.select(*keys, *(in_order(w) for w in weights))
 
-    def joined(w: str) -> Column:
-        bins = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
-        return F.transform(bins, lambda i: F.coalesce(F.element_at("bins", i)[w], F.lit(_EMPTY))).alias(weights[w])
 
-    return held.select(key, *(joined(w) for w in weights))
+def _shown(samples: str) -> Column:
+    """Samples as text, eight characters each."""
+    one = lambda x: F.coalesce(F.right(F.lpad(F.lower(F.hex(x)), 16, "0"), F.lit(8)), F.lit(_EMPTY))
+    return F.array_join(F.transform(samples, one), "").alias(samples)
 
 
 def _words(text: str) -> Column:
@@ -55,7 +63,7 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
     """
     words = texts.repartition(key).select(key, F.explode_outer(_words("text")).alias("word"))
     terms = words.groupBy(key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.count("*").alias("weight"))
-    return _samples(terms, key, {"weight": "fingerprint"}).withColumn("fingerprint", F.array_join("fingerprint", ""))
+    return _samples(terms, [key], {"weight": "fingerprint"}).select(key, _shown("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -63,23 +71,35 @@ def likeness(a: str, b: str) -> Column:
 
     Two texts without words are alike.
     """
-    held = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != _EMPTY) | (y != _EMPTY)), lambda x: x))
-    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (x != _EMPTY)), lambda x: x))
+    held = F.size(F.filter(F.zip_with(a, b, lambda x, y: x.isNotNull() | y.isNotNull()), lambda x: x))
+    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x))
     return F.when(held == 0, 1.0).otherwise(same / held)
 
 
-def next_ids(documents: DataFrame) -> DataFrame:
-    """Each doc_id with the next one in ascending order, the last with the first.
+def _range_of(value: Column, edges: list[int]) -> Column:
+    """How many of the sorted edges lie below a value; whole blocks of edges are counted first."""
+    if not edges:
+        return F.lit(0)
+    step = math.isqrt(len(edges))
+    below = lambda some: F.size(F.filter(some, lambda e: e < value))
+    blocks = below(F.lit(edges[step - 1 :: step]))
+    return blocks * step + below(F.slice(F.lit(edges), blocks * step + 1, F.lit(step)))
+
+
+def in_ranges(texts: DataFrame) -> DataFrame:
+    """Places texts (doc_id, text) in ranges of ids with similar numbers of rows: part, guest, doc_id and text.
 
-    Ids are put in order within ranges of similar size, so that no task sees all of them. A range's last id takes the
-    first id of the range after it.
+    Each range also gets the first row of the next range, or the last range that of the first, as its guest. So every text
+    stands in one range with the text that follows it. The number of ranges, and so of guests, depends on the number of
+    shuffle partitions only.
     """
-    ids = documents.select("doc_id").repartitionByRange("doc_id").select("doc_id", F.spark_partition_id().alias("part")).checkpoint()
-    firsts = ids.groupBy("part").agg(F.min("doc_id").alias("first"))
+    n = RANGES_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = texts.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], max(10_000, 10 * n))).first()[0]
+    placed = texts.select(_range_of(F.col("doc_id"), edges or []).alias("part"), F.lit(False).alias("guest"), "doc_id", "text")
+    firsts = placed.groupBy("part").agg(F.min("doc_id").alias("first"))
     following = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.min("first").over(Window.partitionBy()))
-    chained = ids.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id")))
-    chained = chained.join(firsts.select("part", following.alias("following")), "part")
-    return chained.select("doc_id", F.coalesce("next_id", "following").alias("next_id"))
+    guests = texts.join(F.broadcast(firsts.select("part", following.alias("doc_id"))), "doc_id")
+    return placed.union(guests.select("part", F.lit(True), "doc_id", "text"))
 
 
 def compare_edited(documents: DataFrame) -> DataFrame:
@@ -92,33 +112,30 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sizes = texts.select("doc_id", F.length("text").alias("n_chars"))
-    order = next_ids(texts).join(sizes, "doc_id").checkpoint()
-    lent = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("lent_to"), F.expr("cast(n_chars div 2 as int)").alias("half"))
-    placed = texts.join(lent, "doc_id")
-    added = placed.select(F.col("lent_to").alias("doc_id"), F.substring("text", F.lit(1), F.col("half")).alias("added"))
-    both = placed.select("doc_id", "text", F.length("text").alias("n_chars")).join(added, "doc_id")
+    keys = ["part", "guest", "doc_id"]
+    order = Window.partitionBy("part").orderBy("guest", "doc_id")
+    both = in_ranges(texts).select(*keys, "text", F.length("text").alias("n_chars"), F.lead("text").over(order).alias("after"))
     both = both.withColumn("kept", F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"))
-    facts = both.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"))
+    both = both.withColumn("added", F.expr("coalesce(substring(after, 1, cast(n_chars div 2 as int)), '')"))
+    facts = both.select(*keys, F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"))
 
     # The two versions share their words up to the last white space before the cut; those are counted once.
     behind = F.instr(F.reverse(F.translate("kept", "\t\n\x0b\x0c\r", "     ")), " ")
     shared = F.when(behind == 0, 0).otherwise(F.length("kept") - behind + 1)
     cut = both.withColumn("shared", shared).selectExpr(
-        "doc_id",
+        *keys,
         """explode(array(
             struct(1 as own, 1 as edited, substring(text, 1, shared) as part),
             struct(1 as own, 0 as edited, substring(text, shared + 1) as part),
             struct(0 as own, 1 as edited, concat(substring(kept, shared + 1), added) as part))) as p""",
     )
-    words = cut.select("doc_id", "p.own", "p.edited", F.explode(_words("p.part")).alias("word"))
-    terms = words.groupBy("doc_id", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
-    prints = _samples(terms, "doc_id", {"own": "fingerprint", "edited": "edited_fingerprint"}).checkpoint()
-    after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    found = facts.join(prints, "doc_id").join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
+    words = cut.select(*keys, "p.own", "p.edited", F.explode(_words("p.part")).alias("word"))
+    terms = words.groupBy(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
+    prints = _samples(terms, keys, {"own": "fingerprint", "edited": "edited_fingerprint"})
+    found = facts.join(prints, keys).withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("not guest")
     return found.select(
         *("doc_id", "n_chars", "edited_sha256"),
-        *(F.array_join(c, "").alias(c) for c in ("fingerprint", "edited_fingerprint")),
+        *(_shown(c) for c in ("fingerprint", "edited_fingerprint")),
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
