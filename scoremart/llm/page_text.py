@@ -172,10 +172,14 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     """
     row = F.xxhash64("page_id", "url").alias("row")
     rows = pages.select(row, F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    lines = rows.mapInArrow(_extract, "row long, page_id long, url string, lines array<string>, declared array<boolean>").checkpoint()
+    lines = rows.mapInArrow(_extract, "row long, page_id long, url string, lines array<string>, declared array<boolean>")
+    undeclared = F.exists("declared", lambda x: ~x)
+    # Only pages with lines outside a declared article are compared; all others end where they were read.
+    whole = lines.where(~undeclared).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
+    lines = lines.where(undeclared).checkpoint()
     free = F.expr("filter(lines, (line, i) -> not declared[i])")
-    others = lines.where(F.exists("declared", lambda x: ~x)).groupBy(F.col("row").alias("nearest")).agg(F.first(free).alias("other"))
-    pairs = nearest_pages(lines.select("row", "url").distinct()).join(others, "nearest").select("row", "other")
+    others = lines.groupBy(F.col("row").alias("nearest")).agg(F.first(free).alias("other"))
+    pairs = nearest_pages(rows.select("row", "url").distinct()).join(others, "nearest").select("row", "other")
     found = lines.join(pairs, "row", "left").select("page_id", "url", "lines", "declared", "other")
-    found = found.mapInArrow(_difference, "page_id long, url string, text string")
+    found = found.mapInArrow(_difference, "page_id long, url string, text string").union(whole)
     return found.withColumn("n_chars", F.length("text").cast("long"))
