@@ -109,8 +109,10 @@ def result_id_from_url(href: Column | str) -> Column:
 
 
 def _first_timestamp(text: Column, formats: list[str]) -> Column:
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    """Time of the first format that fits, read as UTC so that no clock change of the session's zone moves it."""
+    parsed = F.coalesce(*[F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z")) for fmt in formats])
+    since = F.make_dt_interval(secs=F.unix_seconds(parsed).cast("decimal(18,6)"))
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + since
 
 
 def listing_date(uploaded_text: Column | str) -> Column:

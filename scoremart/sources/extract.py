@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoremart.functions import cleaning
 from scoremart.sources import html as locate
-from scoremart.sources.pages import DETAIL, LATEST, RANKING, SEARCH, pages_of_kind
+from scoremart.sources.pages import DETAIL, LATEST, RANKING, SEARCH, pages_of_kind, with_page_fields
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -303,14 +303,16 @@ def quarantine_details(details: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("position"), F.lit("too_few_system_tables").alias("reason"))
 
 
-def page_quarantine(pages: DataFrame) -> DataFrame:
-    """Every rejected page, entry or ranking row with its reason."""
-    from scoremart.sources.pages import with_page_fields
-
-    missing_html = with_page_fields(pages).where(F.col("html").isNull()).select(
+def quarantine_missing(pages: DataFrame) -> DataFrame:
+    """Pages that landed without HTML."""
+    return with_page_fields(pages).where(F.col("html").isNull()).select(
         "page_id", "kind", F.lit(None).cast("string").alias("section"),
         F.lit(None).cast("long").alias("position"), F.lit("missing_html").alias("reason"))
-    return (missing_html
+
+
+def page_quarantine(pages: DataFrame) -> DataFrame:
+    """Every rejected page, entry or ranking row with its reason."""
+    return (quarantine_missing(pages)
             .unionByName(quarantine_entries(located_entries(pages)))
             .unionByName(quarantine_details(located_details(pages)))
             .unionByName(quarantine_rankings(located_ranking_rows(pages))))

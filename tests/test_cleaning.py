@@ -44,6 +44,16 @@ def test_result_id_from_url(spark):
     assert _one(spark, None, cleaning.result_id_from_url) is None
 
 
+def test_detail_dates_ignore_the_clock_changes_of_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _one(spark, "March 8 2026 02:30 AM", cleaning.detail_date) == dt.datetime(2026, 3, 8, 2, 30)
+        assert _one(spark, "November 1 2026 01:30 AM", cleaning.detail_date) == dt.datetime(2026, 11, 1, 1, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_dates(spark):
     assert _one(spark, "Feb 28, 2023\n\nsomeuser", cleaning.listing_date) == dt.datetime(2023, 2, 28)
     assert _one(spark, "September 3, 2023", cleaning.listing_date) == dt.datetime(2023, 9, 3)
