@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,10 +59,19 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[at >> 6] >> (at & 63)) & 1 == 1
 
 
+def split_by_match(rows: DataFrame, key: Column | str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key (long) may be among keys, a one-column table, and the other rows.
+
+    A few rows without a match are among the first as well; a NULL key counts as 0.
+    """
+    table = rows.sparkSession.sparkContext.broadcast(bit_table(keys))
+    held = F.pandas_udf(lambda k: pd.Series(may_hold(table.value, k.to_numpy())), T.BooleanType())(F.coalesce(key, F.lit(0)))
+    return rows.where(held), rows.where(~held)
+
+
 def rows_that_may_match(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose key (long) may be among keys, a one-column table; a few others pass as well."""
-    table = rows.sparkSession.sparkContext.broadcast(bit_table(keys))
-    return rows.where(F.pandas_udf(lambda k: pd.Series(may_hold(table.value, k.to_numpy())), T.BooleanType())(key))
+    return split_by_match(rows, key, keys)[0]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

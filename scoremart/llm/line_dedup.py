@@ -5,7 +5,7 @@ order of doc_id and line number, has a Jaccard similarity of at least 0.75 to it
 
 1. Tokens are counted in a table of hashed counters of fixed size, and each line's tokens are put in order of
    rarity. Similar lines must share one of the rarest quarter of their tokens (prefix filter).
-2. Only tokens that several lines post are kept. Their lines meet under length and positional filters: first
+2. Only tokens that several lines post are kept, and of equal lines only the first. Their lines meet under length and positional filters: first
    each line with the earliest holder of the token, then the lines still standing with all others.
 3. The pairs left over are compared exactly.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoremart.llm.groups import bit_table, may_hold
+from scoremart.llm.groups import bit_table, may_hold, split_by_match
 from scoremart.llm.text import SHINGLE_WORDS, distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
 
 SIMILAR_PERCENT = 75
@@ -115,8 +115,9 @@ def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 whole = np.zeros(len(sizes), _POSTING)
                 whole["key"] = mix(row_sums(values, begins) + sizes.astype(np.uint64))
                 whole["doc_id"], whole["line"], whole["n"], whole["pos"] = ids, lines, sizes, _REPEAT
-                once = np.zeros(len(sizes), bool)
-                once[np.unique(whole["key"], return_index=True)[1]] = True
+                order = np.lexsort((lines, ids, whole["key"]))
+                once = np.ones(len(sizes), bool)
+                once[order[1:]] = whole["key"][order[1:]] != whole["key"][order[:-1]]
                 values = _by_rarity(values, begins, rarity.value)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 pos = np.arange(len(values)) - begins[:-1][row]
@@ -211,12 +212,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     posted = documents.mapInArrow(_post(rarity, parts), "part int, rows binary").repartition("part")
     posted = posted.mapInArrow(_shared, "key long, doc_id long, line int, n int, pos int").checkpoint()
 
-    posts = posted.where("pos >= 0")
+    # The first of several equal lines posts the same tokens, so its copies need no comparison.
+    copies = posted.where("pos < 0").select("doc_id", "line").distinct()
+    posts = posted.where("pos >= 0").join(copies, ["doc_id", "line"], "left_anti").checkpoint()
     earliest = posts.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "pos")).alias("u"))
     rows = posts.select("key", F.struct("doc_id", "line", "n", "pos").alias("v"))
     later = (F.col("u.doc_id") < F.col("v.doc_id")) | ((F.col("u.doc_id") == F.col("v.doc_id")) & (F.col("u.line") < F.col("v.line")))
     pairs = _candidates(rows.join(earliest, "key").where(later)).checkpoint()
-    gone = posted.where("pos < 0").select("doc_id", "line").union(_verified(pairs, documents).select("v.*")).distinct().checkpoint()
+    gone = copies.union(_verified(pairs, documents).select("v.*")).distinct().checkpoint()
 
     standing = rows.join(gone.select(F.struct("doc_id", "line").alias("gone")), F.col("gone") == F.struct("v.doc_id", "v.line"), "left_anti")
     others = _candidates(standing.join(rows.withColumnRenamed("v", "u"), "key").where(later)).join(pairs, ["u", "v"], "left_anti").checkpoint()
@@ -242,8 +245,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     copy from chance. NULL texts stay NULL. A document all of whose lines went has an empty text. If an id repeats, its
     rows are taken as one document and lose the same line numbers. Rows without an id stay as they are.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
+    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone")).checkpoint()
     columns = [c for c in documents.columns if c not in ("text", "n_removed")]
-    joined = documents.join(gone, F.col("doc_id") == F.col("_doc"), "left")
+    moved, whole = split_by_match(documents, F.col("doc_id").cast("long"), gone.select("_doc"))
+    joined = moved.join(gone, F.col("doc_id") == F.col("_doc"), "left")
     removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long")
-    return joined.select(*columns, _without("text", "_gone").alias("text"), removed.alias("n_removed"))
+    cut = joined.select(*columns, _without("text", "_gone").alias("text"), removed.alias("n_removed"))
+    return cut.union(whole.select(*columns, F.col("text").cast("string"), F.lit(0).cast("long").alias("n_removed")))

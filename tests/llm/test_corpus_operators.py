@@ -89,6 +89,14 @@ def test_repeated_lines_equal_brute_force(spark):
         assert left[i] == lines
 
 
+def test_equal_lines_out_of_order_still_remove_what_stands_between(spark):
+    line = words(30, 77)
+    near = " ".join([*line[:-1], "changed"])
+    docs = spark.createDataFrame([(9, " ".join(line)), (1, " ".join(line)), (5, near), (None, near)], "doc_id long, text string").coalesce(1)
+    left = [(r["doc_id"], r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()]
+    assert sorted(left, key=str) == [(1, " ".join(line), 0), (5, "", 1), (9, "", 1), (None, near, 0)]
+
+
 def test_benchmark_items_are_found_whatever_their_case_and_punctuation(spark):
     item, other = words(20, 500), words(25, 501)
     long = [*words(3000, 502), *item, *words(50, 503)]
