@@ -1,22 +1,44 @@
 """Nested detail records: parsing record texts and fitting the declared schema.
 
-Record texts arrive as JSON objects or Python dict literals. ``from_json``
-reads both, since Spark's JSON reader accepts single quotes; the Python
-tokens ``None``, ``True`` and ``False`` in value position are first rewritten
-to their JSON spelling. Anything that is not an object parses to NULL.
+Record texts arrive as JSON objects or Python dict literals. Plain JSON is
+parsed by Spark; only the other texts pass through Python, which rewrites them
+as JSON. Anything that is not an object parses to NULL.
 """
 
 from __future__ import annotations
 
+import ast
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoremart import schemas
 from scoremart.functions import cleaning
 
-# Python constants and their JSON spelling, rewritten where they stand as a
-# value: after ':' and before ',' or '}'.
-_PY_CONSTANTS = [("None", "null"), ("True", "true"), ("False", "false")]
+
+def literal_as_json(text: str | None) -> str | None:
+    """A JSON object or Python dict literal as JSON, a repeated key with its last value; else None."""
+    if text is None:
+        return None
+    try:
+        value = json.loads(text)
+    except (ValueError, RecursionError):
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+            return None
+    try:
+        return json.dumps(value) if isinstance(value, dict) else None
+    except (ValueError, TypeError, RecursionError):
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def _literals_as_json(texts: pd.Series) -> pd.Series:
+    return texts.map(literal_as_json, na_action="ignore").astype(object)
 
 
 def _record_type(name: str):
@@ -24,11 +46,13 @@ def _record_type(name: str):
 
 
 def _parse_stripped(trimmed: Column, name: str) -> Column:
-    jsonish = trimmed
-    for py, js in _PY_CONSTANTS:
-        jsonish = F.regexp_replace(jsonish, rf"(:\s*){py}(\s*[,}}])", rf"$1{js}$2")
+    keys = F.map_keys(F.from_json(trimmed, schemas.FLAT_MAP, {"allowSingleQuotes": "false"}))
+    # from_json stops after the first object, so the count shows whether more follows.
+    alone = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
+    plain = F.coalesce(alone & (F.size(keys) == F.size(F.array_distinct(keys))), F.lit(False))
     is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object, F.from_json(jsonish, _record_type(name)))
+    rewritten = _literals_as_json(F.when(is_object & ~plain, trimmed))
+    return F.from_json(F.when(is_object & plain, trimmed).otherwise(rewritten), _record_type(name))
 
 
 def parse_record(text: Column | str, name: str) -> Column:

@@ -410,7 +410,9 @@ def page_range(spark: SparkSession, folder: str, start: int = 1, end: int | None
 
 
 def cutoff_filter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Listing entries kept by cutoff paging; unparseable dates are recorded as rejects."""
     entries = read_table(spark, folder, "listing_entries")
+    sync.record_bad_dates(work_store(spark, folder, "cutoff_filter"), entries)
     cutoffs = incremental.term_cutoffs(model_watermarks(spark, folder, as_of))
     kept = incremental.cutoff_filter(entries, cutoffs)
     return kept.select("crawl_id", "search_term", "page_no", "position", "uploaded")
@@ -485,20 +487,17 @@ def write_modes(spark: SparkSession, folder: str, mode: str = "fail") -> DataFra
 
 
 def report_export(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
-    display = display_strings(spark, folder)
-    return text.report_export(display, scratch_path(spark, "report_export"), header=header)
+    rows = report_plan.in_one_file(report_plan.report_rows(*_report_inputs(spark, folder)))
+    return text.report_export(report_plan.display_strings(rows), scratch_path(spark, "report_export"), header=header)
 
 
 def publish_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Replace the published table with the labelled display report; returns its rows."""
-    report = score_report(spark, folder)
+    report = report_plan.in_one_file(report_plan.report_rows(*_report_inputs(spark, folder)))
     store = TableStore(spark, scratch_path(spark, "publish_report"))
     published = report_plan.published_table(report, as_of)
     store.schemas["published_report"] = published.schema
-    # One row per model, so the published table is bounded by the model dimension;
-    # it is written as one ordered file, the form a sheet reader takes. The sort
-    # before it stays range-partitioned over many tasks.
-    store.replace("published_report", published.coalesce(1))
+    store.replace("published_report", published)
     back = store.read("published_report")
     return back.toDF(*(report_plan.REPORT_COLUMNS + ["last_update"]))
 

@@ -84,6 +84,13 @@ def cutoff_filter(entries: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return kept.drop("_stop", "cutoff")
 
 
+def bad_dates(entries: DataFrame) -> DataFrame:
+    """Listing entries whose upload line is neither empty nor a date, with that text."""
+    bad = entries.where(cleaning.listing_date_is_bad("uploaded_text"))
+    return bad.select("crawl_id", "search_term", "page_no", "position", "uploaded_text",
+                      F.lit("unparseable_date").alias("reason"))
+
+
 def detail_backlog(facts: DataFrame, details: DataFrame) -> DataFrame:
     """Models with results but no detail row, each with its highest result id.
 
@@ -110,7 +117,8 @@ def not_stored(rows: DataFrame, stored: DataFrame, columns: list[str] = FACT_COL
     A stored row can only equal a batch row with the same upload time, so the
     stored side is first limited to uploads at or after the batch's earliest
     (or NULL). That predicate reaches the Parquet scan, which skips row groups
-    of older uploads; the result is unchanged.
+    of older uploads. Then only stored rows with a result id of the batch are
+    compared, so that one old upload in the batch does not move all facts.
     """
     batch = rows.select(*columns).distinct().checkpoint(eager=True)
     held = stored.select(*columns)
@@ -120,6 +128,9 @@ def not_stored(rows: DataFrame, stored: DataFrame, columns: list[str] = FACT_COL
         if earliest is not None:
             recent = recent | (F.col("uploaded") >= ntz_literal(earliest))
         held = held.where(recent)
+    if stats.RESULT_ID in columns:
+        ids = batch.select(F.col(stats.RESULT_ID).alias("_id")).distinct()
+        held = held.join(ids, F.col(stats.RESULT_ID).eqNullSafe(F.col("_id")), "left_semi")
     return batch.join(held, null_safe_match(batch, held, columns), "left_anti")
 
 

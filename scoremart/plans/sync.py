@@ -3,8 +3,9 @@
 Every job reads its tables from a ``TableStore``, writes dimensions before
 the facts that reference them, and is idempotent: facts are appended only
 when no stored row equals them on all nine columns, and names only when no
-stored row holds them, so replaying a run (after a crash, or a replayed
-streaming batch) appends nothing. Reads taken at the start of a run are
+stored row holds them. Results loads also record the worklist and cutoffs
+they start with, and a repeated or resumed run uses those again. Replaying a
+run (after a crash, or a replayed streaming batch) thus appends nothing. Reads taken at the start of a run are
 snapshots of the segment folders present then, so cutoffs and lookups stay
 fixed for the whole run even as the run appends.
 
@@ -18,9 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoremart import schemas
 from scoremart.functions import cleaning, records
@@ -32,6 +35,9 @@ from scoremart.sources.store import TableStore
 
 QUARANTINE = "page_quarantine"
 UNKNOWN_KEYS = "unknown_detail_keys"
+BAD_DATES = "listing_entry_rejects"
+RUN_STARTS = "run_starts"
+START_CUTOFFS = "start_cutoffs"
 
 
 @dataclass
@@ -42,10 +48,19 @@ class LoadResult:
     systems: DataFrame
 
 
+def append_unheld(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Append the distinct rows that the table does not hold yet, so that a replay adds none."""
+    store.schemas.setdefault(table, rows.schema)
+    store.append(table, rows.subtract(store.read(table)))
+
+
 def record_rejects(store: TableStore, rejects: DataFrame) -> None:
-    """Append the rejects that the quarantine does not hold yet, so that a replay adds none."""
-    store.schemas.setdefault(QUARANTINE, rejects.schema)
-    store.append(QUARANTINE, rejects.subtract(store.read(QUARANTINE)))
+    append_unheld(store, QUARANTINE, rejects)
+
+
+def record_bad_dates(store: TableStore, entries: DataFrame) -> None:
+    """Record listing entries whose upload date cannot be read."""
+    append_unheld(store, BAD_DATES, incremental.bad_dates(entries))
 
 
 def extend_dimensions(store: TableStore, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,35 +118,77 @@ def load_entries(store: TableStore, entries: DataFrame, cutoffs: DataFrame, stor
     return append_kept(store, typed, stored_facts)
 
 
-def _worklist_entries(entries: DataFrame, watermarks: DataFrame) -> DataFrame:
-    terms = watermarks.select(F.col("cpu_model").alias("search_term")).distinct()
-    return entries.join(terms, "search_term", "left_semi")
+class RunStarts:
+    """The cutoff of every worklist name as it stood when each run first started.
 
+    A run that is repeated or resumed takes its recorded cutoffs again, so that names and results which it or
+    later runs added do not change what it loads. A run is told by its name and ``as_of``. Runs that start with
+    the same tables share one segment of cutoffs.
+    """
 
-def fixed_cutoffs(store: TableStore, as_of, newest: DataFrame | None = None
-                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Worklist watermarks and term cutoffs, frozen for the run.
+    def __init__(self, store: TableStore, as_of):
+        self.store, self.as_of, self.latest = store, as_of_text(as_of), None
+        store.schemas[RUN_STARTS] = T.StructType.fromDDL("run string, as_of string, segment string")
+        store.schemas[START_CUTOFFS] = T.StructType.fromDDL("search_term string, cutoff timestamp_ntz")
+        held = store.read(RUN_STARTS).where(F.col("as_of") == self.as_of)
+        self.segments = {r["run"]: r["segment"] for r in held.collect()}
 
-    Store reads list their files when taken, so these stay as they were at
-    the start of the run however much the run appends.
-    """
-    facts = store.read("cpu_model_results")
-    marks = incremental.model_watermarks(store.read("cpu_model_names"), facts, as_of, newest)
-    return marks, incremental.term_cutoffs(marks), facts
+    def segment(self, run: str, newest: DataFrame | None = None) -> str:
+        """Where the run's cutoffs are: as recorded, or written from the present tables."""
+        if run in self.segments:
+            return self.segments[run]
+        if self.latest is None:
+            marks = incremental.model_watermarks(self.store.read("cpu_model_names"),
+                                                 self.store.read("cpu_model_results"), self.as_of, newest)
+            self.latest = self.store.append(START_CUTOFFS, incremental.term_cutoffs(marks)).rsplit("/", 1)[1]
+        return self.latest
+
+    def record(self, runs: list[str], segment: str) -> None:
+        """Note what the runs start with; call this before they change any table."""
+        new = [(run, self.as_of, segment) for run in runs if run not in self.segments]
+        if new:
+            self.store.append(RUN_STARTS, self.store.spark.createDataFrame(new, self.store.schemas[RUN_STARTS]))
+            self.segments.update((run, segment) for run, *_ in new)
+
+    def read(self, segment: str) -> DataFrame:
+        paths = [p for p in self.store.segment_paths(START_CUTOFFS) if p.endswith(f"/{segment}")]
+        return self.store.read_paths(START_CUTOFFS, paths)
+
+    def tables_changed(self) -> None:
+        self.latest = None
+
+
+def start_cutoffs(store: TableStore, run: str, as_of) -> DataFrame:
+    """Records the start of one run, unless it started before, and returns its cutoffs."""
+    starts = RunStarts(store, as_of)
+    segment = starts.segment(run)
+    starts.record([run], segment)
+    return starts.read(segment)
+
+
+def _crawl_run(crawl_id: int) -> str:
+    return f"crawl {crawl_id}"
 
 
 def ingest_listing_entries(store: TableStore, entries: DataFrame, as_of) -> LoadResult:
     """Load located listing entries of any crawls into the facts."""
-    marks, cutoffs, facts = fixed_cutoffs(store, as_of)
-    return load_entries(store, _worklist_entries(entries, marks), cutoffs, facts)
+    cutoffs, facts = start_cutoffs(store, "listing entries", as_of), store.read("cpu_model_results")
+    entries = entries.join(cutoffs, "search_term", "left_semi")
+    record_bad_dates(store, entries)
+    return load_entries(store, entries, cutoffs, facts)
+
+
+def record_missing_searches(store: TableStore, pages: DataFrame) -> None:
+    """Record the search pages that landed without HTML."""
+    record_rejects(store, extract.quarantine_missing(pages).where(F.col("kind") == SEARCH))
 
 
 def sync_results(store: TableStore, pages: DataFrame, crawl_id: int, as_of) -> LoadResult:
     """Load one crawl's landed search pages into the facts."""
-    marks, cutoffs, facts = fixed_cutoffs(store, as_of)
-    searches = pages_of_kind(pages.where(F.col("crawl_id") == crawl_id), SEARCH)
-    searches = searches.join(marks.select(F.col("cpu_model").alias("search_term")).distinct(),
-                             "search_term", "left_semi")
+    cutoffs, facts = start_cutoffs(store, _crawl_run(crawl_id), as_of), store.read("cpu_model_results")
+    landed = pages.where(F.col("crawl_id") == crawl_id)
+    record_missing_searches(store, landed)
+    searches = pages_of_kind(landed, SEARCH).join(cutoffs, "search_term", "left_semi")
     located = extract.located_entries(searches, kinds=(SEARCH,)).checkpoint(eager=True)
     record_rejects(store, extract.quarantine_entries(located))
     return load_entries(store, located.where(F.col("has_model_span")), cutoffs, facts)
@@ -140,25 +197,37 @@ def sync_results(store: TableStore, pages: DataFrame, crawl_id: int, as_of) -> L
 def sync_crawls_in_order(store: TableStore, located: DataFrame, as_of) -> None:
     """Results sync of every crawl in ``located``, ascending, as separate runs would.
 
-    A crawl that keeps no entry changes no table, so one job evaluates the
-    current cutoffs over all remaining crawls; the first crawl that keeps
-    rows is appended, the per-model newest uploads are advanced by what it
-    appended, and the search resumes after it. This gives exactly the
-    tables of one run per crawl, with one round per crawl that loads rows.
+    The entries are written in one folder per crawl, and a round reads the
+    next crawls only. Their number doubles while none of them has a row to
+    load, since such crawls change no table, and falls back to one after a
+    load; so the work grows with the crawls, not with their square. The per-model newest uploads are advanced by what a crawl
+    appended instead of being taken from all facts again.
     """
     located = located.where(F.col("has_model_span"))
+    crawls = sorted(r["crawl_id"] for r in located.select("crawl_id").distinct().collect() if r["crawl_id"] is not None)
+    if not crawls:
+        return
+    staged = store.spark.read.schema(located.schema).parquet(store.stage(located, "crawl_id"))
     newest = incremental.newest_uploads(store.read("cpu_model_results")).checkpoint(eager=True)
-    after = None
-    while True:
-        marks, cutoffs, facts = fixed_cutoffs(store, as_of, newest)
-        pending = located if after is None else located.where(F.col("crawl_id") > after)
-        typed = keep_entries(_worklist_entries(pending, marks), cutoffs).checkpoint(eager=True)
+    starts = RunStarts(store, as_of)
+    width = 1
+    while crawls:
+        segment = starts.segment(_crawl_run(crawls[0]), newest)
+        chosen = list(takewhile(lambda c: starts.segment(_crawl_run(c), newest) == segment, crawls[:width]))
+        cutoffs = starts.read(segment)
+        entries = staged.where(F.col("crawl_id").isin(chosen)).join(cutoffs, "search_term", "left_semi")
+        typed = keep_entries(entries, cutoffs).checkpoint(eager=True)
         first = typed.agg(F.min("crawl_id").alias("c")).first()["c"]
+        done = chosen if first is None else chosen[:chosen.index(first) + 1]
+        starts.record([_crawl_run(c) for c in done], segment)
+        crawls = crawls[len(done):]
         if first is None:
-            return
-        loaded = append_kept(store, typed.where(F.col("crawl_id") == first), facts)
+            width *= 2
+            continue
+        width = 1
+        loaded = append_kept(store, typed.where(F.col("crawl_id") == first), store.read("cpu_model_results"))
         newest = incremental.advance_uploads(newest, loaded.facts).checkpoint(eager=True)
-        after = first
+        starts.tables_changed()
 
 
 def all_model_names(pages: DataFrame) -> DataFrame:
@@ -233,8 +302,7 @@ def sync_details(store: TableStore, pages: DataFrame) -> DataFrame:
         attached, "page_id").checkpoint(eager=True)
     record_rejects(store, extract.quarantine_details(located))
     unknown = records.unknown_keys(located.where(F.col("system_tables") >= 4))
-    store.schemas[UNKNOWN_KEYS] = unknown.schema
-    store.append(UNKNOWN_KEYS, unknown)
+    append_unheld(store, UNKNOWN_KEYS, unknown)
     segment = store.append("cpu_model_details", detail_records(located))
     return store.read_paths("cpu_model_details", [segment])
 

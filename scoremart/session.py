@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.parquet.aggregatePushdown": "true",
+    # Exact medians keep one counter per distinct score and model; past this many models a task sorts its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Files of finished runs' checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -178,31 +178,42 @@ class _StdlibTokens(HTMLParser):
     def __init__(self, doc: Document):
         super().__init__(convert_charrefs=True)
         self.doc = doc
+        self.pieces: list[str] = []
+
+    def end_text(self, *_):
+        """Adds the text since the last markup as one piece, however the parser cut it."""
+        if self.pieces:
+            self.doc.data("".join(self.pieces))
+            self.pieces = []
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_text
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         self.doc.open(tag, dict(attrs), tag in _VOID)
 
     def handle_startendtag(self, tag, attrs):
+        self.end_text()
         self.doc.open(tag, dict(attrs), True)
 
     def handle_endtag(self, tag):
+        self.end_text()
         self.doc.close(tag)
 
     def handle_data(self, data):
-        self.doc.data(data)
+        self.pieces.append(data)
 
 
 _ATTRS = r"(?:\s+[^\s/>=\"'][^\s/=>\"']*(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?)*"
-# One token of well-formed markup, by group: 1 text, 2-4 start tag (name,
-# attributes, self-closing slash), 5 end tag name, 6 a lone "<" (text); a
-# match with no group set is a comment, doctype or processing instruction.
+# One token of well-formed markup, by group: 1 text, which may hold a "<" that
+# opens no markup, 2-4 start tag (name, attributes, self-closing slash), 5 end tag
+# name; a match with no group set is a comment, doctype or processing instruction.
 _TOKEN = re.compile(
-    r"([^<]+)"
+    r"((?:[^<]++|<(?![a-zA-Z/!?])(?=.))++)"
     r"|<([a-zA-Z][^\t\n\r\f />\x00]*)(" + _ATTRS + r")\s*(/?)>"
     r"|</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>"
     r"|<!--.*?--\s*>"
-    r"|<(?:![dD][oO][cC][tT][yY][pP][eE]|\?)[^>]*>"
-    r"|(<)(?![a-zA-Z/!?])(?=.)",
+    r"|<(?:![dD][oO][cC][tT][yY][pP][eE]|\?)[^>]*>",
     re.S)
 _ATTR = re.compile(r"\s+([^\s/>=\"'][^\s/=>\"']*)(\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?")
 _RAW_TEXT_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in _RAW_TEXT}
@@ -242,7 +253,7 @@ def _scan(raw: str, doc: Document) -> None:
         m = token(raw, i)
         if m is None:
             raise _OffPath
-        text, tag, attr_text, slash, end_tag, lone = m.groups()
+        text, tag, attr_text, slash, end_tag = m.groups()
         i = m.end()
         if text is not None:
             text = unescape(text) if "&" in text else text
@@ -289,9 +300,6 @@ def _scan(raw: str, doc: Document) -> None:
                 doc.current = current
                 doc._seal_until(node.parent)
                 current = node.parent
-        elif lone is not None:
-            current.children.append("<")
-            texts.append("<")
     doc.current = current
 
 
@@ -301,6 +309,7 @@ def parse_stdlib(html: str) -> Document:
     tokens = _StdlibTokens(doc)
     tokens.feed(html)
     tokens.close()
+    tokens.end_text()
     return doc.finish()
 
 

@@ -14,6 +14,7 @@ table until a replace hides it; it is never written or removed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +153,12 @@ class TableStore:
         """Segments this store object wrote for ``name``, from index ``start``."""
         return self.written.get(name, [])[start:]
 
+    def stage(self, df: DataFrame, column: str) -> str:
+        """Write ``df`` in one folder per value of ``column`` below the store, for a run to read part by part."""
+        path = f"{self._table_dir('_staged')}/{uuid.uuid4().hex}"
+        df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+        return path
+
     def read_paths(self, name: str, paths: list[str]) -> DataFrame:
         schema = self.schema(name)
         if not paths:

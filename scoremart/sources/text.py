@@ -19,8 +19,8 @@ _WRITE = {**_DIALECT, "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
 def write_text_table(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
     """Write ``df`` as quoted comma-separated text into a new folder.
 
-    ``single_file`` writes one file, so rows keep the frame's order and a
-    header appears once; use it for published, report-sized outputs.
+    ``single_file`` writes one file, so a header appears once; use it for published, report-sized outputs.
+    Rows keep their order if the frame already is one ordered partition.
     """
     out = df.coalesce(1) if single_file else df
     out.write.options(**_WRITE).option("header", str(header).lower()).mode("errorifexists").csv(path)
@@ -48,15 +48,19 @@ def report_export(display_report: DataFrame, path: str, header: bool = False) ->
 def partitioned_export(named_results: DataFrame, rankings: DataFrame, path: str) -> DataFrame:
     """Results as text in one folder per model name, rankings as JSON lines.
 
-    Returns the row count written under each model folder, read back.
+    Rows of a name are gathered first, in files of a size that Spark chooses. A folder cannot have an empty name, so
+    names of nothing but quotation marks get one more. Returns the row count written under each model folder, read back.
     """
     results_path, rankings_path = f"{path}/results", f"{path}/rankings"
-    named_results.write.options(**_WRITE).option("header", "true").partitionBy("cpu_model") \
+    name = F.col("cpu_model")
+    folders = named_results.withColumn("cpu_model", F.when(name.rlike(r'\A"*\z'), F.concat(F.lit('"'), name)).otherwise(name))
+    folders.hint("rebalance", F.col("cpu_model")).write.options(**_WRITE).option("header", "true").partitionBy("cpu_model") \
         .mode("errorifexists").csv(results_path)
     rankings.write.mode("errorifexists").json(rankings_path)
     spark = named_results.sparkSession
     schema = T.StructType([T.StructField(c, T.StringType()) for c in named_results.columns])
     back = spark.read.options(**_DIALECT).option("header", "true").schema(schema).csv(results_path)
+    back = back.withColumn("cpu_model", F.when(name.rlike(r'\A"+\z'), F.expr("substring(cpu_model, 2)")).otherwise(name))
     return back.groupBy("cpu_model").agg(F.count(F.lit(1)).alias("rows"))
 
 

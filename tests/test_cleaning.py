@@ -101,6 +101,23 @@ def test_parse_records(spark):
     assert got[3:] == [None, None, None, None, None]
 
 
+def test_records_keep_their_text_and_last_values(spark):
+    # Made-up record texts with what only one of the two notations allows.
+    cases = {
+        '{"Size": "size: None, x"}': {"Size": "size: None, x"},
+        "{'Size': 'a: None, b', 'Type': None,}": {"Size": "a: None, b", "Type": None},
+        "{'Size': 'a\\xa0b'}": {"Size": "a\xa0b"},
+        '{"Size": "1", "Type": "t", "Size": "2"}': {"Size": "2", "Type": "t"},
+        '{"Size": "1"} {"Size": "2"}': None,
+        '{"Size": "1"}, {"Size": "2"}': None,
+        "{'Size', 'Type'}": None,
+        "{}": {},
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r.t: r.m for r in df.select("t", records.parse_record("t", "memory_info").alias("m")).collect()}
+    assert got == cases
+
+
 def test_workload_records_and_fit(spark):
     text = "{'Clang': {'score': '2050', 'description': '10.1 Klines/sec'}, 'Extra': {'score': '1'}}"
     df = spark.createDataFrame([(text,)], "t string")

@@ -87,6 +87,12 @@ def test_landed_pages_match_stdlib(folder):
             _check_indexes(fast)
 
 
+def test_a_bracket_that_opens_no_tag_stays_inside_its_text():
+    for parse in (html.parse, html.parse_stdlib):
+        cell = parse("<td>L1 < 32 KB <!-- note --> each</td>").find("td")
+        assert cell.stripped_text() == "L1 < 32 KBeach"
+
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

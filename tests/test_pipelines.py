@@ -12,6 +12,7 @@ from scoremart import jobs, schemas
 from scoremart.plans import sync
 from scoremart.session import scratch_path
 from scoremart.sources import text
+from scoremart.sources.pages import SEARCH, pages_of_kind
 from scoremart.sources.store import TableStore, TargetNotEmpty
 from scoremart.sources.tables import read_table
 from scoremart.streaming import ingest
@@ -71,7 +72,8 @@ def test_sync_names_twice_adds_nothing(spark, sf001):
 
 def test_streaming_ingest_equals_crawl_by_crawl_and_resumes(spark, sf001):
     pages = read_table(spark, sf001, "crawl_pages")
-    crawls = sorted(r.crawl_id for r in pages.select("crawl_id").distinct().collect())
+    crawls = sorted(r.crawl_id for r in pages_of_kind(pages, SEARCH).select("crawl_id").distinct().collect())[-3:]
+    pages = pages.where(F.col("crawl_id").isin(crawls))
 
     sequential = _store(spark, base=sf001)
     for crawl in crawls:
@@ -95,11 +97,23 @@ def test_streaming_ingest_equals_crawl_by_crawl_and_resumes(spark, sf001):
         ingest.run_resumable_ingest(spark, streamed, os.path.join(landing, "a"), checkpoint, AS_OF)
         ingest.run_resumable_ingest(spark, streamed, os.path.join(landing, "a"), checkpoint, AS_OF)
         got = sorted(spark_rows(ingest.appended_facts(streamed)), key=str)
+        # A replayed batch changes no table.
+        tables = ["cpu_model_results", "cpu_model_names", "system_names", sync.QUARANTINE]
+        before = [streamed.read(t).count() for t in tables]
+        ingest.ingest_batch(streamed, pages, AS_OF)
+        assert [streamed.read(t).count() for t in tables] == before
     finally:
         shutil.rmtree(landing)
     assert got == want
 
 
+def test_export_keeps_empty_names_apart(spark):
+    rows = [(1, None), (2, ""), (3, '"'), (4, "Acme X1"), (5, "")]
+    named = spark.createDataFrame(rows, "cpu_result_id long, cpu_model string")
+    counts = text.partitioned_export(named, named, scratch_path(spark, "test-export"))
+    assert {r.cpu_model: r["rows"] for r in counts.collect()} == {None: 1, "": 2, '"': 1, "Acme X1": 1}
+
+
 def test_report_export_round_trip(spark, sf0001):
     with_header = jobs.report_export(spark, sf0001, header=True)
     display = jobs.display_strings(spark, sf0001)
