@@ -1,6 +1,6 @@
 """Near-duplicate line removal by an exact set-similarity join.
 
-A line's tokens are its distinct five-word shingles. A line goes when an earlier line of the corpus, in
+A line's tokens are its distinct five-word shingles; a shorter line has its whole sequence of words as its only token. A line goes when an earlier line of the corpus, in
 order of doc_id and line number, has a Jaccard similarity of at least 0.75 to it.
 
 1. Tokens are counted in a table of hashed counters of fixed size, and each line's tokens are put in order of
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoremart.llm.groups import bit_table, may_hold, split_by_match
-from scoremart.llm.text import SHINGLE_WORDS, distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
+from scoremart.llm.text import distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
 
 SIMILAR_PERCENT = 75
+# Sets of fewer tokens are similar to equal sets only.
+LEAST_COMPARED = 3
 COUNTERS = 1 << 18
 COUNTER_SLICES = 64
 POSTINGS_AT_ONCE = 1 << 20
@@ -34,7 +36,7 @@ _REPEAT, _REPEATED_LINE = -1, -2
 
 
 def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Shingles of each line of at least five words: values, line begins, line numbers, document ids."""
+    """Shingles of each line that has words: values, line begins, line numbers, document ids."""
     ids = batch.column(0).to_numpy()
     for first, end, data, offsets in text_chunks(batch.column(1)):
         breaks = np.flatnonzero(data == 0x0A) + 1
@@ -44,7 +46,7 @@ def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarr
         owner = np.searchsorted(offsets, edges[:-1], "right") - 1
         owner[edges[:-1] == len(data)] = end - first - 1
         number = np.searchsorted(breaks, edges[:-1], "right") - np.searchsorted(breaks, offsets[:-1], "right")[owner]
-        keep = np.diff(firsts) >= SHINGLE_WORDS
+        keep = np.diff(firsts) > 0
         values, begins = shingle_hashes(hashes, firsts)
         sizes = np.diff(begins)
         values = values[np.repeat(keep, sizes)]
@@ -87,7 +89,7 @@ def _by_rarity(values: np.ndarray, begins: np.ndarray, rarity: np.ndarray) -> np
 
 
 def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Posts each distinct line under its rarest tokens, and each line under its whole set."""
+    """Posts each distinct line under its rarest tokens, if it can match others than its equals, and each line under its whole set."""
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.concatenate(held)
@@ -122,7 +124,7 @@ def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 pos = np.arange(len(values)) - begins[:-1][row]
                 prefix = sizes - (SIMILAR_PERCENT * sizes + 99) // 100 + 1
-                chosen = (pos < prefix[row]) & once[row]
+                chosen = (pos < prefix[row]) & (once & (sizes >= LEAST_COMPARED))[row]
                 posted = np.zeros(int(chosen.sum()), _POSTING)
                 posted["key"], posted["pos"] = values[chosen], pos[chosen]
                 for name in ("doc_id", "line", "n"):
@@ -241,8 +243,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Removes every line that an earlier line matches from the texts of documents (doc_id, text).
 
     Returns all rows and columns with the text that is left, and n_removed, the number of lines removed. Lines are
-    separated by newline characters. A line of fewer than five words stays, since it is too short to tell a
-    copy from chance. NULL texts stay NULL. A document all of whose lines went has an empty text. If an id repeats, its
+    separated by newline characters. A line of fewer than five words goes if an earlier line has the same words. Lines without
+    words stay. NULL texts stay NULL. A document all of whose lines went has an empty text. If an id repeats, its
     rows are taken as one document and lose the same line numbers. Rows without an id stay as they are.
     """
     gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone")).checkpoint()

@@ -77,8 +77,7 @@ def test_repeated_lines_equal_brute_force(spark):
     expected, before = set(), []
     for i, text in enumerate(texts()):
         for k, line in enumerate((text or "").split("\n")):
-            if len(line.split()) >= 5:
-                s = shingles(line)
+            if s := shingles(line):
                 if any(alike(s, b) for b in before):
                     expected.add((i, k))
                 before.append(s)
@@ -89,6 +88,12 @@ def test_repeated_lines_equal_brute_force(spark):
         assert left[i] == lines
 
 
+def test_short_lines_go_when_their_words_came_before(spark):
+    rows = ["See also\n\nold news", "see  ALSO\n\nnew news", "also see\nold\nSee also\n"]
+    left = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()}
+    assert left == {0: (rows[0], 0), 1: ("\nnew news", 1), 2: ("also see\nold\n", 1)}
+
+
 def test_equal_lines_out_of_order_still_remove_what_stands_between(spark):
     line = words(30, 77)
     near = " ".join([*line[:-1], "changed"])
