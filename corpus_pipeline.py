@@ -21,8 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes repeated lines, and the documents of which nothing else is left."""
-    left = line_dedup.drop_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    """Removes repeated lines, and the documents of which only white space is left."""
+    left = line_dedup.drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

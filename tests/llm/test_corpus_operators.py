@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scoremart.llm import (
     decontaminate,
     fingerprints,
@@ -94,6 +95,15 @@ def test_short_lines_go_when_their_words_came_before(spark):
     assert left == {0: (rows[0], 0), 1: ("\nnew news", 1), 2: ("also see\nold\n", 1)}
 
 
+def test_copies_leave_no_fragments(spark):
+    one, two = " ".join(words(20, 600)), " ".join(words(20, 601))
+    text = f"A title\n\n{one}\n\n{two}\n\nThe end"
+    docs = table(spark, [text, text, f"{text}\n\u00a0", f"{text}\nNot quite", None, " "])
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.new_lines(spark, docs, "").collect()}
+    assert left.pop(3).strip() == "Not quite"
+    assert left == {0: text, 4: None, 5: " "}
+
+
 def test_equal_lines_out_of_order_still_remove_what_stands_between(spark):
     line = words(30, 77)
     near = " ".join([*line[:-1], "changed"])
