@@ -32,6 +32,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li"
     " main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose end tag may be omitted, and the start tags that end them.
+_ROWS = frozenset(("tr", "tbody", "tfoot", "thead"))
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": _ROWS, "td": _ROWS | {"td", "th"}, "th": _ROWS | {"td", "th"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -51,13 +54,31 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _left_open(inside: list[str], end: str, tag: str, in_article: bool) -> tuple[int, bool]:
+    """How many of the open elements (the outermost is the one left out) stay open at a tag, and whether the tag belongs to them."""
+    if end:
+        if tag in inside:
+            return len(inside) - 1 - inside[::-1].index(tag), True
+        parent = (inside[0] in ENDED_BY and tag in BLOCKS and tag != "p") or (in_article and tag in ("article", "main"))
+        return (0, False) if parent else (len(inside), True)
+    left = len(inside)
+    for i in range(len(inside) - 1, -1, -1):
+        if tag in ENDED_BY.get(inside[i], ()):
+            left = i
+        elif inside[i] not in ("p", "div", "address") or tag in ("p", "div", "address"):
+            break
+    return left, left > 0
+
+
 def page_lines(html: str) -> tuple[list[str], list[bool]]:
     """Text of each block in page order, and whether it lies in an element declared as article or main part.
 
-    An element left out ends with its own end tag, or where an article begins, so that a missing end tag loses no article.
+    An element left out ends with its own end tag, or where an article begins, so that a missing end tag loses no article. If
+    its end tag may be omitted, it also ends at the next sibling's start tag and at its parent's end tag.
     """
     lines, declared, held = [], [], []
-    skipped, depth, articles = "", 0, 0
+    inside: list[str] = []
+    articles = 0
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -68,17 +89,22 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
 
     at, html = 0, _HIDDEN.sub(" ", html)
     for found in _TAG.finditer(html):
-        if not depth:
+        if not inside:
             held.append(html[at : found.start()])
         at = found.end()
         if not found[2]:
             continue
         end, tag = found[1], found[2].lower()
-        if depth and not (tag in ("article", "main") and not end and not articles):
-            if tag == skipped:
-                depth += -1 if end else 1
-            continue
-        depth = 0
+        if inside and not (tag in ("article", "main") and not end and not articles):
+            if tag not in BLOCKS and tag != inside[0]:
+                continue
+            left, within = _left_open(inside, end, tag, articles > 0)
+            del inside[left:]
+            if within:
+                if not end and tag not in VOID:
+                    inside.append(tag)
+                continue
+        inside.clear()
         if tag in BLOCKS:
             close()
         elif tag == "br":
@@ -87,8 +113,8 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             articles = max(0, articles + (-1 if end else 1))
         elif not end and tag not in VOID and _is_aside(tag, found[3], articles > 0):
             close()
-            skipped, depth = tag, 1
-    if not depth:
+            inside.append(tag)
+    if not inside:
         held.append(html[at:])
     close()
     return lines, declared

@@ -171,6 +171,21 @@ def test_page_text_keeps_the_article_and_drops_the_template(spark):
     assert found == {1: "Title & more\nFirst line goes on.", 2: "One\nTwo", 3: "Three\nFour", 4: "", 5: "no tags"}
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ("<article><p class=ad>Buy<p>One</p><p>Two</p></article>", ["One", "Two"]),
+        ("<article><p>One<div><p class=ad>Buy <b>now</b></div>Two</article>", ["One", "Two"]),
+        ("<article><ul><li class=ad>Buy<ul><li>a<li>b</ul>now<li>One</ul><p>Two</article>", ["One", "Two"]),
+        ("<article><dl><dt class=ad>Buy<dd>One<dd class=ad><p>Buy<dt>Two</dl></article>", ["One", "Two"]),
+        ("<article><table><tr class=ad><td>Buy<td>now<tr><td>One<td class=ad>Buy<table><tr><td>x<td>y</table><td>Two</table></article>", ["One", "Two"]),
+        ("<article><div class=ad><p>Buy<p>now<div>or</div>never</div>One<span class=ad>Buy <span>x</span> y</span><p>Two</article>", ["One", "Two"]),
+    ],
+)
+def test_elements_left_out_end_without_their_end_tag(html, lines):
+    assert page_text.page_lines(html) == (lines, [True] * len(lines))
+
+
 def test_preferences_share_one_prompt_and_mask_answers(spark):
     schema = "pair_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Good"), (2, 0, "user", "Same"), (3, 0, "user", "Alone")]
