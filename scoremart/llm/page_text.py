@@ -2,16 +2,16 @@
 
 Each page becomes lines, one for each block of text. Elements that hold no main text by their name, role or class, such as
 menus, footers, adverts and comments, are left out. What a page declares as its article stays. All other lines
-are compared with the page of the same host whose URL path is nearest: the lines are aligned by their longest
-common subsequence, and shared lines, which come from the site's template, are deleted.
+are compared with the page of the same host whose URL path is nearest and that is not a copy: the lines are aligned by their
+longest common subsequence, and shared lines, which come from the site's template, are deleted.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?][^>]*>)")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _NAMED = re.compile(r"\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 
@@ -151,42 +152,89 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], ["row", "page_id", "url", "lines", "declared"])
 
 
+def _words(lines: Iterable[str]) -> set[str]:
+    return {word for line in lines for word in _LETTERS.findall(line.lower())}
+
+
+def _are_copies(own: set[str], other: set[str], shared: set[str]) -> bool:
+    """Whether two pages are copies, by the words of the lines that only one of them has.
+
+    Edited copies have nearly the same words there. If one page has none, the other is a copy with additions, unless these
+    outweigh what is shared.
+    """
+    if own and other:
+        return 2 * len(own & other) >= len(own | other)
+    return len(own | other) < len(shared)
+
+
+def template_lines(lines: list[str], declared: list[bool], others: list[dict]) -> set[int]:
+    """Positions of the undeclared lines shared with the first of at most two other pages, nearest first, that is not a copy.
+
+    Where both readings remain possible beside a copy, the lines stay.
+    """
+    free = [i for i, inside in enumerate(declared) if not inside]
+    found = []
+    for other in others:
+        theirs = [line for line, inside in zip(other["lines"], other["declared"], strict=True) if not inside]
+        gone = {free[i] for i in shared_lines([lines[i] for i in free], theirs)}
+        shared = Counter(lines[i] for i in gone)
+        own = _words(line for i, line in enumerate(lines) if i not in gone)
+        found.append((gone, own, bool(gone) and _are_copies(own, _words(Counter(other["lines"]) - shared), _words(shared))))
+
+    def holds_own_text(one: tuple, other: tuple) -> bool:
+        """Whether one page has most of what the other one shows to be this page's own text, as only a copy does."""
+        return 2 * len(other[1] & _words(lines[i] for i in one[0] - other[0])) > len(other[1])
+
+    if len(found) == 2:
+        near, far = found
+        if not far[2] and holds_own_text(near, far):
+            return far[0]
+        if near[2] or (far[2] and not holds_own_text(far, near)):
+            return set()
+    return found[0][0] if found and not found[0][2] else set()
+
+
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for lines, declared, other in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-            free = [i for i, inside in enumerate(declared) if not inside]
-            gone = {free[i] for i in shared_lines([lines[i] for i in free], other)} if free and other else set()
-            # Pages that share most of their lines are copies, whose common lines tell nothing of a template.
-            gone = gone if 2 * len(gone) <= len(lines) else set()
+        for lines, declared, others in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+            gone = template_lines(lines, declared, others or [])
             texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
-    """For each page (row, url), the row of the page of its host whose path is nearest: (row, nearest).
+    """For each page (row, url, content), the nearest pages of its host with other content: (row, place, nearest).
 
-    Pages are sorted by host and path in ranges of similar size. Of the pages before and after it, a page takes the one with
-    which it shares more leading characters. A host with one page has none.
+    Pages are sorted by host and path in ranges of similar size. A page takes the last one before it and the first one after it
+    whose content differs; place 0 is the one with which it shares more leading characters. A host without other content has none.
     """
     host, path = F.regexp_extract("url", r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1), F.regexp_extract("url", r"^(?:[a-zA-Z]+:)?//[^/?#]*([^#]*)", 1)
     order = ["host", "path", "row"]
-    keys = pages.select(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "row")
+    keys = pages.select(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "row", "content")
     keys = keys.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
-    one = F.struct(*order)
-    edges = keys.groupBy("part").agg(F.min(one).alias("low"), F.max(one).alias("high"))
-    parts = Window.orderBy("part")
-    edges = edges.select("part", F.lag("high").over(parts).alias("high"), F.lead("low").over(parts).alias("low"))
-    inside = Window.partitionBy("part").orderBy(*order)
-    near = keys.select("*", F.lag(one).over(inside).alias("before"), F.lead(one).over(inside).alias("after")).join(edges, "part")
-    near = near.select(*order, F.coalesce("before", "high").alias("before"), F.coalesce("after", "low").alias("after"))
+    one = F.struct(*order, "content")
+
+    up, down = Window.partitionBy("part").orderBy(*order), Window.partitionBy("part").orderBy(*(F.desc(c) for c in order))
+    near = keys.withColumn("b", F.when(F.lag("content").over(up) != F.col("content"), F.lag(one).over(up)))
+    near = near.withColumn("a", F.when(F.lag("content").over(down) != F.col("content"), F.lag(one).over(down)))
+    near = near.withColumn("b", F.last("b", ignorenulls=True).over(up)).withColumn("a", F.last("a", ignorenulls=True).over(down))
+
+    # What lies beyond a part's first and last content, from the ends of the other parts.
+    ends = near.groupBy("part").agg(F.min(F.struct(one.alias("page"), "a")).alias("low"), F.max(F.struct(one.alias("page"), "b")).alias("high"))
+    for name, mine, theirs, inner, parts in (("before", "low", "high", "b", Window.orderBy("part")), ("after", "high", "low", "a", Window.orderBy(F.desc("part")))):
+        ends = ends.withColumn("next", F.lag(theirs).over(parts))
+        other = F.when(F.col("next.page.content") != F.col(f"{mine}.page.content"), F.col("next.page")).otherwise(F.col(f"next.{inner}"))
+        ends = ends.withColumn(name, other).withColumn(name, F.last(name, ignorenulls=True).over(parts))
+    near = near.join(ends.select("part", "before", "after"), "part")
+    near = near.select(*order, F.coalesce("b", "before").alias("before"), F.coalesce("a", "after").alias("after"))
 
     def common(other: str):
         same = F.expr(f"size(filter(sequence(0, length(path)), i -> left(path, i) = left({other}.path, i)))")
-        return F.when(F.col(f"{other}.host") == F.col("host"), same)
+        return F.struct(F.when(F.col(f"{other}.host") == F.col("host"), same).alias("n"), F.col(f"{other}.row").alias("at"))
 
-    best = F.greatest(F.struct(common("before").alias("n"), F.col("before.row").alias("at")), F.struct(common("after").alias("n"), F.col("after.row").alias("at")))
-    return near.select("row", best.alias("best")).where("best.n is not null").select("row", F.col("best.at").alias("nearest"))
+    best = F.sort_array(F.filter(F.array(common("before"), common("after")), lambda x: x["n"].isNotNull()), asc=False)
+    return near.select("row", F.posexplode(best).alias("place", "best")).select("row", "place", F.col("best.at").alias("nearest"))
 
 
 def extract_page_text(pages: DataFrame) -> DataFrame:
@@ -203,9 +251,12 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     # Only pages with lines outside a declared article are compared; all others end where they were read.
     whole = lines.where(~undeclared).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
     lines = lines.where(undeclared).checkpoint()
-    free = F.expr("filter(lines, (line, i) -> not declared[i])")
-    others = lines.groupBy(F.col("row").alias("nearest")).agg(F.first(free).alias("other"))
-    pairs = nearest_pages(rows.select("row", "url").distinct()).join(others, "nearest").select("row", "other")
-    found = lines.join(pairs, "row", "left").select("page_id", "url", "lines", "declared", "other")
+    # Texts that differ in figures only, such as counters and dates, are the same content.
+    content = F.xxhash64(F.regexp_replace(F.array_join("other.lines", "\n"), "[0-9]+", ""))
+    others = lines.groupBy("row").agg(F.min(F.struct("url", "lines", "declared")).alias("other")).withColumn("content", content)
+    pairs = nearest_pages(others.select("row", "other.url", "content")).join(others.select(F.col("row").alias("nearest"), "other"), "nearest")
+    pairs = pairs.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "other"))).alias("others"))
+    pairs = pairs.select("row", F.transform("others", lambda x: x["other"]).alias("others"))
+    found = lines.join(pairs, "row", "left").select("page_id", "url", "lines", "declared", "others")
     found = found.mapInArrow(_difference, "page_id long, url string, text string").union(whole)
     return found.withColumn("n_chars", F.length("text").cast("long"))

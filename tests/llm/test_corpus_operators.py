@@ -171,6 +171,21 @@ def test_page_text_keeps_the_article_and_drops_the_template(spark):
     assert found == {1: "Title & more\nFirst line goes on.", 2: "One\nTwo", 3: "Three\nFour", 4: "", 5: "no tags"}
 
 
+def test_template_goes_whatever_its_share_and_copies_keep_their_text(spark):
+    menu = "".join(f"<div>{x}</div>" for x in ("Start page", "All products", "Our team", "Write to us"))
+    own = [[" ".join(words(9, 700 + 10 * i + k)) for k in range(3)] for i in range(4)]
+    page = [menu + "".join(f"<p>{x}</p>" for x in lines) for lines in own]
+    rows = [("a/1", page[0]), ("a/2", page[1])]
+    rows += [(f"b/{i:02}", page[2] + f"<div>Seen {i} times</div>") for i in range(12)] + [("b/x", page[3])]
+    rows += [("c/1", page[0]), ("c/2", page[0]), ("d/1", page[0]), ("d/1?print", page[0] + "<div>Print</div>")]
+    rows += [("e/1", page[0]), ("e/1?by=a", page[0] + "<div>Sent by Ann</div>"), ("e/1?by=b", page[0] + "<div>Mail from Bo</div>"), ("e/2", page[1])]
+    pages = spark.createDataFrame([(i, f"http://{u}", h) for i, (u, h) in enumerate(rows)], "page_id long, url string, html string")
+    found = {r["url"][7:]: r["text"].split("\n") for r in page_text.extract_page_text(pages.repartition(5)).collect()}
+    assert (found["a/1"], found["a/2"], found["b/x"], found["e/2"]) == (own[0], own[1], own[3], own[1])
+    assert all(found[f"b/{i:02}"] == [*own[2], f"Seen {i} times"] for i in range(12))
+    assert all(set(own[0]) <= set(found[u]) for u in ("c/1", "c/2", "d/1", "d/1?print", "e/1", "e/1?by=a", "e/1?by=b"))
+
+
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
