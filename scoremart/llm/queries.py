@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremart.llm import decontaminate, fingerprints, language_id, line_dedup, ngram_join, page_text, piece_encoding, quality, token_counts
+from scoremart.llm import alignment, decontaminate, fingerprints, language_id, line_dedup, ngram_join, page_text, piece_encoding, quality, token_counts, toxicity
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -71,3 +71,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     return page_text.extract_page_text(_read(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled documents that are not held out."""
+    documents = _read(spark, folder, "documents")
+    return toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, _read(spark, folder, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE tokens of each document aligned with its pieces."""
+    return alignment.align_tokenizers(_read(spark, folder, "documents"), tokenizer_path(BYTE_BPE_FILE), tokenizer_path(PIECE_FILE))
