@@ -9,7 +9,6 @@ labelled texts that the network was not trained on.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremart.llm.spelling import LONG_TEXT
+from scoremart.llm.text import mix, span_hashes
 
 SAMPLE = 6000
 TRAINED_WINDOWS = 40_000
 THRESHOLD = 0.7
 WINDOW, STRIDE = 32, 16
 DIMENSIONS, STATES = 8, 8
-WORD_BUCKETS, PART_BUCKETS = 1 << 14, 1 << 12
-STEPS, BATCH, RATE = 450, 256, 0.05
-WINDOWS_AT_ONCE = 2048
+WORD_BUCKETS, PART_BUCKETS = 1 << 14, 1 << 10
+LEAST_SEEN = 20
+STEPS, BATCH, RATE = 300, 256, 0.05
+WINDOWS_AT_ONCE = 512
 WORDS_AT_ONCE = 200_000
 REMEMBERED = 150_000
 
@@ -46,13 +47,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def hashed_parts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of each word, buckets of its three-letter parts, and where each word's parts begin."""
-    own, parts, begins = [], [], [0]
-    for word in words:
-        code = f"<{word}>".encode()
-        own.append(zlib.crc32(code) % WORD_BUCKETS)
-        parts += [zlib.crc32(code[i : i + 3]) % PART_BUCKETS for i in range(len(code) - 2)]
-        begins.append(len(parts))
-    return np.array(own, np.int64), np.array(parts, np.int64), np.array(begins, np.int64)
+    data = np.frombuffer("".join(f"<{word}>" for word in words).encode(), np.uint8)
+    starts, ends = np.flatnonzero(data == ord("<")), np.flatnonzero(data == ord(">")) + 1
+    own = span_hashes(data, starts, ends) % np.uint64(WORD_BUCKETS)
+    begins = np.concatenate([[0], np.cumsum(ends - starts - 2)])
+    at = np.arange(begins[-1]) + 2 * np.repeat(np.arange(len(words)), ends - starts - 2)
+    codes = data.astype(np.uint64)
+    parts = mix(codes[at] << np.uint64(16) | codes[at + 1] << np.uint64(8) | codes[at + 2]) % np.uint64(PART_BUCKETS)
+    return own.astype(np.int64), parts.astype(np.int64), begins
 
 
 @dataclass
@@ -221,6 +223,10 @@ def train(windows: list[list[str]], labels: list[int], seed: int = 7) -> Network
     none = len(vocabulary)
     numbers = np.array([[vocabulary[word] for word in words] + [none] * (WINDOW - len(words)) for words in windows]).reshape(-1, WINDOW)
     y, w = np.array(labels, np.float32), network.weights
+    # A rare word says more about its document than about toxicity, so only its parts count.
+    seen = np.bincount(own[numbers[numbers < none]], minlength=WORD_BUCKETS)
+    common = seen >= LEAST_SEEN
+    w["words"][~common] = 0
     squares = {name: np.full_like(x, 1e-6) for name, x in w.items()}
 
     def step(name: str, grad: np.ndarray, rows=slice(None)) -> None:
@@ -247,7 +253,7 @@ def train(windows: list[list[str]], labels: list[int], seed: int = 7) -> Network
                 step(name, grad)
             if len(used):
                 rows, grad = _added(own[used], to_embedded[:, :DIMENSIONS])
-                step("words", grad, rows)
+                step("words", grad * common[rows][:, None], rows)
                 rows, grad = _added(some_parts, np.repeat(to_embedded[:, DIMENSIONS:] / sizes[:, None].astype(np.float32), sizes, axis=0))
                 step("parts", grad, rows)
     return network
