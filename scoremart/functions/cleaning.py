@@ -180,6 +180,11 @@ def _digits_sql(text: str, signed: bool) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS BIGINT) END"
 
 
+def detail_number_sql(text: str) -> str:
+    """``detail_number`` of a text expression."""
+    return _digits_sql(_TRIM.format(f"replace({text}, ',', '')"), True)
+
+
 def _cores_sql(lines: str) -> str:
     third = f"{lines}[3]"
     bare = _TRIM.format(f"replace(replace(replace(replace({third}, '(', ''), 'cores', ''), 'core', ''), ')', '')")
@@ -201,9 +206,9 @@ FROM listing_entries
 
 CLEAN_DETAIL_NUMBERS_SQL = f"""
 SELECT cpu_result_id, cpu_model_id,
-       {_digits_sql(_TRIM.format("replace(views, ',', '')"), True)} AS views,
-       {_digits_sql(_TRIM.format("replace(single_core_score, ',', '')"), True)} AS single_core_score,
-       {_digits_sql(_TRIM.format("replace(multi_core_score, ',', '')"), True)} AS multi_core_score
+       {detail_number_sql("views")} AS views,
+       {detail_number_sql("single_core_score")} AS single_core_score,
+       {detail_number_sql("multi_core_score")} AS multi_core_score
 FROM detail_drafts
 """
 

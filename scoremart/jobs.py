@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from scoremart import schemas
 from scoremart.functions import batches, cleaning, records
-from scoremart.operators import dimensions, incremental, profiles, rankings, sequence, stats
+from scoremart.operators import audit, dimensions, incremental, performance, profiles, rankings, sequence, stats
+from scoremart.plans import fetch, names
 from scoremart.plans import report as report_plan
 from scoremart.plans import sync
 from scoremart.session import scratch_path
 from scoremart.sources import extract, tables, text
 from scoremart.sources import pages as pages_mod
+from scoremart.sources.copy import ParquetSource, copy_tables
 from scoremart.sources.pages import pages_of_kind
 from scoremart.sources.store import TableStore
 from scoremart.sources.tables import read_table
@@ -120,6 +122,16 @@ def score_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.score_outliers(read_table(spark, folder, "cpu_model_results"))
 
 
+def workload_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and rank of each processor model on each workload."""
+    return performance.workload_ranking(read_table(spark, folder, "cpu_model_details"), read_table(spark, folder, "cpu_model_names"))
+
+
+def system_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each system's results lie from what is typical for the same processor models."""
+    return performance.system_performance(read_table(spark, folder, "cpu_model_results"), read_table(spark, folder, "system_names"))
+
+
 def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
     return stats.fact_projection(read_table(spark, folder, "cpu_model_results"))
 
@@ -224,6 +236,17 @@ def delete_since(spark: SparkSession, folder: str, model: str | None = None, sin
     return store.read("cpu_model_results")
 
 
+def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeats, conflicts and broken references of the five warehouse tables."""
+    tables_read = ["cpu_model_results", "cpu_model_names", "system_names", "cpu_model_benchmarks", "cpu_model_details"]
+    return audit.warehouse_audit(*[read_table(spark, folder, table) for table in tables_read])
+
+
+def resolve_model_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather results and details of spelling variants under one model id; returns each spelling's id."""
+    return names.resolve_model_names(work_store(spark, folder, "resolve_model_names"))
+
+
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     facts = read_table(spark, folder, "cpu_model_results")
     details = read_table(spark, folder, "cpu_model_details").select(*schemas.DETAIL_SCALAR_COLUMNS)
@@ -409,6 +432,12 @@ def page_range(spark: SparkSession, folder: str, start: int = 1, end: int | None
                          F.coalesce("landed", F.lit(False)).alias("landed"))
 
 
+def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that the next crawl has to fetch."""
+    return fetch.fetch_plan(_pages(spark, folder), read_table(spark, folder, "cpu_model_names"),
+                            read_table(spark, folder, "cpu_model_results"), read_table(spark, folder, "cpu_model_details"))
+
+
 def cutoff_filter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listing entries kept by cutoff paging; unparseable dates are recorded as rejects."""
     entries = read_table(spark, folder, "listing_entries")
@@ -477,6 +506,21 @@ def resumable_ingest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
     return ingest.appended_facts(store)
 
 
+# Tables of a plain copy, each with its optional row predicate: dimensions and details whole, results from late 2025 on.
+COPIED_TABLES = [
+    ("cpu_model_benchmarks", None),
+    ("cpu_model_details", None),
+    ("cpu_model_names", None),
+    ("system_names", None),
+    ("cpu_model_results", "uploaded >= TIMESTAMP_NTZ '2025-11-15 00:00:00'"),
+]
+
+
+def jdbc_copy_from_files(spark: SparkSession, folder: str, copied: list[tuple[str, str | None]] | None = None) -> DataFrame:
+    """Copy listed tables from a folder of Parquet tables, as from a relational database, replacing their targets."""
+    return copy_tables(ParquetSource(folder), work_store(spark, folder, "table_copy"), copied or COPIED_TABLES)
+
+
 # -- sinks ------------------------------------------------------------------
 
 def write_modes(spark: SparkSession, folder: str, mode: str = "fail") -> DataFrame:

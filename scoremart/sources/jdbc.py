@@ -1,4 +1,4 @@
-"""Copying tables from a relational database into the warehouse store."""
+"""A relational database as a source for ``scoremart.sources.copy.copy_tables``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremart.sources.store import TableStore
-
 
 @dataclass
 class JdbcSource:
@@ -31,25 +29,3 @@ class JdbcSource:
         # Simple predicates are pushed into the database query by Spark.
         return df.where(predicate) if predicate else df
 
-
-def jdbc_copy(spark: SparkSession, source: JdbcSource, store: TableStore,
-              tables: list[tuple[str, str | None]]) -> DataFrame:
-    """Replace each listed target with the qualifying source rows.
-
-    status is ``copied`` with the row count, ``empty`` when no row qualifies
-    (the target is left untouched), or ``failed`` when reading or writing
-    raised; a failure does not stop the remaining tables.
-    """
-    results = []
-    for table, predicate in tables:
-        try:
-            rows = source.read(spark, table, predicate)
-            if rows.isEmpty():
-                results.append((table, "empty", 0))
-                continue
-            store.schemas.setdefault(table, rows.schema)
-            segment = store.replace(table, rows)
-            results.append((table, "copied", store.read_paths(table, [segment]).count()))
-        except Exception:  # each table stands alone; the failure is the reported status
-            results.append((table, "failed", 0))
-    return spark.createDataFrame(results, "table_name string, status string, copied_rows bigint")
