@@ -4,7 +4,8 @@ Every job reads its tables from a ``TableStore``, writes dimensions before
 the facts that reference them, and is idempotent: facts are appended only
 when no stored row equals them on all nine columns, and names only when no
 stored row holds them. Results loads also record the worklist and cutoffs
-they start with, and a repeated or resumed run uses those again. Replaying a
+they start with and the names they add, and a repeated or resumed run uses those cutoffs again, together with those of
+names that other jobs have added since. Replaying a
 run (after a crash, or a replayed streaming batch) thus appends nothing. Reads taken at the start of a run are
 snapshots of the segment folders present then, so cutoffs and lookups stay
 fixed for the whole run even as the run appends.
@@ -38,6 +39,7 @@ UNKNOWN_KEYS = "unknown_detail_keys"
 BAD_DATES = "listing_entry_rejects"
 RUN_STARTS = "run_starts"
 START_CUTOFFS = "start_cutoffs"
+RUN_NAMES = "run_names"
 
 
 @dataclass
@@ -63,8 +65,11 @@ def record_bad_dates(store: TableStore, entries: DataFrame) -> None:
     append_unheld(store, BAD_DATES, incremental.bad_dates(entries))
 
 
-def extend_dimensions(store: TableStore, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append unseen ``cpu_model`` and ``system`` names of ``rows``; return the added rows."""
+def extend_dimensions(store: TableStore, rows: DataFrame, run: Run | None = None) -> tuple[DataFrame, DataFrame]:
+    """Append unseen ``cpu_model`` and ``system`` names of ``rows``; return the added rows.
+
+    A run that is given notes its model names before the dimension holds them.
+    """
     added = []
     for table, id_col, name_col, row_col in [("cpu_model_names", "cpu_model_id", "cpu_model", "cpu_model"),
                                              ("system_names", "system_id", "system", "system")]:
@@ -73,6 +78,8 @@ def extend_dimensions(store: TableStore, rows: DataFrame) -> tuple[DataFrame, Da
         if unseen.isEmpty():
             added.append(stored.limit(0).select(id_col, name_col))
             continue
+        if run and name_col == "cpu_model":
+            run.note_names(store, unseen)
         top = dimensions.max_surrogate_id(stored, id_col).first()["max_id"]
         new_rows = dimensions.assign_ids(unseen, top, id_col=id_col, name_col=name_col).select(id_col, name_col)
         store.append(table, new_rows)
@@ -92,9 +99,9 @@ def keep_entries(entries: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return extract.type_entries(paged.drop("uploaded"))
 
 
-def append_kept(store: TableStore, typed: DataFrame, stored_facts: DataFrame) -> LoadResult:
+def append_kept(store: TableStore, typed: DataFrame, stored_facts: DataFrame, run: Run) -> LoadResult:
     """Dimension upkeep, encoding and de-duplicated append of kept, typed entries."""
-    models, systems = extend_dimensions(store, typed)
+    models, systems = extend_dimensions(store, typed, run)
     encoded = encode_rows(store, typed)
     fresh = incremental.not_stored(encoded, stored_facts)
     segment = store.append("cpu_model_results", fresh)
@@ -106,7 +113,7 @@ def _empty_load(store: TableStore) -> LoadResult:
                       store.read("system_names").limit(0))
 
 
-def load_entries(store: TableStore, entries: DataFrame, cutoffs: DataFrame, stored_facts: DataFrame) -> LoadResult:
+def load_entries(store: TableStore, entries: DataFrame, cutoffs: DataFrame, stored_facts: DataFrame, run: Run) -> LoadResult:
     """Cutoff paging, typing, dimension upkeep, encoding and de-duplicated append.
 
     ``entries`` are located listing entries (crawl_id, search_term, page_no,
@@ -115,67 +122,105 @@ def load_entries(store: TableStore, entries: DataFrame, cutoffs: DataFrame, stor
     typed = keep_entries(entries, cutoffs).checkpoint(eager=True)
     if typed.isEmpty():
         return _empty_load(store)
-    return append_kept(store, typed, stored_facts)
+    return append_kept(store, typed, stored_facts, run)
+
+
+@dataclass(frozen=True)
+class Run:
+    """A results load, told by what it loads and by as_of."""
+    name: str
+    as_of: str
+
+    def note_names(self, store: TableStore, unseen: DataFrame) -> None:
+        name = F.col(unseen.columns[0]).alias("search_term")
+        store.append(RUN_NAMES, unseen.select(F.lit(self.name).alias("run"), F.lit(self.as_of).alias("as_of"), name))
 
 
 class RunStarts:
     """The cutoff of every worklist name as it stood when each run first started.
 
-    A run that is repeated or resumed takes its recorded cutoffs again, so that names and results which it or
-    later runs added do not change what it loads. A run is told by its name and ``as_of``. Runs that start with
-    the same tables share one segment of cutoffs.
+    A run that is repeated or resumed takes its recorded cutoffs again, so that results and names which it or
+    later runs added do not change what it loads. Runs that start with the same tables share one segment of cutoffs.
     """
 
     def __init__(self, store: TableStore, as_of):
         self.store, self.as_of, self.latest = store, as_of_text(as_of), None
         store.schemas[RUN_STARTS] = T.StructType.fromDDL("run string, as_of string, segment string")
         store.schemas[START_CUTOFFS] = T.StructType.fromDDL("search_term string, cutoff timestamp_ntz")
-        held = store.read(RUN_STARTS).where(F.col("as_of") == self.as_of)
-        self.segments = {r["run"]: r["segment"] for r in held.collect()}
+        store.schemas[RUN_NAMES] = T.StructType.fromDDL("run string, as_of string, search_term string")
+        self.segments: dict[str, list[str]] = {}
+        for row in store.read(RUN_STARTS).where(F.col("as_of") == self.as_of).collect():
+            self.segments.setdefault(row["run"], []).append(row["segment"])
+
+    def present_cutoffs(self, newest: DataFrame | None = None) -> DataFrame:
+        """Cutoffs from the tables as they are now."""
+        marks = incremental.model_watermarks(self.store.read("cpu_model_names"), self.store.read("cpu_model_results"), self.as_of, newest)
+        return incremental.term_cutoffs(marks)
 
-    def segment(self, run: str, newest: DataFrame | None = None) -> str:
+    def write(self, cutoffs: DataFrame) -> str:
+        return self.store.append(START_CUTOFFS, cutoffs).rsplit("/", 1)[1]
+
+    def started_with(self, run: str, newest: DataFrame | None = None) -> list[str]:
         """Where the run's cutoffs are: as recorded, or written from the present tables."""
         if run in self.segments:
             return self.segments[run]
         if self.latest is None:
-            marks = incremental.model_watermarks(self.store.read("cpu_model_names"),
-                                                 self.store.read("cpu_model_results"), self.as_of, newest)
-            self.latest = self.store.append(START_CUTOFFS, incremental.term_cutoffs(marks)).rsplit("/", 1)[1]
-        return self.latest
+            self.latest = self.write(self.present_cutoffs(newest))
+        return [self.latest]
 
-    def record(self, runs: list[str], segment: str) -> None:
+    def record(self, runs: list[str], segments: list[str]) -> None:
         """Note what the runs start with; call this before they change any table."""
-        new = [(run, self.as_of, segment) for run in runs if run not in self.segments]
+        new = [(run, self.as_of, segment) for run in runs for segment in segments if segment not in self.segments.get(run, [])]
         if new:
             self.store.append(RUN_STARTS, self.store.spark.createDataFrame(new, self.store.schemas[RUN_STARTS]))
-            self.segments.update((run, segment) for run, *_ in new)
+            for run, _, segment in new:
+                self.segments.setdefault(run, []).append(segment)
 
-    def read(self, segment: str) -> DataFrame:
-        paths = [p for p in self.store.segment_paths(START_CUTOFFS) if p.endswith(f"/{segment}")]
+    def read(self, segments: list[str]) -> DataFrame:
+        paths = [p for p in self.store.segment_paths(START_CUTOFFS) if p.rsplit("/", 1)[1] in segments]
         return self.store.read_paths(START_CUTOFFS, paths)
 
     def tables_changed(self) -> None:
         self.latest = None
 
 
-def start_cutoffs(store: TableStore, run: str, as_of) -> DataFrame:
-    """Records the start of one run, unless it started before, and returns its cutoffs."""
+def start_cutoffs(store: TableStore, name: str, as_of) -> tuple[Run, DataFrame]:
+    """Records the start of a run and returns its cutoffs.
+
+    If it started before, it keeps the recorded cutoffs and adds those of names that came since, except the ones that it
+    added itself. So a repeated run loads nothing new, while a name that another job added is searched.
+    """
     starts = RunStarts(store, as_of)
-    segment = starts.segment(run)
-    starts.record([run], segment)
-    return starts.read(segment)
+    run = Run(name, starts.as_of)
+    if name in starts.segments:
+        own = store.read(RUN_NAMES).where((F.col("run") == name) & (F.col("as_of") == run.as_of)).select("search_term")
+        known = starts.read(starts.segments[name]).select("search_term").union(own)
+        since = starts.present_cutoffs().join(known, "search_term", "left_anti").checkpoint(eager=True)
+        if not since.isEmpty():
+            starts.record([name], [starts.write(since)])
+    else:
+        starts.record([name], starts.started_with(name))
+    return run, starts.read(starts.segments[name])
 
 
 def _crawl_run(crawl_id: int) -> str:
     return f"crawl {crawl_id}"
 
 
+def _batch_run(entries: DataFrame) -> str:
+    """A name that equal batches of entries share, whatever the order of their rows."""
+    total = F.sum(F.xxhash64(*entries.columns).cast("decimal(38,0)"))
+    found = entries.agg(F.count(F.lit(1)).alias("rows"), total.alias("total")).first()
+    return f"{found['rows']} entries {found['total']}"
+
+
 def ingest_listing_entries(store: TableStore, entries: DataFrame, as_of) -> LoadResult:
     """Load located listing entries of any crawls into the facts."""
-    cutoffs, facts = start_cutoffs(store, "listing entries", as_of), store.read("cpu_model_results")
+    run, cutoffs = start_cutoffs(store, _batch_run(entries), as_of)
+    facts = store.read("cpu_model_results")
     entries = entries.join(cutoffs, "search_term", "left_semi")
     record_bad_dates(store, entries)
-    return load_entries(store, entries, cutoffs, facts)
+    return load_entries(store, entries, cutoffs, facts, run)
 
 
 def record_missing_searches(store: TableStore, pages: DataFrame) -> None:
@@ -185,13 +230,14 @@ def record_missing_searches(store: TableStore, pages: DataFrame) -> None:
 
 def sync_results(store: TableStore, pages: DataFrame, crawl_id: int, as_of) -> LoadResult:
     """Load one crawl's landed search pages into the facts."""
-    cutoffs, facts = start_cutoffs(store, _crawl_run(crawl_id), as_of), store.read("cpu_model_results")
+    run, cutoffs = start_cutoffs(store, _crawl_run(crawl_id), as_of)
+    facts = store.read("cpu_model_results")
     landed = pages.where(F.col("crawl_id") == crawl_id)
     record_missing_searches(store, landed)
     searches = pages_of_kind(landed, SEARCH).join(cutoffs, "search_term", "left_semi")
     located = extract.located_entries(searches, kinds=(SEARCH,)).checkpoint(eager=True)
     record_rejects(store, extract.quarantine_entries(located))
-    return load_entries(store, located.where(F.col("has_model_span")), cutoffs, facts)
+    return load_entries(store, located.where(F.col("has_model_span")), cutoffs, facts, run)
 
 
 def sync_crawls_in_order(store: TableStore, located: DataFrame, as_of) -> None:
@@ -212,20 +258,21 @@ def sync_crawls_in_order(store: TableStore, located: DataFrame, as_of) -> None:
     starts = RunStarts(store, as_of)
     width = 1
     while crawls:
-        segment = starts.segment(_crawl_run(crawls[0]), newest)
-        chosen = list(takewhile(lambda c: starts.segment(_crawl_run(c), newest) == segment, crawls[:width]))
-        cutoffs = starts.read(segment)
+        segments = starts.started_with(_crawl_run(crawls[0]), newest)
+        chosen = list(takewhile(lambda c: starts.started_with(_crawl_run(c), newest) == segments, crawls[:width]))
+        cutoffs = starts.read(segments)
         entries = staged.where(F.col("crawl_id").isin(chosen)).join(cutoffs, "search_term", "left_semi")
         typed = keep_entries(entries, cutoffs).checkpoint(eager=True)
         first = typed.agg(F.min("crawl_id").alias("c")).first()["c"]
         done = chosen if first is None else chosen[:chosen.index(first) + 1]
-        starts.record([_crawl_run(c) for c in done], segment)
+        starts.record([_crawl_run(c) for c in done], segments)
         crawls = crawls[len(done):]
         if first is None:
             width *= 2
             continue
         width = 1
-        loaded = append_kept(store, typed.where(F.col("crawl_id") == first), store.read("cpu_model_results"))
+        loaded = append_kept(store, typed.where(F.col("crawl_id") == first), store.read("cpu_model_results"),
+                             Run(_crawl_run(first), starts.as_of))
         newest = incremental.advance_uploads(newest, loaded.facts).checkpoint(eager=True)
         starts.tables_changed()
 

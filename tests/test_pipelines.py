@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoremart import jobs, schemas
 from scoremart.plans import sync
 from scoremart.session import scratch_path
-from scoremart.sources import text
+from scoremart.sources import extract, text
 from scoremart.sources.pages import SEARCH, pages_of_kind
 from scoremart.sources.store import TableStore, TargetNotEmpty
 from scoremart.sources.tables import read_table
@@ -100,13 +100,78 @@ def test_streaming_ingest_equals_crawl_by_crawl_and_resumes(spark, sf001):
         # A replayed batch changes no table.
         tables = ["cpu_model_results", "cpu_model_names", "system_names", sync.QUARANTINE]
         before = [streamed.read(t).count() for t in tables]
-        ingest.ingest_batch(streamed, pages, AS_OF)
+        ingest.land_batch(streamed, pages)
+        ingest.load_landed(streamed, AS_OF)
         assert [streamed.read(t).count() for t in tables] == before
     finally:
         shutil.rmtree(landing)
     assert got == want
 
 
+def _search_page(page_id, crawl, term, page, entries):
+    """A search results page; each entry is (result id, model, upload text)."""
+    rows = "".join(
+        f"<div class='col-12 list-col'><div class='row'><div class='col-12 col-lg-4'><span class='list-col-subtitle'>System</span><a href='/v6/cpu/{i}'>Box</a>"
+        f"<span class='list-col-model'>{model}\n3000 MHz\n(8 cores)</span></div><div><span class='list-col-subtitle'>Uploaded</span><span class='list-col-text'>{date}</span></div>"
+        f"</div></div>" for i, model, date in entries)
+    block = f"<div class='col-12 col-lg-9'><div class='row'></div><div class='row'>{rows}</div></div>"
+    return (page_id, f"https://scores.example/search?q={term}&page={page}", block, crawl, dt.datetime(2026, 1, crawl))
+
+
+def _small_store(spark):
+    store = _store(spark)
+    store.replace("cpu_model_names", spark.createDataFrame([(1, "Alpha")], schemas.CPU_MODEL_NAMES))
+    store.replace("system_names", spark.createDataFrame([(1, "Box")], schemas.SYSTEM_NAMES))
+    store.replace("cpu_model_results", spark.createDataFrame([(1, None, None, dt.datetime(2025, 12, 10), None, 1, 1, 1, 1)], schemas.CPU_MODEL_RESULTS))
+    return store
+
+
+def test_names_added_by_other_jobs_are_searched(spark):
+    pages = spark.createDataFrame([
+        _search_page(1, 5, "Alpha", 1, [(10, "Alpha", "Dec 20, 2025"), (11, "Gamma", "Dec 15, 2025")]),
+        _search_page(2, 5, "Beta", 1, [(20, "Beta", "Dec 19, 2025"), (21, "Beta", "Dec 18, 2025")]),
+        _search_page(3, 5, "Gamma", 1, [(30, "Gamma", "Dec 30, 2025")]),
+    ], schemas.CRAWL_PAGES)
+    entries = extract.located_entries(pages)
+    loads = {
+        "pages": lambda store: sync.sync_results(store, pages, 5, AS_OF),
+        "entries": lambda store: sync.ingest_listing_entries(store, entries, AS_OF),
+    }
+    for load in loads.values():
+        store = _small_store(spark)
+
+        def ids(load=load, store=store):
+            return sorted(r.cpu_result_id for r in load(store).facts.collect())
+
+        assert ids() == [10, 11]
+        # Gamma came with the run itself and is not searched by it; Beta comes from elsewhere.
+        assert ids() == []
+        store.append("cpu_model_names", spark.createDataFrame([(9, "Beta")], schemas.CPU_MODEL_NAMES))
+        assert ids() == [20, 21]
+        assert ids() == []
+    # Another batch with the same as_of has its own worklist.
+    other = entries.where("page_id = 3")
+    assert [r.cpu_result_id for r in sync.ingest_listing_entries(store, other, AS_OF).facts.collect()] == [30]
+
+
+def test_ingest_does_not_depend_on_how_crawls_land(spark):
+    rows = [
+        _search_page(1, 5, "Alpha", 1, [(10, "Alpha", "Dec 20, 2025"), (11, "Gamma", "Dec 15, 2025")]),
+        _search_page(2, 5, "Alpha", 2, [(12, "Alpha", "Dec 9, 2025"), (13, "Alpha", "Dec 11, 2025")]),
+        _search_page(3, 5, "Alpha", 3, [(14, "Alpha", "Dec 12, 2025")]),
+        _search_page(4, 6, "Gamma", 1, [(30, "Gamma", "Dec 30, 2025"), (31, "Gamma", "Dec 14, 2025")]),
+    ]
+    wanted = [10, 11, 13, 30]
+    for order, runs in [([0, 1, 2, 3], 1), ([3, 2, 0, 1], 1), ([2, 0, 1, 3], 3)]:
+        landing, store, checkpoint = scratch_path(spark, "landing"), _small_store(spark), scratch_path(spark, "test-stream")
+        parts = [order] if runs == 1 else [order[:1], order[1:3], order[3:]]
+        for n, part in enumerate(parts):
+            for i in part:
+                spark.createDataFrame([rows[i]], schemas.CRAWL_PAGES).coalesce(1).write.mode("append").parquet(landing)
+            ingest.run_resumable_ingest(spark, store, landing, checkpoint, AS_OF, complete=n == len(parts) - 1, files_at_once=1)
+        assert sorted(r.cpu_result_id for r in ingest.appended_facts(store).collect()) == wanted
+
+
 def test_export_keeps_empty_names_apart(spark):
     rows = [(1, None), (2, ""), (3, '"'), (4, "Acme X1"), (5, "")]
     named = spark.createDataFrame(rows, "cpu_result_id long, cpu_model string")
