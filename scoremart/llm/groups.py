@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoremart.llm.text import mix
+from scoremart.session import scratch_path
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -34,6 +35,16 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.concat_tables(held)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Writes rows as a compressed table below the session's checkpoint folder and reads them back, which cuts their lineage.
+
+    Takes a fraction of the disk of a checkpoint, whose rows are stored as they lie in memory.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 FILTER_BITS = 1 << 25
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoremart.llm.groups import bit_table, may_hold, split_by_match
+from scoremart.llm.groups import bit_table, may_hold, split_by_match, written
 from scoremart.llm.text import distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
 
 SIMILAR_PERCENT = 75
@@ -29,7 +29,7 @@ SIMILAR_PERCENT = 75
 LEAST_COMPARED = 3
 COUNTERS = 1 << 18
 COUNTER_SLICES = 64
-POSTINGS_AT_ONCE = 1 << 20
+POSTINGS_AT_ONCE = 1 << 18
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4")])
 _REPEAT, _REPEATED_LINE = -1, -2
@@ -212,19 +212,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(token_rarity(documents))
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     posted = documents.mapInArrow(_post(rarity, parts), "part int, rows binary").repartition("part")
-    posted = posted.mapInArrow(_shared, "key long, doc_id long, line int, n int, pos int").checkpoint()
+    posted = written(posted.mapInArrow(_shared, "key long, doc_id long, line int, n int, pos int"))
 
     # The first of several equal lines posts the same tokens, so its copies need no comparison.
     copies = posted.where("pos < 0").select("doc_id", "line").distinct()
-    posts = posted.where("pos >= 0").join(copies, ["doc_id", "line"], "left_anti").checkpoint()
+    posts = written(posted.where("pos >= 0").join(copies, ["doc_id", "line"], "left_anti"))
     earliest = posts.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "pos")).alias("u"))
     rows = posts.select("key", F.struct("doc_id", "line", "n", "pos").alias("v"))
     later = (F.col("u.doc_id") < F.col("v.doc_id")) | ((F.col("u.doc_id") == F.col("v.doc_id")) & (F.col("u.line") < F.col("v.line")))
-    pairs = _candidates(rows.join(earliest, "key").where(later)).checkpoint()
-    gone = copies.union(_verified(pairs, documents).select("v.*")).distinct().checkpoint()
+    pairs = _candidates(rows.join(earliest, "key").where(later))
+    pairs = written(pairs)
+    gone = written(copies.union(_verified(pairs, documents).select("v.*")).distinct())
 
     standing = rows.join(gone.select(F.struct("doc_id", "line").alias("gone")), F.col("gone") == F.struct("v.doc_id", "v.line"), "left_anti")
-    others = _candidates(standing.join(rows.withColumnRenamed("v", "u"), "key").where(later)).join(pairs, ["u", "v"], "left_anti").checkpoint()
+    others = written(_candidates(standing.join(rows.withColumnRenamed("v", "u"), "key").where(later)).join(pairs, ["u", "v"], "left_anti"))
     return gone.union(_verified(others, documents).select("v.*")).distinct()
 
 
@@ -247,7 +248,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     words stay. NULL texts stay NULL. A document all of whose lines went has an empty text. If an id repeats, its
     rows are taken as one document and lose the same line numbers. Rows without an id stay as they are.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone")).checkpoint()
+    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
+    gone = written(gone)
     columns = [c for c in documents.columns if c not in ("text", "n_removed")]
     moved, whole = split_by_match(documents, F.col("doc_id").cast("long"), gone.select("_doc"))
     joined = moved.join(gone, F.col("doc_id") == F.col("_doc"), "left")
