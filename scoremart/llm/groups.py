@@ -41,7 +41,7 @@ def written(rows: DataFrame) -> DataFrame:
     Takes a fraction of the disk of a checkpoint, whose rows are stored as they lie in memory.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("compression", "snappy").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

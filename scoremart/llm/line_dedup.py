@@ -30,6 +30,7 @@ LEAST_COMPARED = 3
 COUNTERS = 1 << 18
 COUNTER_SLICES = 64
 POSTINGS_AT_ONCE = 1 << 18
+BYTES_AT_ONCE = 1 << 18
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4")])
 _REPEAT, _REPEATED_LINE = -1, -2
@@ -38,7 +39,7 @@ _REPEAT, _REPEATED_LINE = -1, -2
 def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Shingles of each line that has words: values, line begins, line numbers, document ids."""
     ids = batch.column(0).to_numpy()
-    for first, end, data, offsets in text_chunks(batch.column(1)):
+    for first, end, data, offsets in text_chunks(batch.column(1), BYTES_AT_ONCE):
         breaks = np.flatnonzero(data == 0x0A) + 1
         edges = np.sort(np.concatenate([offsets, breaks]), kind="stable")
         starts, ends, firsts = word_spans(data, edges)
