@@ -531,18 +531,19 @@ def write_modes(spark: SparkSession, folder: str, mode: str = "fail") -> DataFra
 
 
 def report_export(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
-    rows = report_plan.in_one_file(report_plan.report_rows(*_report_inputs(spark, folder)))
-    return text.report_export(report_plan.display_strings(rows), scratch_path(spark, "report_export"), header=header)
+    """Write the display form of the report in order, as text files with one header; returns the text read back."""
+    path = scratch_path(spark, "report_export")
+    text.write_in_order(report_plan.display_strings(score_report(spark, folder)), path, header)
+    return text.read_in_order(spark, path, report_plan.REPORT_COLUMNS, header)
 
 
 def publish_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Replace the published table with the labelled display report; returns its rows."""
-    report = report_plan.in_one_file(report_plan.report_rows(*_report_inputs(spark, folder)))
+    """Replace the published table with the labelled display report; returns its rows in order."""
     store = TableStore(spark, scratch_path(spark, "publish_report"))
-    published = report_plan.published_table(report, as_of)
+    published = report_plan.published_table(score_report(spark, folder), as_of)
     store.schemas["published_report"] = published.schema
     store.replace("published_report", published)
-    back = store.read("published_report")
+    back = store.read("published_report").orderBy("_metadata.file_name", "_metadata.row_index")
     return back.toDF(*(report_plan.REPORT_COLUMNS + ["last_update"]))
 
 

@@ -16,14 +16,9 @@ _WRITE = {**_DIALECT, "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
           "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": ""}
 
 
-def write_text_table(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """Write ``df`` as quoted comma-separated text into a new folder.
-
-    ``single_file`` writes one file, so a header appears once; use it for published, report-sized outputs.
-    Rows keep their order if the frame already is one ordered partition.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.options(**_WRITE).option("header", str(header).lower()).mode("errorifexists").csv(path)
+def write_text_table(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write ``df`` as quoted comma-separated text into a new folder, with the header in every file."""
+    df.write.options(**_WRITE).option("header", str(header).lower()).mode("errorifexists").csv(path)
 
 
 def read_text_table(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -38,11 +33,34 @@ def read_text_table(spark: SparkSession, path: str, columns: list[str] | None =
     return df.fillna("")
 
 
-def report_export(display_report: DataFrame, path: str, header: bool = False) -> DataFrame:
-    """Write the display form of the report, in order, with an optional header."""
-    write_text_table(display_report, path, header=header, single_file=True)
-    spark = display_report.sparkSession
-    return read_text_table(spark, path, columns=display_report.columns, header=header)
+def _lines(rows: DataFrame) -> DataFrame:
+    """Each row as one line of quoted comma-separated text."""
+    return rows.select(F.to_csv(F.struct(*rows.columns), {"quoteAll": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
+                                                          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}).alias("value"))
+
+
+def write_in_order(rows: DataFrame, path: str, header: bool = False) -> None:
+    """Write sorted all-text rows as part files of one folder, which follow each other by name.
+
+    Spark sorts in ranges, one for each file, so no task holds all rows. With a header, the first file has the line of column names and
+    nothing else: the files joined in order are one table with one header.
+    """
+    lines = _lines(rows)
+    if header:
+        names = rows.sparkSession.createDataFrame([tuple(rows.columns)], rows.columns).coalesce(1)
+        lines = _lines(names).union(lines)
+    lines.write.mode("errorifexists").text(path)
+
+
+def read_in_order(spark: SparkSession, path: str, columns: list[str], header: bool = False) -> DataFrame:
+    """Read back what ``write_in_order`` wrote, in its order, every cell as text."""
+    place = [F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_line")]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = spark.read.options(**_DIALECT).option("header", "false").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").schema(schema).csv(path).select(*columns, *place)
+    if header:
+        rows = rows.where(~F.col("_file").startswith("part-00000-"))
+    return rows.orderBy("_file", "_line").select(*columns).fillna("")
 
 
 def partitioned_export(named_results: DataFrame, rankings: DataFrame, path: str) -> DataFrame:

@@ -179,12 +179,24 @@ def test_export_keeps_empty_names_apart(spark):
     assert {r.cpu_model: r["rows"] for r in counts.collect()} == {None: 1, "": 2, '"': 1, "Acme X1": 1}
 
 
-def test_report_export_round_trip(spark, sf0001):
-    with_header = jobs.report_export(spark, sf0001, header=True)
-    display = jobs.display_strings(spark, sf0001)
-    assert sorted(spark_rows(with_header), key=str) == sorted(spark_rows(display), key=str)
-    without = jobs.report_export(spark, sf0001, header=False)
-    assert without.count() == display.count()
+@pytest.mark.parametrize("header", [True, False])
+def test_report_export_keeps_order_over_several_files(spark, sf0001, header):
+    assert spark_rows(jobs.report_export(spark, sf0001, header=header)) == spark_rows(jobs.display_strings(spark, sf0001))
+    # Made-up cells with quotes, line breaks and white space; one equals the header.
+    cells = [("a", "b"), ("", ' "q" '), ("x,y", "line1\nline2"), *((f"{i:03}", "") for i in range(60))]
+    rows = spark.createDataFrame(cells, "a string, b string").repartitionByRange(5, "a").sortWithinPartitions("a")
+    path = scratch_path(spark, "test-ordered")
+    text.write_in_order(rows, path, header=header)
+    assert [tuple(r) for r in text.read_in_order(spark, path, ["a", "b"], header=header).collect()] == sorted(cells)
+    files = sorted(f for f in os.listdir(path.removeprefix("file:")) if f.startswith("part-"))
+    assert len(files) == 5 + header
+    whole = "".join(open(os.path.join(path.removeprefix("file:"), f), newline="").read() for f in files)
+    assert whole.startswith('"a","b"\n' if header else '"",') and whole.count('"a","b"\n') == 1 + header
+
+
+def test_published_report_keeps_order(spark, sf0001):
+    published = spark_rows(jobs.publish_report(spark, sf0001))
+    assert [r[:-1] for r in published] == spark_rows(jobs.display_strings(spark, sf0001))
 
 
 def test_text_table_round_trip_keeps_text(spark):
