@@ -1,145 +1,211 @@
 """Extraction jobs: landed pages in, typed rows out.
 
 Each job filters the pages to its kind first (the filter runs before any
-Python, and only ``page_id`` and ``html`` cross into the Python worker), then
-locates raw strings per page with ``mapInArrow``, and types them with the
-native expressions of ``scoremart.functions.cleaning``. Problems in a page
+Python, and only the page's keys and ``html`` cross into the Python worker). The
+worker only turns a page into rows of elements. Which elements hold which value is told by
+native expressions over those rows, without moving them, and the values are typed with the
+expressions of ``scoremart.functions.cleaning``. Problems in a page
 never fail the job: they become rows of ``page_quarantine``.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from scoremart.functions import cleaning
-from scoremart.sources import html as locate
+from scoremart.sources.html import read_elements
 from scoremart.sources.pages import DETAIL, LATEST, RANKING, SEARCH, pages_of_kind, with_page_fields
 
-ENTRY_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("position", T.LongType()),
-    T.StructField("href", T.StringType()),
-    T.StructField("system_text", T.StringType()),
-    T.StructField("model_text", T.StringType()),
-    T.StructField("has_model_span", T.BooleanType()),
-    T.StructField("uploaded_text", T.StringType()),
-    T.StructField("platform_text", T.StringType()),
-    T.StructField("single_core_text", T.StringType()),
-    T.StructField("multi_core_text", T.StringType()),
-])
-
-LABELS_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("labels", T.ArrayType(T.StringType())),
-])
-
-TEXTS_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("text", T.StringType()),
-])
-
-RANKING_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("section", T.StringType()),
-    T.StructField("position", T.LongType()),
-    T.StructField("link_text", T.StringType()),
-    T.StructField("name_text", T.StringType()),
-    T.StructField("score_text", T.StringType()),
-])
-
-_PAIRS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
-                                   T.StructField("value", T.StringType())]))
-_WORKLOAD_ROWS = T.ArrayType(T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StructType([T.StructField("score", T.StringType()),
-                                         T.StructField("description", T.StringType())])),
-]))
-DETAIL_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("single_core_score", T.StringType()),
-    T.StructField("multi_core_score", T.StringType()),
-    T.StructField("upload_date", T.StringType()),
-    T.StructField("views", T.StringType()),
-    T.StructField("system_tables", T.LongType()),
-    T.StructField("system_info", _PAIRS),
-    T.StructField("cpu_info", _PAIRS),
-    T.StructField("memory_info", _PAIRS),
-    T.StructField("single_core_benchmarks", _WORKLOAD_ROWS),
-    T.StructField("multi_core_benchmarks", _WORKLOAD_ROWS),
-])
-
-
-# -- per-page locators (run in Python workers) -------------------------------
-
-def _entries(page_id, doc):
-    return [{"page_id": page_id, **row} for row in locate.result_entries(doc)]
-
-
-def _labels(page_id, doc):
-    return [{"page_id": page_id, "labels": locate.page_labels(doc)}]
-
-
-def _listing_texts(page_id, doc):
-    return [{"page_id": page_id, "text": t} for t in locate.listing_model_texts(doc)]
-
-
-def _ranking_names(page_id, doc):
-    return [{"page_id": page_id, "text": t} for t in locate.ranking_names(doc)]
-
-
-def _ranking_rows(page_id, doc):
-    return [{"page_id": page_id, **row} for row in locate.ranking_rows(doc)]
-
-
-def _last_wins(pairs):
-    return [{"key": k, "value": v} for k, v in dict(pairs).items()]
-
-
-def _detail(page_id, doc):
-    found = locate.detail_fields(doc)
-    row = {k: found[k] for k in ["title", "single_core_score", "multi_core_score", "upload_date", "views",
-                                 "system_tables"]}
-    for name in ["system_info", "cpu_info", "memory_info"]:
-        row[name] = _last_wins(found[name])
-    for name in ["single_core_benchmarks", "multi_core_benchmarks"]:
-        pairs = [(n, {"score": s, "description": d}) for n, s, d in found[name]]
-        row[name] = _last_wins(pairs)
-    return [{"page_id": page_id, **row}]
-
-
-# Page columns copied onto every located row, so no join back to the pages is needed.
+# Page columns that travel with the elements, so no join back to the pages is needed.
 CARRIED = ["page_id", "crawl_id", "kind", "search_term", "page_no", "fetched_at", "cpu_result_id"]
 
+_ELEMENTS = "array<struct<at:int,last:int,up:int,next:int,tag:string,classes:array<string>,id:string,href:string,text:string,stripped:string,head:string>>"
 
-def _run(pages: DataFrame, locator, schema: T.StructType) -> DataFrame:
-    """Apply ``locator(page_id, doc)`` to every page, batch by batch.
 
-    The page's key columns travel with the HTML into the task and are copied
-    onto each row the locator returns.
-    """
+def page_elements(pages: DataFrame) -> DataFrame:
+    """The carried columns of each page and its elements in document order."""
     carried = [c for c in CARRIED if c in pages.columns]
-    located = [f for f in schema.fields if f.name not in carried]
-    out_schema = T.StructType([pages.schema[c] for c in carried] + located)
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def per_batch(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            rows = []
-            for i, text in enumerate(cols["html"]):
-                keys = {c: cols[c][i] for c in carried}
-                for row in locator(keys["page_id"], locate.parse(text)):
-                    row.update(keys)
-                    rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
     # Parsing costs far more than moving a page, so Spark deals the pages out in partitions of a size it chooses.
-    return pages.select(*carried, "html").hint("rebalance").mapInArrow(per_batch, out_schema)
+    rows = pages.select(*carried, "html").hint("rebalance")
+    return rows.mapInArrow(read_elements, rows.drop("html").schema.add("elements", DataType.fromDDL(_ELEMENTS)))
+
+
+# -- finding elements ----------------------------------------------------------
+
+PAGE = "elements"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of a value that is computed once, however often body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _first(elements: Column) -> Column:
+    return F.get(elements, F.lit(0))
+
+
+def _below(element: Column, top: Column) -> Column:
+    return (element["at"] > top["at"]) & (element["at"] <= top["last"])
+
+
+def _is(element: Column, tag: str | None, *classes: str) -> Column:
+    found = F.lit(True) if tag is None else element["tag"] == tag
+    for name in classes:
+        found = found & F.array_contains(element["classes"], name)
+    return found
+
+
+def _all(elements: Column | str, tag: str | None, *classes: str) -> Column:
+    return F.filter(elements, lambda e: _is(e, tag, *classes))
+
+
+def _all_below(elements: Column | str, top: Column, tag: str | None, *classes: str) -> Column:
+    return F.filter(elements, lambda e: _below(e, top) & _is(e, tag, *classes))
+
+
+def _inside(top: Column) -> Column:
+    return F.filter(PAGE, lambda e: _below(e, top))
+
+
+def _body_rows(inside: Column) -> Column:
+    """Table rows that lie in a table body, among the elements of one table."""
+    return F.filter(_all(inside, "tr"), lambda tr: F.exists(inside, lambda body: _is(body, "tbody") & _below(tr, body)))
+
+
+# -- what pages hold -----------------------------------------------------------
+
+# Label text and label class of each field that follows its label span.
+ENTRY_LABELS = {
+    "uploaded_text": ("Uploaded", "list-col-subtitle"),
+    "platform_text": ("Platform", "list-col-subtitle"),
+    "single_core_text": ("Single-Core Score", "list-col-subtitle-score"),
+    "multi_core_text": ("Multi-Core Score", "list-col-subtitle-score"),
+}
+
+
+def _labelled(cells: Column, label: str, name: str) -> Column:
+    """Text of the span that follows the first label span with one."""
+    labels = F.filter(cells, lambda e: _is(e, "span", name) & F.contains(e["text"], F.lit(label)))
+    return _first(_all(F.transform(labels, lambda e: F.get(PAGE, e["next"])), "span"))["text"]
+
+
+def _entry(cells: Column, position: Column) -> Column:
+    link = F.filter(cells, lambda e: _is(e, "a") & e["href"].startswith("/v6/cpu/"))
+    model = _all(cells, "span", "list-col-model")
+    return F.struct(
+        (position + 1).cast("long").alias("position"), _first(link)["href"].alias("href"), _first(link)["text"].alias("system_text"),
+        _first(model)["text"].alias("model_text"), (F.size(model) > 0).alias("has_model_span"),
+        *[_labelled(cells, label, name).alias(field) for field, (label, name) in ENTRY_LABELS.items()])
+
+
+def result_entries() -> Column:
+    """Raw fields of each results entry in the second block of the page's main column."""
+    main = _first(_all(PAGE, "div", "col-12", "col-lg-9"))
+    block = _let(main, lambda m: F.get(F.filter(PAGE, lambda e: _is(e, "div") & (e["up"] == m["at"])), F.lit(1)))
+    entries = _let(block, lambda b: F.filter(PAGE, lambda e: _is(e, "div") & _below(e, b) & (F.array_join(e["classes"], " ") == "col-12 list-col")))
+    cells = F.transform(entries, lambda top: F.filter(PAGE, lambda e: _below(e, top) & e["tag"].isin("a", "span")))
+    return F.transform(cells, _entry)
+
+
+def page_labels() -> Column:
+    """Link labels of the first pagination list."""
+    def of(inside: Column) -> Column:
+        links = F.filter(_all(inside, "a", "page-link"), lambda a: F.exists(inside, lambda li: _is(li, "li", "page-item") & _below(a, li)))
+        return F.transform(links, lambda a: cleaning.strip(a["text"]))
+
+    return _let(_let(_first(_all(PAGE, "ul", "pagination")), _inside), of)
+
+
+def listing_model_texts() -> Column:
+    """Model text of every listing block; NULL where a block has none."""
+    return F.transform(_all(PAGE, "div", "list-col-inner"), lambda block: _first(_all_below(PAGE, block, "span", "list-col-model"))["text"])
+
+
+def ranking_names() -> Column:
+    """Link text of every name cell whose row lies in a table body."""
+    def in_body_row(cell: Column) -> Column:
+        row = F.try_element_at(F.filter(PAGE, lambda e: _is(e, "tr") & _below(cell, e)), F.lit(-1))
+        return _let(row, lambda tr: F.exists(PAGE, lambda e: _is(e, "tbody") & _below(tr, e)))
+
+    cells = F.filter(PAGE, lambda e: _is(e, "td", "name") & in_body_row(e))
+    return F.filter(F.transform(cells, lambda cell: _first(_all_below(PAGE, cell, "a"))["text"]), lambda text: text.isNotNull())
+
+
+RANKING_SECTIONS = ["single-core", "multi-core"]
+
+
+def ranking_rows() -> Column:
+    """Raw cells of each body row of the first ranking table of both sections."""
+    def rows_of(section: str) -> Column:
+        def row(inside: Column, tr: Column, position: Column) -> Column:
+            name, score = (_first(_all_below(inside, tr, "td", c)) for c in ("name", "score"))
+            link = _let(name, lambda cell: _first(_all_below(inside, cell, "a")))
+            return F.struct(F.lit(section).alias("section"), (position + 1).cast("long").alias("position"), link["text"].alias("link_text"),
+                            name["text"].alias("name_text"), score["text"].alias("score_text"))
+
+        top = _first(F.filter(PAGE, lambda e: _is(e, "div") & (e["id"] == section)))
+        table = _let(top, lambda t: _first(_all_below(PAGE, t, "table", "table")))
+        return _let(_let(table, _inside), lambda inside: F.transform(_body_rows(inside), lambda tr, i: row(inside, tr, i)))
+
+    return F.concat(*[rows_of(section) for section in RANKING_SECTIONS])
+
+
+def _last_wins(pairs: Column) -> Column:
+    """A map of (key, value) structs in which the last of equal keys counts."""
+    return _let(pairs, lambda all_: F.map_from_entries(
+        F.filter(all_, lambda p, i: ~F.exists(F.slice(all_, i + 2, F.size(all_)), lambda q: q["key"] == p["key"]))))
+
+
+def _spec_table(inside: Column) -> Column:
+    """Rows of exactly two cells, as a map from the first to the second."""
+    cells = F.transform(_body_rows(inside), lambda tr: _all_below(inside, tr, "td"))
+    pairs = F.transform(F.filter(cells, lambda row: F.size(row) == 2), lambda row: F.struct(
+        F.get(row, F.lit(0))["stripped"].alias("key"), F.get(row, F.lit(1))["stripped"].alias("value")))
+    return _last_wins(pairs)
+
+
+def _workload_table(inside: Column) -> Column:
+    """Score and description of each row that has a name and a score."""
+    rows = F.transform(_body_rows(inside), lambda tr: F.struct(
+        _first(_all_below(inside, tr, "td", "name")).alias("name"), _first(_all_below(inside, tr, "td", "score")).alias("score"),
+        _first(_all_below(inside, tr, "span", "description")).alias("description")))
+    rows = F.filter(rows, lambda row: row["name"].isNotNull() & row["score"].isNotNull())
+    return _last_wins(F.transform(rows, lambda row: F.struct(row["name"]["stripped"].alias("key"), F.struct(
+        cleaning.strip(row["score"]["head"]).alias("score"), F.coalesce(row["description"]["stripped"], F.lit("")).alias("description")).alias("value"))))
+
+
+def _system_value(label: str) -> Column:
+    """Text of the cell after the one that holds nothing but the label."""
+    name = _first(F.filter(PAGE, lambda e: _is(e, "td", "system-name") & (e["at"] == e["last"]) & (e["text"] == label)))
+    return _let(name, lambda cell: _first(F.filter(PAGE, lambda e: _is(e, "td") & (e["up"] == cell["up"]) & (e["at"] > cell["at"])))["stripped"])
+
+
+def _table(name: str, number: int, read: Callable[[Column], Column]) -> Column:
+    """What read makes of the elements of one of the tables with a class; of none, if there are fewer."""
+    return _let(_let(F.get(_all(PAGE, "table", name), F.lit(number)), _inside), read)
+
+
+def detail_fields() -> dict[str, Column]:
+    """Raw header values, specification maps and workload maps of a detail page."""
+    scores = F.flatten(F.transform(_all(PAGE, None, "score-container"), lambda c: _all_below(PAGE, c, None, "score")))
+    return {
+        "title": _first(_all(PAGE, "title"))["text"],
+        "single_core_score": F.get(scores, F.lit(0))["text"],
+        "multi_core_score": F.get(scores, F.lit(1))["text"],
+        "upload_date": _system_value("Upload Date"),
+        "views": _system_value("Views"),
+        "system_tables": F.size(_all(PAGE, "table", "system-table")).cast("long"),
+        **{name: _table("system-table", i, _spec_table) for i, name in enumerate(["system_info", "cpu_info", "memory_info"], start=1)},
+        **{name: _table("benchmark-table", i, _workload_table) for i, name in enumerate(["single_core_benchmarks", "multi_core_benchmarks"])},
+    }
+
+
+def _keys(read: DataFrame) -> list[str]:
+    return [c for c in read.columns if c != "elements"]
 
 
 # -- typed outputs -----------------------------------------------------------
@@ -168,7 +234,8 @@ def located_entries(pages: DataFrame, kinds=(SEARCH, LATEST)) -> DataFrame:
     """Raw fields of every results entry on search and latest-listing pages,
     with the page's crawl, kind, search term and page number."""
     chosen = pages_of_kind(pages, *kinds)
-    return _run(chosen, _entries, ENTRY_SCHEMA)
+    read = page_elements(chosen)
+    return read.select(*_keys(read), F.inline(result_entries()))
 
 
 RESULT_COLUMNS = ["page_id", "position", "cpu_result_id", "system", "cpu_model", "frequency", "cores",
@@ -184,7 +251,8 @@ def extract_results(pages: DataFrame) -> DataFrame:
 def extract_page_count(pages: DataFrame) -> DataFrame:
     """Total page count of each search, from its first page."""
     first = pages_of_kind(pages, SEARCH).where(F.col("page_no") == 1)
-    labels = _run(first, _labels, LABELS_SCHEMA)
+    read = page_elements(first)
+    labels = read.select(*_keys(read), F.coalesce(page_labels(), F.array().cast("array<string>")).alias("labels"))
     numbers = F.transform(F.filter("labels", lambda x: x.rlike(r"^[0-9]+$")), lambda x: x.try_cast("long"))
     counted = labels.withColumn("total_pages", F.coalesce(F.array_max(numbers), F.lit(1).cast("long")))
     return counted.select("page_id", "crawl_id", "search_term", "total_pages")
@@ -193,7 +261,7 @@ def extract_page_count(pages: DataFrame) -> DataFrame:
 def extract_listing_names(pages: DataFrame) -> DataFrame:
     """Distinct model names shown on latest-listing pages, per crawl."""
     latest = pages_of_kind(pages, LATEST)
-    texts = _run(latest, _listing_texts, TEXTS_SCHEMA)
+    texts = page_elements(latest).select("crawl_id", F.explode(listing_model_texts()).alias("text"))
     named = texts.select(
         "crawl_id", cleaning.cpu_model_of("text").alias("cpu_model"))
     return named.distinct()
@@ -202,7 +270,7 @@ def extract_listing_names(pages: DataFrame) -> DataFrame:
 def extract_ranking_names(pages: DataFrame) -> DataFrame:
     """Distinct model names linked in ranking tables, per crawl."""
     ranking = pages_of_kind(pages, RANKING)
-    texts = _run(ranking, _ranking_names, TEXTS_SCHEMA)
+    texts = page_elements(ranking).select("crawl_id", F.explode(ranking_names()).alias("text"))
     named = texts.select(
         "crawl_id", cleaning.strip("text").alias("cpu_model"))
     return named.distinct()
@@ -210,7 +278,8 @@ def extract_ranking_names(pages: DataFrame) -> DataFrame:
 
 def located_ranking_rows(pages: DataFrame) -> DataFrame:
     ranking = pages_of_kind(pages, RANKING)
-    return _run(ranking, _ranking_rows, RANKING_SCHEMA)
+    read = page_elements(ranking)
+    return read.select(*_keys(read), F.inline(ranking_rows()))
 
 
 def _named(rows: DataFrame) -> DataFrame:
@@ -246,10 +315,8 @@ def ranking_spec(pages: DataFrame) -> DataFrame:
 def located_details(pages: DataFrame) -> DataFrame:
     """Raw header fields, spec maps and workload maps of each detail page."""
     detail = pages_of_kind(pages, DETAIL)
-    found = _run(detail, _detail, DETAIL_SCHEMA)
-    maps = ["system_info", "cpu_info", "memory_info", "single_core_benchmarks", "multi_core_benchmarks"]
-    typed = found.withColumns({c: F.map_from_entries(c) for c in maps})
-    return typed
+    read = page_elements(detail)
+    return read.select(*_keys(read), *[value.alias(name) for name, value in detail_fields().items()])
 
 
 def extract_detail_header(pages: DataFrame) -> DataFrame:
@@ -279,15 +346,10 @@ QUARANTINE_SCHEMA = "page_id bigint, kind string, section string, position bigin
 
 
 def quarantine_entries(entries: DataFrame) -> DataFrame:
-    """Rejected results entries: no model span, or an unparseable upload date.
-
-    Both reasons come from one pass over the located entries.
-    """
-    reason = (F.when(~F.col("has_model_span"), F.lit("missing_model_span"))
-              .when(cleaning.listing_date_is_bad("uploaded_text"), F.lit("unparseable_date")))
-    return entries.select(
-        "page_id", "kind", F.lit(None).cast("string").alias("section"), "position",
-        reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Rejected results entries: no model span, or an unparseable upload date; an entry with both has a row for each."""
+    reasons = F.array_compact(F.array(F.when(~F.col("has_model_span"), F.lit("missing_model_span")),
+                                      F.when(cleaning.listing_date_is_bad("uploaded_text"), F.lit("unparseable_date"))))
+    return entries.select("page_id", "kind", F.lit(None).cast("string").alias("section"), "position", F.explode(reasons).alias("reason"))
 
 
 def quarantine_rankings(rows: DataFrame) -> DataFrame:

@@ -1,504 +1,98 @@
-"""Locating raw strings in landed pages.
+"""The elements of a page as flat rows, read with the standard library's ``html.parser``.
 
-These helpers run inside ``mapInArrow`` tasks, one page at a time. They build
-a light element tree and pick out the few elements each extraction needs,
-returning text exactly as found. Typing and cleaning happen afterwards in
-Spark expressions.
+A row tells where its element lies: ``at`` is its place in document order, ``last`` that of its last descendant, ``up`` its parent
+and ``next`` the element after it under the same parent. Elements that hold values also have their text. What the rows mean is left
+to the expressions of ``scoremart.sources.extract``.
 
-Tree rules: void elements never hold children; an end tag closes the nearest
-open element of that name and is ignored when none is open; a truncated page
-simply leaves elements open. Element text is the concatenation of every text
-node below it; comments are not text. ``script`` and ``style`` content is raw
-text up to the matching end tag.
-
-Tokens follow the standard library's ``html.parser``. A regular-expression
-scanner handles the well-formed markup landed pages are made of; a page with
-any construct outside that path (a malformed tag, an unclosed comment, ...)
-is tokenized by ``html.parser`` itself, so both give the same tree. While the
-tree is built, every element records its place in document order and the
-range of text nodes it spans, so searches below an element are slices of a
-per-tag index and element text is a join of a slice.
+Void elements hold nothing; an end tag closes the nearest open element of its name and is ignored when none is open; a truncated page
+leaves elements open to its end.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_right
-from html import unescape
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
-_VOID = {
-    "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
-    "param", "source", "track", "wbr", "basefont", "frame", "keygen", "menuitem",
-}
-# Elements whose content is raw text up to their end tag.
-_RAW_TEXT = ("script", "style")
-
-
-class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "doc", "order", "last", "pos",
-                 "text_from", "text_to", "_classes")
-
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None", doc: "Document | None" = None,
-                 order: int = -1, pos: int = -1, text_from: int = 0):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
-        self.doc = doc
-        self.order = order
-        self.last = -1
-        self.pos = pos
-        self.text_from = text_from
-        self.text_to = 0
-        self._classes = None
-
-    def classes(self) -> list[str]:
-        if self._classes is None:
-            self._classes = (self.attrs.get("class") or "").split()
-        return self._classes
-
-    def has_class(self, name: str) -> bool:
-        return name in self.classes()
-
-    def class_is(self, value: str) -> bool:
-        """The class attribute equals ``value`` as a whitespace-separated list."""
-        return " ".join(self.classes()) == value
-
-    def iter(self):
-        """Descendant elements in document order."""
-        return iter(self.doc.elements[self.order + 1:self.last + 1])
-
-    def find_all(self, tag: str | None = None, cls: str | None = None):
-        if tag is None:
-            nodes = self.iter()
-        else:
-            tagged = self.doc.by_tag.get(tag)
-            if not tagged:
-                return
-            orders = self.doc.tag_orders[tag]
-            lo = bisect_right(orders, self.order)
-            hi = bisect_right(orders, self.last, lo)
-            nodes = tagged[lo:hi]
-        for node in nodes:
-            if cls is None or cls in node.classes():
-                yield node
-
-    def find(self, tag: str | None = None, cls: str | None = None) -> "Element | None":
-        return next(self.find_all(tag, cls), None)
-
-    def strings(self):
-        """Text nodes below this element in document order."""
-        return iter(self.doc.texts[self.text_from:self.text_to])
-
-    def text(self) -> str:
-        return "".join(self.doc.texts[self.text_from:self.text_to])
-
-    def stripped_text(self) -> str:
-        """Every text piece stripped, empty ones dropped, joined with nothing."""
-        return "".join(s.strip() for s in self.doc.texts[self.text_from:self.text_to])
-
-    def element_children(self) -> list["Element"]:
-        return [c for c in self.children if isinstance(c, Element)]
-
-    def next_element_sibling(self) -> "Element | None":
-        if self.parent is None:
-            return None
-        siblings = self.parent.children
-        for i in range(self.pos + 1, len(siblings)):
-            if isinstance(siblings[i], Element):
-                return siblings[i]
-        return None
-
-    def has_ancestor(self, tag: str, cls: str | None = None, stop: "Element | None" = None) -> bool:
-        node = self.parent
-        while node is not None and node is not stop:
-            if node.tag == tag and (cls is None or node.has_class(cls)):
-                return True
-            node = node.parent
-        return False
-
-
-class Document(Element):
-    """The root of a page's tree, with its document-order indexes."""
-
-    __slots__ = ("elements", "texts", "by_tag", "tag_orders", "current")
-
-    def __init__(self):
-        super().__init__("#document", {}, None, self)
-        self.elements: list[Element] = []
-        self.texts: list[str] = []
-        self.by_tag: dict[str, list[Element]] = {}
-        self.tag_orders: dict[str, list[int]] = {}
-        self.current: Element = self
+import pyarrow as pa
 
-    def open(self, tag: str, attrs: dict, void: bool) -> None:
-        parent = self.current
-        node = Element(tag, attrs, parent, self, len(self.elements), len(parent.children), len(self.texts))
-        self.elements.append(node)
-        self.by_tag.setdefault(tag, []).append(node)
-        self.tag_orders.setdefault(tag, []).append(node.order)
-        parent.children.append(node)
-        if void:
-            node.last = node.order
-            node.text_to = node.text_from
-        else:
-            self.current = node
+VOID = frozenset("area base basefont br col embed frame hr img input keygen link menuitem meta param source track wbr".split())
+# Elements whose text is read: cells, links, labels and titles, and whatever is marked as a score.
+VALUES, VALUE_CLASS = frozenset(("a", "span", "td", "title")), "score"
 
-    def close(self, tag: str) -> None:
-        node = self.current
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self._seal_until(node.parent)
+FIELDS = ["at", "last", "up", "next", "tag", "classes", "id", "href", "text", "stripped", "head"]
+_KINDS = [*[pa.int32()] * 4, pa.string(), pa.list_(pa.string()), *[pa.string()] * 5]
 
-    def data(self, text: str) -> None:
-        self.current.children.append(text)
-        self.texts.append(text)
 
-    def _seal_until(self, keep: Element) -> None:
-        """Close every open element below ``keep``."""
-        last, texts = len(self.elements) - 1, len(self.texts)
-        node = self.current
-        while node is not keep:
-            node.last, node.text_to = last, texts
-            node = node.parent
-        self.current = keep
+class PageElements(HTMLParser):
+    """Collects the rows of one page, each in the order of FIELDS."""
 
-    def finish(self) -> "Document":
-        self._seal_until(self)
-        self.order, self.last = -1, len(self.elements) - 1
-        self.text_from, self.text_to = 0, len(self.texts)
-        return self
-
-
-class _StdlibTokens(HTMLParser):
-    """Feeds ``html.parser`` tokens into a Document."""
-
-    def __init__(self, doc: Document):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.doc = doc
-        self.pieces: list[str] = []
-
-    def end_text(self, *_):
-        """Adds the text since the last markup as one piece, however the parser cut it."""
-        if self.pieces:
-            self.doc.data("".join(self.pieces))
-            self.pieces = []
-
-    handle_comment = handle_decl = handle_pi = unknown_decl = end_text
-
-    def handle_starttag(self, tag, attrs):
+        self.rows: list[list] = []
+        self.open: list[int] = [-1]
+        self.latest_child: dict[int, int | None] = {-1: None}
+        # Text pieces so far, where each element's begin, each element's first child if it is text, and the present piece.
+        self.texts, self.starts, self.heads, self.piece = [], [], {}, []
+        self.feed(html)
+        self.close()
         self.end_text()
-        self.doc.open(tag, dict(attrs), tag in _VOID)
+        self.leave(1)
 
-    def handle_startendtag(self, tag, attrs):
+    def handle_starttag(self, tag, attrs):
         self.end_text()
-        self.doc.open(tag, dict(attrs), True)
+        at, up, given = len(self.rows), self.open[-1], dict(attrs)
+        if self.latest_child.get(up) is not None:
+            self.rows[self.latest_child[up]][3] = at
+        self.latest_child[up] = at
+        self.heads.setdefault(up, "")
+        self.rows.append([at, at, up, None, tag, (given.get("class") or "").split(), given.get("id"), given.get("href"), None, None, None])
+        self.starts.append(len(self.texts))
+        self.open.append(at)
+        if tag in VOID:
+            self.leave(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         self.end_text()
-        self.doc.close(tag)
-
-    def handle_data(self, data):
-        self.pieces.append(data)
-
-
-_ATTRS = r"(?:\s+[^\s/>=\"'][^\s/=>\"']*(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?)*"
-# One token of well-formed markup, by group: 1 text, which may hold a "<" that
-# opens no markup, 2-4 start tag (name, attributes, self-closing slash), 5 end tag
-# name; a match with no group set is a comment, doctype or processing instruction.
-_TOKEN = re.compile(
-    r"((?:[^<]++|<(?![a-zA-Z/!?])(?=.))++)"
-    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)(" + _ATTRS + r")\s*(/?)>"
-    r"|</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>"
-    r"|<!--.*?--\s*>"
-    r"|<(?:![dD][oO][cC][tT][yY][pP][eE]|\?)[^>]*>",
-    re.S)
-_ATTR = re.compile(r"\s+([^\s/>=\"'][^\s/=>\"']*)(\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?")
-_RAW_TEXT_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in _RAW_TEXT}
-
-
-class _OffPath(Exception):
-    """The page holds markup the fast scanner does not take."""
-
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.rows[self.open[depth]][4] == tag:
+                return self.leave(depth)
 
-def _attrs(text: str) -> dict:
-    """Attributes of a start tag: lower-case names, unquoted and unescaped
-    values, None for a name without a value; a repeated name keeps its last value."""
-    attrs = {}
-    for name, assigned, value in _ATTR.findall(text):
-        if not assigned:
-            attrs[name.lower()] = None
-            continue
-        if value[:1] in ("'", '"'):
-            value = value[1:-1]
-        attrs[name.lower()] = unescape(value) if value else value
-    return attrs
-
-
-def _scan(raw: str, doc: Document) -> None:
-    """Tokenize well-formed markup into ``doc``; raise _OffPath on anything else.
-
-    Attribute dicts are shared between elements with identical attribute
-    text; the tree is read-only once built.
-    """
-    n = len(raw)
-    i = 0
-    token = _TOKEN.match
-    elements, texts, by_tag, tag_orders = doc.elements, doc.texts, doc.by_tag, doc.tag_orders
-    seen_attrs: dict[str, dict] = {}
-    current = doc
-    while i < n:
-        m = token(raw, i)
-        if m is None:
-            raise _OffPath
-        text, tag, attr_text, slash, end_tag = m.groups()
-        i = m.end()
-        if text is not None:
-            text = unescape(text) if "&" in text else text
-            current.children.append(text)
-            texts.append(text)
-        elif tag is not None:
-            tag = tag.lower()
-            if attr_text:
-                attrs = seen_attrs.get(attr_text)
-                if attrs is None:
-                    attrs = seen_attrs[attr_text] = _attrs(attr_text)
-            else:
-                attrs = {}
-            order = len(elements)
-            node = Element(tag, attrs, current, doc, order, len(current.children), len(texts))
-            elements.append(node)
-            if tag in by_tag:
-                by_tag[tag].append(node)
-                tag_orders[tag].append(order)
-            else:
-                by_tag[tag] = [node]
-                tag_orders[tag] = [order]
-            current.children.append(node)
-            if slash or tag in _VOID:
-                node.last, node.text_to = order, node.text_from
-            elif tag in _RAW_TEXT:
-                close = _RAW_TEXT_END[tag].search(raw, i)
-                if close is None:
-                    raise _OffPath
-                if i < close.start():
-                    body = raw[i:close.start()]
-                    node.children.append(body)
-                    texts.append(body)
-                node.last, node.text_to = order, len(texts)
-                i = close.end()
-            else:
-                current = node
-        elif end_tag is not None:
-            end_tag = end_tag.lower()
-            node = current
-            while node is not None and node.tag != end_tag:
-                node = node.parent
-            if node is not None and node.parent is not None:
-                doc.current = current
-                doc._seal_until(node.parent)
-                current = node.parent
-    doc.current = current
-
-
-def parse_stdlib(html: str) -> Document:
-    """The page's tree as ``html.parser`` tokenizes it."""
-    doc = Document()
-    tokens = _StdlibTokens(doc)
-    tokens.feed(html)
-    tokens.close()
-    tokens.end_text()
-    return doc.finish()
-
-
-def parse(html: str) -> Document:
-    """The page's element tree."""
-    doc = Document()
-    try:
-        _scan(html, doc)
-    except _OffPath:
-        return parse_stdlib(html)
-    return doc.finish()
-
-
-# -- results entries (search and latest-listing pages) ----------------------
-
-# Label text and label class of each field that follows its label span.
-ENTRY_LABELS = {
-    "uploaded_text": ("Uploaded", "list-col-subtitle"),
-    "platform_text": ("Platform", "list-col-subtitle"),
-    "single_core_text": ("Single-Core Score", "list-col-subtitle-score"),
-    "multi_core_text": ("Multi-Core Score", "list-col-subtitle-score"),
-}
-
-
-def _labelled_spans(entry: Element) -> dict[str, str | None]:
-    """Text of the span right after each field's label span, in one pass."""
-    found: dict[str, str | None] = {field: None for field in ENTRY_LABELS}
-    for span in entry.find_all("span"):
-        classes = span.classes()
-        for field, (label, cls) in ENTRY_LABELS.items():
-            if found[field] is None and cls in classes and label in span.text():
-                following = span.next_element_sibling()
-                if following is not None and following.tag == "span":
-                    found[field] = following.text()
-    return found
-
-
-def result_entries(doc: Element) -> list[dict]:
-    """Raw fields of each results entry, with its 1-based position."""
-    main = next((d for d in doc.find_all("div")
-                 if d.has_class("col-12") and d.has_class("col-lg-9")), None)
-    if main is None:
-        return []
-    blocks = [c for c in main.element_children() if c.tag == "div"]
-    if len(blocks) < 2:
-        return []
-    entries = [d for d in blocks[1].find_all("div") if d.class_is("col-12 list-col")]
-    out = []
-    for position, entry in enumerate(entries, start=1):
-        link = next((a for a in entry.find_all("a")
-                     if (a.attrs.get("href") or "").startswith("/v6/cpu/")), None)
-        model = entry.find("span", "list-col-model")
-        row = {
-            "position": position,
-            "href": link.attrs.get("href") if link is not None else None,
-            "system_text": link.text() if link is not None else None,
-            "model_text": model.text() if model is not None else None,
-            "has_model_span": model is not None,
-        }
-        row.update(_labelled_spans(entry))
-        out.append(row)
-    return out
-
-
-def page_labels(doc: Element) -> list[str]:
-    """Stripped link labels of the first pagination list."""
-    pagination = doc.find("ul", "pagination")
-    if pagination is None:
-        return []
-    return [a.text().strip() for a in pagination.find_all("a", "page-link")
-            if a.has_ancestor("li", "page-item", stop=pagination.parent)]
-
-
-def listing_model_texts(doc: Element) -> list[str | None]:
-    """Model span text of every listing block; None where a block has none."""
-    out = []
-    for block in doc.find_all("div", "list-col-inner"):
-        span = block.find("span", "list-col-model")
-        out.append(span.text() if span is not None else None)
-    return out
-
-
-# -- ranking page -----------------------------------------------------------
-
-def _in_tbody_row(cell: Element) -> bool:
-    node = cell.parent
-    while node is not None:
-        if node.tag == "tr":
-            return node.has_ancestor("tbody")
-        node = node.parent
-    return False
-
-
-def ranking_names(doc: Element) -> list[str]:
-    """Link text of every name cell of a table body row, unstripped."""
-    out = []
-    for cell in doc.find_all("td", "name"):
-        if _in_tbody_row(cell):
-            link = cell.find("a")
-            if link is not None:
-                out.append(link.text())
-    return out
-
-
-RANKING_SECTIONS = ["single-core", "multi-core"]
-
-
-def ranking_rows(doc: Element) -> list[dict]:
-    """Raw cells of each body row of the first ``table.table`` per section."""
-    out = []
-    for section in RANKING_SECTIONS:
-        div = next((d for d in doc.find_all("div") if d.attrs.get("id") == section), None)
-        table = div.find("table", "table") if div is not None else None
-        if table is None:
-            continue
-        rows = [tr for tr in table.find_all("tr") if tr.has_ancestor("tbody", stop=table.parent)]
-        for position, tr in enumerate(rows, start=1):
-            name_cell = tr.find("td", "name")
-            link = name_cell.find("a") if name_cell is not None else None
-            score_cell = tr.find("td", "score")
-            out.append({
-                "section": section,
-                "position": position,
-                "link_text": link.text() if link is not None else None,
-                "name_text": name_cell.text() if name_cell is not None else None,
-                "score_text": score_cell.text() if score_cell is not None else None,
-            })
-    return out
-
-
-# -- detail page ------------------------------------------------------------
-
-def _labelled_value(doc: Element, label: str) -> str | None:
-    for cell in doc.find_all("td", "system-name"):
-        texts = [c for c in cell.children if isinstance(c, str)]
-        if len(cell.children) == 1 and texts and texts[0] == label:
-            node = cell.next_element_sibling()
-            while node is not None and node.tag != "td":
-                node = node.next_element_sibling()
-            return node.stripped_text() if node is not None else None
-    return None
-
-
-def _spec_table(table: Element) -> list[tuple[str, str]]:
-    pairs = []
-    for tr in table.find_all("tr"):
-        if not tr.has_ancestor("tbody", stop=table.parent):
-            continue
-        cells = list(tr.find_all("td"))
-        if len(cells) == 2:
-            pairs.append((cells[0].stripped_text(), cells[1].stripped_text()))
-    return pairs
-
-
-def _first_text_node(cell: Element) -> str:
-    first = cell.children[0] if cell.children else ""
-    return first.strip() if isinstance(first, str) else ""
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.leave(len(self.open) - 1)
 
+    def handle_data(self, data):
+        self.piece.append(data)
 
-def _workload_table(table: Element) -> list[tuple[str, str, str]]:
-    rows = []
-    for tr in table.find_all("tr"):
-        if not tr.has_ancestor("tbody", stop=table.parent):
-            continue
-        name, score = tr.find("td", "name"), tr.find("td", "score")
-        if name is None or score is None:
-            continue
-        desc = tr.find("span", "description")
-        rows.append((name.stripped_text(), _first_text_node(score),
-                     desc.stripped_text() if desc is not None else ""))
-    return rows
+    def end_text(self, *_):
+        """Adds the text since the last markup as one piece, however the parser cut it."""
+        if self.piece:
+            self.texts.append("".join(self.piece))
+            self.heads.setdefault(self.open[-1], self.texts[-1])
+            self.piece.clear()
 
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_text
 
-def detail_fields(doc: Element) -> dict:
-    """Raw header values, specification pairs and workload rows of a detail page."""
-    title = doc.find("title")
-    scores = [s for c in doc.find_all(None, "score-container") for s in c.find_all(None, "score")]
-    systems = list(doc.find_all("table", "system-table"))
-    benches = list(doc.find_all("table", "benchmark-table"))
-    return {
-        "title": title.text() if title is not None else None,
-        "single_core_score": scores[0].text() if len(scores) > 0 else None,
-        "multi_core_score": scores[1].text() if len(scores) > 1 else None,
-        "upload_date": _labelled_value(doc, "Upload Date"),
-        "views": _labelled_value(doc, "Views"),
-        "system_tables": len(systems),
-        "system_info": _spec_table(systems[1]) if len(systems) > 1 else [],
-        "cpu_info": _spec_table(systems[2]) if len(systems) > 2 else [],
-        "memory_info": _spec_table(systems[3]) if len(systems) > 3 else [],
-        "single_core_benchmarks": _workload_table(benches[0]) if len(benches) > 0 else [],
-        "multi_core_benchmarks": _workload_table(benches[1]) if len(benches) > 1 else [],
-    }
+    def leave(self, depth: int) -> None:
+        """Close the open elements from a depth on."""
+        for at in self.open[depth:]:
+            row = self.rows[at]
+            row[1] = len(self.rows) - 1
+            if row[4] in VALUES or VALUE_CLASS in row[5]:
+                texts = self.texts[self.starts[at] :]
+                row[8:] = "".join(texts), "".join(map(str.strip, texts)), self.heads.get(at) or ""
+        del self.open[depth:]
+
+
+def read_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns the last column of each batch, the HTML of pages, into a list of their elements."""
+    for batch in batches:
+        pages = [PageElements(html.as_py()).rows for html in batch.column(batch.num_columns - 1)]
+        ends = [0]
+        for rows in pages:
+            ends.append(ends[-1] + len(rows))
+        columns = list(zip(*(row for rows in pages for row in rows), strict=True)) or [()] * len(FIELDS)
+        values = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _KINDS, strict=True)], FIELDS)
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*batch.schema.names[:-1], "elements"])

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from scoremart.sources import extract, html, pages
+from scoremart.plans import sync
+from scoremart.sources import extract, pages
 from scoremart.sources.tables import read_table
 
 HOST = "https://scores.example"
@@ -93,7 +94,7 @@ def test_page_count_and_quarantine(spark):
     counts = extract.extract_page_count(_pages(spark)).collect()
     assert [r.total_pages for r in counts] == [12]
     reasons = sorted((r.page_id, r.reason, r.position) for r in extract.page_quarantine(_pages(spark)).collect())
-    assert reasons == [(1, "missing_model_span", 2), (2, "bad_ranking_score", 4),
+    assert reasons == [(1, "missing_model_span", 2), (1, "unparseable_date", 2), (2, "bad_ranking_score", 4),
                        (4, "too_few_system_tables", None), (5, "missing_html", None)]
 
 
@@ -118,10 +119,20 @@ def test_detail_page(spark):
     assert work.multi_core_benchmarks == {}
 
 
-def test_truncated_page_keeps_complete_entries():
+def test_truncated_page_keeps_complete_entries(spark):
     cut = SEARCH_PAGE[: SEARCH_PAGE.index("Acme X2")]
-    entries = html.result_entries(html.parse(cut))
-    assert len(entries) == 3 and entries[2]["model_text"] == ""
+    entries = extract.located_entries(_pages(spark).where("page_id = 1").withColumn("html", F.lit(cut))).orderBy("position").collect()
+    assert len(entries) == 3 and entries[2].model_text == ""
+
+
+def test_names_on_listing_and_ranking_pages(spark):
+    rows = [(1, f"{HOST}/v6/cpu?page=1", SEARCH_PAGE, 7), (2, f"{HOST}/v6/cpu?page=2", SEARCH_PAGE, 7), (3, f"{HOST}/processor-benchmarks", RANKING_PAGE, 7),
+            (4, f"{HOST}/search?q=x&page=1", SEARCH_PAGE.replace("Acme X1", "Elsewhere"), 7), (5, f"{HOST}/processor-benchmarks", "<td class=name><a>No row</a></td>", 8)]
+    landed = spark.createDataFrame(rows, "page_id long, url string, html string, crawl_id long").withColumn("fetched_at", F.lit("2025-01-01").cast("timestamp"))
+    found = {f.__name__: sorted(map(tuple, f(landed).collect()), key=str) for f in (extract.extract_listing_names, extract.extract_ranking_names, sync.all_model_names)}
+    assert found["extract_listing_names"] == [(7, "Acme X1"), (7, "Acme X2"), (7, None)]
+    assert found["extract_ranking_names"] == [(7, "Acme X1"), (7, "Acme X2"), (7, "Junk")]
+    assert found["all_model_names"] == [(7, "Acme X1"), (7, "Acme X2"), (7, "Junk"), (7, None)]
 
 
 def test_landed_results_match_located_entries(spark, sf0001):

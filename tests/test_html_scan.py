@@ -1,115 +1,51 @@
-"""The fast markup scanner against the standard library's tokenizer.
+"""The flat element rows of pages: places, values, and the rules for odd markup. All markup is made up for the tests."""
 
-``html.parse`` takes well-formed markup with a regular-expression scanner and
-hands anything else to ``html.parser``. Both must give the same tree, and the
-document-order indexes must agree with a plain walk of that tree.
-"""
-
-import os
-
-import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from scoremart.sources import html
-
-from tests.conftest import data_root
-
-
-def _walk(node):
-    """(tag, attrs, child count) of every element, text nodes, in document order."""
-    out = []
-    for child in node.children:
-        if isinstance(child, str):
-            out.append(("text", child))
-        else:
-            out.append((child.tag, tuple(sorted(child.attrs.items())), len(child.children)))
-            out.extend(_walk(child))
-            out.append(("end", child.tag))
-    return out
-
-
-def _descendants(node):
-    for child in node.children:
-        if not isinstance(child, str):
-            yield child
-            yield from _descendants(child)
-
-
-def _texts(node):
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        else:
-            yield from _texts(child)
-
-
-def _check_indexes(doc):
-    for node in [doc, *_descendants(doc)]:
-        below = list(_descendants(node))
-        assert list(node.iter()) == below
-        assert node.text() == "".join(_texts(node))
-        for tag in {e.tag for e in below}:
-            assert list(node.find_all(tag)) == [e for e in below if e.tag == tag]
-
+from scoremart.sources.html import FIELDS, VOID, PageElements
 
-# Made-up markup for the test: each piece exercises one tokenizer rule.
-ODD_MARKUP = [
-    "<div class='a b' id=x data-on>t &amp; u</div>",
-    "<p>a < b <br/> c</p><img src=\"x.png\"/>tail",
-    "<ul><li>one<li>two</ul></ol><span>open",
-    "<!DOCTYPE html><!-- note -- ><script>if (a < b) { x = '</div>'; }</script><p>x</p>",
-    "<style>p > a {}</STYLE ><a href=/v6/cpu/12 title=\"q>r\">link</a>",
-    "<div class=\"a\"id=\"b\">no space between attributes</div>",
-    "<div>unclosed comment <!-- never ends",
-    "<table><tr><td>1</td></tr></table><</p>&#65;&unknown; <? pi ?>",
-    "<a href='x' href=\"y\" HREF=z>last wins</a><input disabled value=\"\">",
-    "<div\nclass=\"wrapped\"\n>lines</div><div / >odd slash</div><",
-]
 
+def _rows(markup):
+    return [dict(zip(FIELDS, row, strict=True)) for row in PageElements(markup).rows]
 
-@pytest.mark.parametrize("markup", ODD_MARKUP)
-def test_odd_markup_matches_stdlib(markup):
-    fast, slow = html.parse(markup), html.parse_stdlib(markup)
-    assert _walk(fast) == _walk(slow)
-    _check_indexes(fast)
 
+def _values(markup, tag="td"):
+    return [(r["text"], r["stripped"], r["head"]) for r in _rows(markup) if r["tag"] == tag]
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_landed_pages_match_stdlib(folder):
-    path = os.path.join(data_root(), folder, "crawl_pages.parquet")
-    pages = [h for h in pq.read_table(path, columns=["html"]).column("html").to_pylist() if h is not None]
-    assert pages
-    for i, page in enumerate(pages):
-        fast, slow = html.parse(page), html.parse_stdlib(page)
-        assert _walk(fast) == _walk(slow)
-        assert fast.texts == slow.texts
-        if i < 5:
-            _check_indexes(fast)
 
+def test_places_of_elements():
+    rows = _rows("<div id=x class=' a  b '><span>1</span> t <a href='/y'>2<br>3</a></div><p>")
+    assert [(r["tag"], r["at"], r["last"], r["up"], r["next"]) for r in rows] == [
+        ("div", 0, 3, -1, 4), ("span", 1, 1, 0, 2), ("a", 2, 3, 0, None), ("br", 3, 3, 2, None), ("p", 4, 4, -1, None)]
+    assert (rows[0]["id"], rows[0]["classes"], rows[0]["text"], rows[2]["href"], rows[2]["text"]) == ("x", ["a", "b"], None, "/y", "23")
 
-def test_a_bracket_that_opens_no_tag_stays_inside_its_text():
-    for parse in (html.parse, html.parse_stdlib):
-        cell = parse("<td>L1 < 32 KB <!-- note --> each</td>").find("td")
-        assert cell.stripped_text() == "L1 < 32 KBeach"
 
+@pytest.mark.parametrize(("markup", "expected"), [
+    ("<td> a &amp; b <b> c </b></td>", [(" a & b  c ", "a & bc", " a & b ")]),
+    ("<td><b>x</b> y</td>", [("x y", "xy", "")]),
+    ("<td>L1 < 32 KB <!-- note --> each</td>", [("L1 < 32 KB  each", "L1 < 32 KBeach", "L1 < 32 KB ")]),
+    ("<td>open<td>twice", [("opentwice", "opentwice", "open"), ("twice", "twice", "twice")]),
+    ("</td><td>1</tr></td>2", [("1", "1", "1")]),
+    ("<td/>x", [("", "", "")]),
+    ("<td><script>if (a < b) { x = '</td>'; }</script></td>", [("if (a < b) { x = '</td>'; }", "if (a < b) { x = '</td>'; }", "")]),
+    ("", []),
+])
+def test_values_of_cells(markup, expected):
+    assert _values(markup) == expected
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-# Fragments of made-up markup; random sequences of them cover tag, attribute,
-# comment, raw-text and stray-bracket combinations.
-_PIECES = [
-    "<div", "<span", "<td", "<a", "<br", "<script>", "</script>", "<style>", "</style >",
-    " class=\"x y\"", " id=a", " href='/v6/cpu/1'", " data-on", " v=\"&amp;\"", "=", " = ", "\"", "'",
-    ">", "/>", " />", "</div>", "</span>", "</td>", "</a>", "</ div >", "</", "<", "<!--", "-->", "-- >",
-    "<!DOCTYPE html>", "<!x>", "<?pi?>", "text", " ", "\n", "&amp;", "&lt;b", "&#65;", "&", "Uploaded",
-]
+_PIECES = ["<div", "<span", "<td", "<br", " class=\"score\"", " id=a", ">", "/>", "</div>", "</span>", "</td>", "</", "<", "<!--", "-->", "<script>", "</script>", "text", " ", "&amp;", "&"]
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(_PIECES), max_size=30))
-def test_random_markup_matches_stdlib(pieces):
-    markup = "".join(pieces)
-    fast, slow = html.parse(markup), html.parse_stdlib(markup)
-    assert _walk(fast) == _walk(slow)
-    assert fast.texts == slow.texts
+def test_random_markup_gives_a_tree(pieces):
+    rows = _rows("".join(pieces))
+    for i, row in enumerate(rows):
+        assert row["at"] == i <= row["last"] < len(rows)
+        assert row["up"] < i and (row["up"] < 0 or rows[row["up"]]["last"] >= row["last"])
+        assert row["tag"] not in VOID or row["last"] == i
+        siblings = [r["at"] for r in rows if r["up"] == row["up"] and r["at"] > i]
+        assert row["next"] == (siblings[0] if siblings else None)
