@@ -1,10 +1,12 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame operations only.
 
-A text's terms are its words, weighted by their number of occurrences. Each term gets gamma-distributed numbers r and c
-and a uniform number b, all derived from a hash of the term. With t = floor(ln(weight) / r + b), the term's value is
-ln(c) - r * (t - b + 1). The terms fall into SAMPLES bins by another hash, and the smallest value of each bin is a sample.
-Two texts agree in a sample with a probability equal to their generalised Jaccard similarity: the sum of the
-smaller weights over the sum of the larger ones. Bins spare the usual separate draw of every term for every sample.
+A text's terms are its words, weighted by their number of occurrences. The occurrences of a term are dealt over SAMPLES bins by a
+hash of the term and the number of the occurrence, so that a frequent word counts in many bins. In each bin, a term gets
+gamma-distributed numbers r and c and a uniform number b, all derived from a hash of term and bin. With its weight there and
+t = floor(ln(weight) / r + b), its value is ln(c) - r * (t - b + 1), and the smallest value of the bin is its sample.
+Two texts agree in a sample with a probability equal to the generalised Jaccard similarity of what they have in the bin: the sum of the
+smaller weights over the sum of the larger ones. Over all bins this comes close to the similarity of the texts, and it spares the
+usual separate draw of every term for every sample.
 """
 
 from __future__ import annotations
@@ -23,12 +25,30 @@ def _uniform(x: Column) -> Column:
     return (x.bitwiseAND((1 << 31) - 1) + 0.5) / float(1 << 31)
 
 
+def _dealt(weights: list[str]) -> Column:
+    """The bins of a term, each with the part of every weight that falls into it. A NULL term has no bin."""
+
+    def entry(bin_: Column, *parts: Column) -> Column:
+        return F.struct(bin_.cast("int").alias("bin"), *(part.cast("long").alias(w) for part, w in zip(parts, weights, strict=True)))
+
+    def place(number: Column) -> Column:
+        return F.pmod(F.xxhash64("term", number.cast("int")), F.lit(SAMPLES))
+
+    def count(places: Column) -> Column:
+        return F.transform(F.array_distinct(places), lambda at: entry(at, *(F.size(F.filter(F.slice(places, F.lit(1), F.col(w).cast("int")), lambda x: x == at)) for w in weights)))
+
+    most = F.greatest(*weights) if len(weights) > 1 else F.col(weights[0])
+    # The places of all occurrences are computed once and then counted.
+    several = F.get(F.transform(F.array(F.transform(F.sequence(F.lit(1).cast("long"), most), place)), count), F.lit(0))
+    own = [F.col(w) for w in weights]
+    return F.when(F.col("term").isNull(), F.array(entry(F.lit(None), *own))).when(most == 1, F.array(entry(place(F.lit(1)), *own))).otherwise(several)
+
+
 def _samples(terms: DataFrame, keys: list[str], weights: dict[str, str]) -> DataFrame:
     """One array of samples (32-bit hashes, NULL for a bin without terms) for each weight column of terms (keys, term, weights)."""
-    first, second, third = (F.xxhash64("term", F.lit(i)) for i in (1, 2, 3))
-    drawn = terms.select(
+    first, second, third = (F.xxhash64("term", "bin", F.lit(i)) for i in (1, 2, 3))
+    drawn = terms.select(*keys, "term", F.inline(_dealt(list(weights)))).select(
         "*",
-        F.pmod("term", F.lit(SAMPLES)).cast("int").alias("bin"),
         (-F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))).alias("r"),
         F.log(-F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32)))).alias("c"),
         _uniform(third).alias("b"),
