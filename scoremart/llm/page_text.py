@@ -50,8 +50,11 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value.lower() in ASIDE):
             return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and ASIDE_NAME.search(value):
-            return True
+        if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
+            # In an article only a whole name counts, since headings and sections are named by their subject, as in related-work.
+            found = any(map(ASIDE_NAME.fullmatch, value.split())) if in_article else ASIDE_NAME.search(value)
+            if found:
+                return True
     return False
 
 

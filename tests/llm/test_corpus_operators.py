@@ -245,3 +245,11 @@ def test_empty_tables_give_empty_results(spark):
         quality.score_quality(docs, quality.learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))),
     ):
         assert found.count() == 0
+
+
+def test_article_parts_named_by_their_subject_stay():
+    page = (
+        "<article><h2 id='related-work'>Related work</h2><section id=social-history>History</section><p class='share-price'>Price</p>"
+        "<div class='box ad'>Buy</div><div class=comments>Nice</div><p>End</p></article><div class='site-menu'>Menu</div>"
+    )
+    assert page_text.page_lines(page)[0] == ["Related work", "History", "Price", "End"]
