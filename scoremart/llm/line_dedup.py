@@ -181,6 +181,7 @@ def _candidates(pairs: DataFrame) -> DataFrame:
 def _sets_of(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted.value, ~batch.column(0).to_numpy())))
             for values, begins, lines, ids in _line_shingles(batch):
                 keep = may_hold(wanted.value, ids ^ (lines.astype(np.int64) << 40))
                 values, begins = distinct_sets(values[np.repeat(keep, np.diff(begins))], np.concatenate([[0], np.cumsum(np.diff(begins)[keep])]))
@@ -193,11 +194,12 @@ def _sets_of(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Lines v of the candidate pairs (u, v) that are similar enough to their u, compared exactly.
 
-    A bit table of fixed size tells the scan which lines may be wanted, so that only their tokens move.
+    A bit table of fixed size tells the scan which documents and lines may be wanted, so that only their texts are
+    hashed and only their tokens move.
     """
-
-    lines = pairs.select("u.*").union(pairs.select("v.*")).distinct()
-    table = bit_table(lines.select(F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line").cast("long"), 40))))
+    lines = pairs.select(F.explode(F.array("u", "v")).alias("id")).select("id.*")
+    keys = F.array(F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line").cast("long"), 40)), F.bitwise_not("doc_id"))
+    table = bit_table(lines.select(F.explode(keys)))
     wanted = documents.sparkSession.sparkContext.broadcast(table)
     sets = documents.mapInArrow(_sets_of(wanted), "doc_id long, line int, tokens array<long>")
     sets = sets.select(F.struct("doc_id", "line").alias("id"), "tokens")
