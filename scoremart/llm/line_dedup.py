@@ -15,11 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scoremart.llm.groups import bit_table, may_hold, split_by_match, written
 from scoremart.llm.text import distinct_sets, mix, row_sums, shingle_hashes, span_hashes, text_chunks, word_spans
@@ -232,15 +230,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return gone.union(_verified(others, documents).select("v.*")).distinct()
 
 
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    def cut(text: str, gone: np.ndarray | None) -> str:
-        if gone is None or text is None:
-            return text
-        parts, gone = text.split("\n"), set(gone.tolist())
-        return "\n".join(part for i, part in enumerate(parts) if i not in gone)
-
-    return pd.Series([cut(*x) for x in zip(texts, lines, strict=True)], dtype=object)
+def _without(text: str, gone: str) -> Column:
+    """The text column without the lines whose numbers the array column gone holds."""
+    parts = F.split(text, "\n", -1)
+    numbers = F.sequence(F.lit(0), F.size(parts) - 1)
+    # An array of one struct, so that the text is split once and not for each line.
+    once = F.array(F.struct(parts.alias("parts"), F.array_except(numbers, gone).alias("kept")))
+    left = F.transform(once, lambda x: F.array_join(F.transform(x["kept"], lambda i: F.get(x["parts"], i)), "\n"))
+    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(left[0])
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
