@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from scoremart import schemas
 from scoremart.functions import batches, cleaning, records
-from scoremart.operators import audit, dimensions, incremental, performance, profiles, rankings, sequence, stats
-from scoremart.plans import fetch, names
+from scoremart.operators import audit, catalogue, dimensions, incremental, performance, profiles, rankings, sequence, stats
+from scoremart.plans import crawls, fetch, names
 from scoremart.plans import report as report_plan
 from scoremart.plans import sync
 from scoremart.session import scratch_path
@@ -132,6 +132,18 @@ def system_performance(spark: SparkSession, folder: str) -> DataFrame:
     return performance.system_performance(read_table(spark, folder, "cpu_model_results"), read_table(spark, folder, "system_names"))
 
 
+def processor_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Specifications of each processor beside its typical scores."""
+    facts, names, _, details = _report_inputs(spark, folder)
+    return catalogue.processor_catalogue(details, names, facts)
+
+
+def report_changes(spark: SparkSession, folder: str, since: str = catalogue.RECENT_SINCE) -> DataFrame:
+    """How uploads since a time moved the typical scores and places of processors."""
+    facts, names, *_ = _report_inputs(spark, folder)
+    return catalogue.report_changes(facts, names, since)
+
+
 def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
     return stats.fact_projection(read_table(spark, folder, "cpu_model_results"))
 
@@ -418,18 +430,12 @@ def all_model_names(spark: SparkSession, folder: str) -> DataFrame:
 def page_range(spark: SparkSession, folder: str, start: int = 1, end: int | None = None,
                cap: int | None = None) -> DataFrame:
     """Pages to fetch per search term and crawl, and whether each was landed."""
-    pages = _pages(spark, folder)
-    scanned = pages_mod.page_scan(pages)
-    terms = rankings.range_terms(extract.extract_page_count(pages),
-                                 scanned.where(F.col("kind") == pages_mod.LATEST))
-    wanted = rankings.page_range(terms, start, end, cap)
-    landed = scanned.where(F.col("kind").isin(pages_mod.SEARCH, pages_mod.LATEST)).select(
-        "crawl_id", F.when(F.col("kind") == pages_mod.SEARCH, F.col("search_term")).alias("_term"),
-        F.col("page_no").alias("_page"), F.lit(True).alias("landed")).distinct()
-    joined = wanted.join(landed, (wanted.crawl_id == landed.crawl_id)
-                         & wanted.search_term.eqNullSafe(landed._term) & (wanted.page_no == landed._page), "left")
-    return joined.select(wanted.crawl_id, "search_term", "page_no",
-                         F.coalesce("landed", F.lit(False)).alias("landed"))
+    return crawls.landed_range(_pages(spark, folder), start, end, cap)
+
+
+def crawl_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What each crawl landed, missed, rejected and newly found."""
+    return crawls.crawl_summary(_pages(spark, folder))
 
 
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,6 +490,17 @@ def sync_details(spark: SparkSession, folder: str) -> DataFrame:
     return records.records_as_maps(sync.sync_details(store, _pages(spark, folder)))
 
 
+def load_fetched_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in fetched detail pages; returns the outcome for each processor that awaited details."""
+    fetched = spark.read.schema(schemas.CRAWL_PAGES).parquet(f"{folder}/fetched_details.parquet")
+    return sync.load_fetched_details(work_store(spark, folder, "load_fetched_details"), fetched)
+
+
+def backfill_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results on any landed page that the facts lacked."""
+    return sync.backfill_results(work_store(spark, folder, "backfill_results"), _pages(spark, folder)).facts
+
+
 def nested_append(spark: SparkSession, folder: str) -> DataFrame:
     store = work_store(spark, folder, "nested_append")
     return records.records_as_maps(sync.nested_append(store, read_table(spark, folder, "detail_drafts")))

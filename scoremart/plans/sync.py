@@ -31,7 +31,7 @@ from scoremart.functions import cleaning, records
 from scoremart.operators import dimensions, incremental, rankings
 from scoremart.plans import report as report_plan
 from scoremart.sources import extract
-from scoremart.sources.pages import DETAIL, RANKING, SEARCH, newest_page_ids, pages_of_kind
+from scoremart.sources.pages import DETAIL, LATEST, RANKING, SEARCH, newest_page_ids, pages_of_kind, with_page_fields
 from scoremart.sources.store import TableStore
 
 QUARANTINE = "page_quarantine"
@@ -99,7 +99,7 @@ def keep_entries(entries: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return extract.type_entries(paged.drop("uploaded"))
 
 
-def append_kept(store: TableStore, typed: DataFrame, stored_facts: DataFrame, run: Run) -> LoadResult:
+def append_kept(store: TableStore, typed: DataFrame, stored_facts: DataFrame, run: Run | None = None) -> LoadResult:
     """Dimension upkeep, encoding and de-duplicated append of kept, typed entries."""
     models, systems = extend_dimensions(store, typed, run)
     encoded = encode_rows(store, typed)
@@ -223,9 +223,21 @@ def ingest_listing_entries(store: TableStore, entries: DataFrame, as_of) -> Load
     return load_entries(store, entries, cutoffs, facts, run)
 
 
-def record_missing_searches(store: TableStore, pages: DataFrame) -> None:
-    """Record the search pages that landed without HTML."""
-    record_rejects(store, extract.quarantine_missing(pages).where(F.col("kind") == SEARCH))
+def record_missing(store: TableStore, pages: DataFrame, *kinds: str) -> None:
+    """Record the pages of the given kinds that landed without HTML."""
+    record_rejects(store, extract.quarantine_missing(pages).where(F.col("kind").isin(*kinds)))
+
+
+def backfill_results(store: TableStore, pages: DataFrame) -> LoadResult:
+    """Load every result on landed search and latest-listing pages that the facts lack, whatever its upload date.
+
+    Finds what incremental paging passed over, such as uploads that appeared late. A second run adds nothing.
+    """
+    record_missing(store, pages, SEARCH, LATEST)
+    located = extract.located_entries(pages).checkpoint(eager=True)
+    record_rejects(store, extract.quarantine_entries(located))
+    typed = extract.type_entries(located.where(F.col("has_model_span")))
+    return append_kept(store, typed, store.read("cpu_model_results"))
 
 
 def sync_results(store: TableStore, pages: DataFrame, crawl_id: int, as_of) -> LoadResult:
@@ -233,7 +245,7 @@ def sync_results(store: TableStore, pages: DataFrame, crawl_id: int, as_of) -> L
     run, cutoffs = start_cutoffs(store, _crawl_run(crawl_id), as_of)
     facts = store.read("cpu_model_results")
     landed = pages.where(F.col("crawl_id") == crawl_id)
-    record_missing_searches(store, landed)
+    record_missing(store, landed, SEARCH)
     searches = pages_of_kind(landed, SEARCH).join(cutoffs, "search_term", "left_semi")
     located = extract.located_entries(searches, kinds=(SEARCH,)).checkpoint(eager=True)
     record_rejects(store, extract.quarantine_entries(located))
@@ -354,6 +366,24 @@ def sync_details(store: TableStore, pages: DataFrame) -> DataFrame:
     return store.read_paths("cpu_model_details", [segment])
 
 
+def load_fetched_details(store: TableStore, fetched: DataFrame) -> DataFrame:
+    """Land freshly fetched detail pages, load the details still lacking, and tell what became of each awaited model.
+
+    The outcome is loaded, broken (a page landed but gave no details), failed (only pages without HTML) or missing.
+    A second run lands and loads nothing and lists the models that still wait.
+    """
+    backlog = incremental.detail_backlog(store.read("cpu_model_results"), store.read("cpu_model_details")).checkpoint(eager=True)
+    store.append("crawl_pages", fetched.join(store.read("crawl_pages").select("page_id"), "page_id", "left_anti"))
+    pages = store.read("crawl_pages")
+    loaded = records.records_as_maps(sync_details(store, pages)).drop("cpu_result_id").withColumn("_loaded", F.lit(True))
+    landed = with_page_fields(pages).where((F.col("kind") == DETAIL) & F.col("cpu_result_id").isNotNull())
+    landed = landed.groupBy("cpu_result_id").agg(F.max(F.col("html").isNotNull()).alias("_read"))
+    outcome = F.when(F.col("_loaded"), "loaded").when(F.col("_read"), "broken").when(~F.col("_read"), "failed").otherwise("missing")
+    found = backlog.join(loaded, "cpu_model_id", "left").join(landed, "cpu_result_id", "left")
+    shown = [f.name for f in schemas.CPU_MODEL_DETAILS.fields if f.name not in ("cpu_model_id", "cpu_result_id")]
+    return found.select("cpu_model_id", "cpu_result_id", outcome.alias("outcome"), *shown)
+
+
 def nested_append(store: TableStore, drafts: DataFrame) -> DataFrame:
     """Append cleaned drafts to the detail table; empty input writes nothing."""
     cleaned = records.conform_details(drafts)
