@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scoremart import schemas
 from scoremart.functions import batches, cleaning, records
-from scoremart.operators import audit, catalogue, dimensions, incremental, performance, profiles, rankings, sequence, stats
+from scoremart.operators import audit, catalogue, comparable, dimensions, incremental, performance, profiles, rankings, sequence, stats
 from scoremart.plans import crawls, fetch, names
 from scoremart.plans import report as report_plan
 from scoremart.plans import sync
@@ -138,6 +138,12 @@ def processor_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.processor_catalogue(details, names, facts)
 
 
+def comparable_processors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five processors that perform most like each one."""
+    facts, names, *_ = _report_inputs(spark, folder)
+    return comparable.comparable_processors(facts, names)
+
+
 def report_changes(spark: SparkSession, folder: str, since: str = catalogue.RECENT_SINCE) -> DataFrame:
     """How uploads since a time moved the typical scores and places of processors."""
     facts, names, *_ = _report_inputs(spark, folder)

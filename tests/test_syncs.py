@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from scoremart import schemas
 from scoremart.functions import records
-from scoremart.plans import sync
+from scoremart.plans import crawls, sync
 from scoremart.session import scratch_path
 from scoremart.sources.store import TableStore
 from scoremart.sources.tables import read_table
 from tests.oracle import spark_rows
-from tests.test_extract import DETAIL_PAGE, HOST, RANKING_PAGE
+from tests.test_extract import DETAIL_PAGE, HOST, RANKING_PAGE, SEARCH_PAGE
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -94,3 +94,48 @@ def test_records_as_maps_show_every_declared_field(spark, sf0001):
     assert shown.schema["cpu_info"].dataType == schemas.FLAT_MAP
     row = shown.where(F.col("cpu_info").isNotNull()).first()
     assert sorted(row.cpu_info) == sorted(schemas.CPU_INFO_FIELDS)
+
+
+def _fetched(spark, rows):
+    df = spark.createDataFrame([(*r, 9, "2025-03-01 00:00:00") for r in rows], "page_id long, url string, html string, crawl_id long, fetched_at string")
+    return df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+
+
+def test_fetched_details_tell_what_became_of_each_awaited_model(spark):
+    base = _base(spark)
+    more = [(401, None, None, None, None, 1, 1, 4, 1), (501, None, None, None, None, 1, 1, 5, 1), (None, None, None, None, None, 1, 1, 6, 1)]
+    store = TableStore(spark, scratch_path(spark, "test-fetched"), base=base)
+    store.append("cpu_model_results", spark.createDataFrame(more, schemas.CPU_MODEL_RESULTS))
+    store.append("crawl_pages", _fetched(spark, [(1, f"{HOST}/v6/cpu/999", "landed before")]))
+    fetched = _fetched(spark, [(1, f"{HOST}/v6/cpu/501", DETAIL_PAGE), (2, f"{HOST}/v6/cpu/101", DETAIL_PAGE), (3, f"{HOST}/v6/cpu/101", DETAIL_PAGE),
+                               (4, f"{HOST}/v6/cpu/201", "<title>short</title>"), (5, f"{HOST}/v6/cpu/401", None), (6, f"{HOST}/v6/cpu/777", DETAIL_PAGE)])
+    waiting = {(2, 201, "broken"), (4, 401, "failed"), (5, 501, "missing"), (6, None, "missing")}
+    for expected in ({(1, 101, "loaded")} | waiting, waiting):
+        found = sync.load_fetched_details(store, fetched).collect()
+        assert len(found) == len(expected) and {tuple(r)[:3] for r in found} == expected
+        assert all((r.cpu_codename == "Alpha") == (r.outcome == "loaded") for r in found)
+        assert store.read("crawl_pages").count() == 6
+        assert store.read("cpu_model_details").count() == 2
+
+
+def test_backfill_loads_what_paging_passed_over_once(spark):
+    store = TableStore(spark, scratch_path(spark, "test-backfill"), base=_base(spark))
+    # The same search page in two crawls, and as a latest listing, with a date long before any cutoff.
+    landed = _fetched(spark, [(1, f"{HOST}/search?q=Other&page=3", SEARCH_PAGE), (2, f"{HOST}/v6/cpu?page=2", SEARCH_PAGE), (3, f"{HOST}/search?q=Gone&page=1", None)])
+    added = sync.backfill_results(store, landed)
+    rows = {tuple(r) for r in added.facts.select("cpu_result_id", "cpu_model_id", "system_id", "single_core_score").collect()}
+    assert rows == {(101, 1, 3, 2100), (None, 2, 2, None)} and added.facts.count() == 2
+    assert {r.system for r in added.systems.collect()} == {None, "Acme Box & Co"}
+    reasons = {(r.page_id, r.reason) for r in store.read(sync.QUARANTINE).collect()}
+    assert reasons >= {(1, "missing_model_span"), (1, "unparseable_date"), (3, "missing_html")}
+    again = sync.backfill_results(store, landed)
+    assert again.facts.isEmpty() and again.models.isEmpty() and again.systems.isEmpty()
+
+
+def test_crawl_summary_counts_what_is_new_in_its_first_crawl(spark):
+    first = _fetched(spark, [(1, f"{HOST}/search?q=Acme+X1&page=1", SEARCH_PAGE), (2, f"{HOST}/search?q=Acme+X1&page=2", None)])
+    later = _fetched(spark, [(3, f"{HOST}/search?q=Acme+X1&page=1", SEARCH_PAGE), (4, f"{HOST}/processor-benchmarks", RANKING_PAGE)])
+    later = later.withColumn("crawl_id", F.lit(10).cast("long"))
+    row = (9, 2, 1, 10, 2, 1, 1, 2)
+    assert spark_rows(crawls.crawl_summary(first)) == [row]
+    assert sorted(spark_rows(crawls.crawl_summary(first.union(later)))) == [row, (10, 2, 0, 11, 2, 2, 0, 0)]
