@@ -189,8 +189,10 @@ def ngram_components(documents: DataFrame) -> DataFrame:
         sketch.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"))
     )
     posted = classes.select("rep", F.posexplode("keys").alias("i", "key"))
-    cells = posted.groupBy("i", "key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep") % (1 << 40)).alias("who")).where("n > 1")
-    cells = cells.groupBy("n", "who").agg(F.min(F.struct("i", "key")).alias("at")).select("at.*", "n")
+    # Two independent sums tell whether cells have the same members; one alone may agree by chance in a large corpus.
+    sums = [F.sum(F.xxhash64("rep", F.lit(seed)) % (1 << 40)).alias(f"who{seed}") for seed in (1, 2)]
+    cells = posted.groupBy("i", "key").agg(F.count("*").alias("n"), *sums).where("n > 1")
+    cells = cells.groupBy("n", "who1", "who2").agg(F.min(F.struct("i", "key")).alias("at")).select("at.*", "n")
     members = (
         posted.join(cells, ["i", "key"])
         .select(F.xxhash64("i", "key").alias("home"), F.col("rep").alias("doc_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"))
