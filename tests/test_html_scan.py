@@ -1,10 +1,11 @@
 """The flat element rows of pages: places, values, and the rules for odd markup. All markup is made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scoremart.sources.html import FIELDS, VOID, PageElements
+from scoremart.sources.html import BYTES_AT_ONCE, FIELDS, VOID, PageElements, read_elements
 
 
 def _rows(markup):
@@ -49,3 +50,11 @@ def test_random_markup_gives_a_tree(pieces):
         assert row["tag"] not in VOID or row["last"] == i
         siblings = [r["at"] for r in rows if r["up"] == row["up"] and r["at"] > i]
         assert row["next"] == (siblings[0] if siblings else None)
+
+
+def test_few_pages_are_held_at_once():
+    pages = ["<p>" * n + "x" * (BYTES_AT_ONCE // 4) for n in range(20)]
+    batch = pa.record_batch([pa.array(range(20)), pa.array(pages)], ["page_id", "html"])
+    found = list(read_elements([batch, batch.slice(0, 0)]))
+    assert max(b.num_rows for b in found) <= 4
+    assert [(i, len(e)) for b in found for i, e in zip(*(c.to_pylist() for c in b.columns), strict=True)] == [(n, n) for n in range(20)]
