@@ -1,10 +1,14 @@
 """The flat element rows of pages: places, values, and the rules for odd markup. All markup is made up for the tests."""
 
+import time
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from scoremart.sources import extract
 from scoremart.sources.html import BYTES_AT_ONCE, FIELDS, VOID, PageElements, read_elements
 
 
@@ -58,3 +62,32 @@ def test_few_pages_are_held_at_once():
     found = list(read_elements([batch, batch.slice(0, 0)]))
     assert max(b.num_rows for b in found) <= 4
     assert [(i, len(e)) for b in found for i, e in zip(*(c.to_pylist() for c in b.columns), strict=True)] == [(n, n) for n in range(20)]
+
+
+def _ranking_pages(spark, pages, rows):
+    row = "<tr><td class=name><a>M{0}</a> 3 GHz</td><td class=score>1</td></tr>"
+    html = "<table><tbody>" + "".join(row.format(i) for i in range(rows)) + "</tbody></table>"
+    url = F.lit("https://example.org/processor-benchmarks").alias("url")
+    return spark.range(pages).select(F.col("id").alias("page_id"), F.lit(1).alias("crawl_id"), url, F.lit(html).alias("html"))
+
+
+def test_pages_are_dealt_out_over_tasks(spark):
+    parts = extract.page_elements(_ranking_pages(spark, 200, 1).coalesce(1)).select(F.spark_partition_id()).distinct()
+    assert parts.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_time_of_a_ranking_grows_with_its_rows(spark):
+    def seconds(rows):
+        start = time.perf_counter()
+        assert extract.extract_ranking_names(_ranking_pages(spark, 1, rows)).count() == rows
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(8000) < 20 * seconds(800)
+
+
+def test_names_of_a_table_within_a_ranking_row(spark):
+    inner = "<table><tr><td class=name><a>inner</a></td></tr></table>"
+    html = f"<table><thead><tr><td class=name><a>head</a></td></tr></thead><tbody><tr><td class=name>{inner}</td><td class=name><a>outer</a></td></tr></tbody></table>"
+    pages = _ranking_pages(spark, 1, 0).withColumn("html", F.lit(html))
+    assert sorted(r["cpu_model"] for r in extract.extract_ranking_names(pages).collect()) == ["inner", "outer"]
