@@ -5,8 +5,9 @@ order of doc_id and line number, has a Jaccard similarity of at least 0.75 to it
 
 1. Tokens are counted in a table of hashed counters of fixed size, and each line's tokens are put in order of
    rarity. Similar lines must share one of the rarest quarter of their tokens (prefix filter).
-2. Only tokens that several lines post are kept, and of equal lines only the first. Their lines meet under length and positional filters: first
-   each line with the earliest holder of the token, then the lines still standing with all others.
+2. Only tokens that several lines post are kept, and of equal lines only the first. Their lines meet under length, positional and parity
+   filters: first each line with the earliest holder of the token, then the lines still standing with all others. Without the parity filter
+   most pairs would be chance meetings of lines that share one token, whose number grows with the square of the corpus.
 3. The pairs left over are compared exactly.
 """
 
@@ -30,7 +31,7 @@ COUNTER_SLICES = 64
 POSTINGS_AT_ONCE = 1 << 18
 BYTES_AT_ONCE = 1 << 18
 
-_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4")])
+_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4"), ("odd0", "<u8"), ("odd1", "<u8")])
 _REPEAT, _REPEATED_LINE = -1, -2
 
 
@@ -87,6 +88,15 @@ def _by_rarity(values: np.ndarray, begins: np.ndarray, rarity: np.ndarray) -> np
     return values[np.argsort(row * 64 + rarity[values & np.uint64(COUNTERS - 1)], kind="stable")]
 
 
+def parities(values: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """Twice 64 bits for each set, none of them empty: whether the number of its tokens that fall on the bit is odd.
+
+    Two sets differ in at least as many tokens as their parities do in bits.
+    """
+    bits, half = np.uint64(1) << (values >> np.uint64(58)), values >> np.uint64(57) & np.uint64(1)
+    return [np.bitwise_xor.reduceat(bits * (half == i), begins[:-1]) for i in (0, 1)]
+
+
 def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Posts each distinct line under its rarest tokens, if it can match others than its equals, and each line under its whole set."""
 
@@ -119,6 +129,7 @@ def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 order = np.lexsort((lines, ids, whole["key"]))
                 once = np.ones(len(sizes), bool)
                 once[order[1:]] = whole["key"][order[1:]] != whole["key"][order[:-1]]
+                odd = parities(values, begins)
                 values = _by_rarity(values, begins, rarity.value)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 pos = np.arange(len(values)) - begins[:-1][row]
@@ -126,6 +137,7 @@ def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 chosen = (pos < prefix[row]) & (once & (sizes >= LEAST_COMPARED))[row]
                 posted = np.zeros(int(chosen.sum()), _POSTING)
                 posted["key"], posted["pos"] = values[chosen], pos[chosen]
+                posted["odd0"], posted["odd1"] = (bits[row[chosen]] for bits in odd)
                 for name in ("doc_id", "line", "n"):
                     posted[name] = whole[name][row[chosen]]
                 held += [whole, posted]
@@ -161,7 +173,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = rows["key"][1:] == rows["key"][:-1]
         rows = rows[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(rows) else rows
         for some in (done, whole, rows):
-            yield pa.RecordBatch.from_arrays([pa.array(some[n].view("<i8") if n == "key" else some[n]) for n in _POSTING.names], list(_POSTING.names))
+            yield pa.RecordBatch.from_arrays([pa.array(some[n].view("<i8") if _POSTING[n] == "<u8" else some[n]) for n in _POSTING.names], list(_POSTING.names))
 
 
 def _line_id(name: str):
@@ -169,10 +181,11 @@ def _line_id(name: str):
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Length and positional filters over pairs of postings u (earlier) and v of one token."""
+    """Length, positional and parity filters over pairs of postings u (earlier) and v of one token."""
     rest = "1 + least(u.n - u.pos, v.n - v.pos) - 1"
     pairs = pairs.where(f"100 * least(u.n, v.n) >= {SIMILAR_PERCENT} * greatest(u.n, v.n)")
     pairs = pairs.where(f"{100 + SIMILAR_PERCENT} * ({rest}) >= {SIMILAR_PERCENT} * (u.n + v.n)")
+    pairs = pairs.where(f"{100 - SIMILAR_PERCENT} * (u.n + v.n) >= {100 + SIMILAR_PERCENT} * (bit_count(u.odd0 ^ v.odd0) + bit_count(u.odd1 ^ v.odd1))")
     return pairs.select(_line_id("u").alias("u"), _line_id("v").alias("v")).distinct()
 
 
@@ -213,13 +226,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(token_rarity(documents))
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     posted = documents.mapInArrow(_post(rarity, parts), "part int, rows binary").repartition("part")
-    posted = written(posted.mapInArrow(_shared, "key long, doc_id long, line int, n int, pos int"))
+    posted = written(posted.mapInArrow(_shared, "key long, doc_id long, line int, n int, pos int, odd0 long, odd1 long"))
 
     # The first of several equal lines posts the same tokens, so its copies need no comparison.
     copies = posted.where("pos < 0").select("doc_id", "line").distinct()
     posts = written(posted.where("pos >= 0").join(copies, ["doc_id", "line"], "left_anti"))
-    earliest = posts.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "pos")).alias("u"))
-    rows = posts.select("key", F.struct("doc_id", "line", "n", "pos").alias("v"))
+    earliest = posts.groupBy("key").agg(F.min(F.struct("doc_id", "line", "n", "pos", "odd0", "odd1")).alias("u"))
+    rows = posts.select("key", F.struct("doc_id", "line", "n", "pos", "odd0", "odd1").alias("v"))
     later = (F.col("u.doc_id") < F.col("v.doc_id")) | ((F.col("u.doc_id") == F.col("v.doc_id")) & (F.col("u.line") < F.col("v.line")))
     pairs = _candidates(rows.join(earliest, "key").where(later))
     pairs = written(pairs)

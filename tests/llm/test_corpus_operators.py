@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,18 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
     assert {r[0] for r in kept.collect()} == set(group)
 
 
+def test_lines_that_share_few_words_are_no_candidates(spark):
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2)) for n in (5, 30, 90, 150)]
+    sets = [s for one in sets for s in (one, np.sort(np.append(one[len(one) // 5 :], one[:1])), np.sort(np.append(one[:1], ~one[1:])))]
+    odd = line_dedup.parities(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
+    rows = [(i, 0, len(s), 0, *(int(o[i].view(np.int64)) for o in odd)) for i, s in enumerate(sets)]
+    posts = spark.createDataFrame([(r,) for r in rows], "u struct<doc_id:long,line:int,n:int,pos:int,odd0:long,odd1:long>")
+    found = line_dedup._candidates(posts.crossJoin(posts.toDF("v")).where("u.doc_id < v.doc_id and u.doc_id div 3 = v.doc_id div 3"))
+    similar = {(i, i + 1) for i in range(0, 12, 3)}
+    assert {(r["u"]["doc_id"], r["v"]["doc_id"]) for r in found.collect()} == similar
+
+
 def test_repeated_lines_equal_brute_force(spark):
     expected, before = set(), []
     for i, text in enumerate(texts()):
