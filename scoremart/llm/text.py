@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 20
+# Hashing takes up to a hundred times the memory of the text at hand.
+CHUNK_BYTES = 1 << 18
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
