@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoremart.sources import extract
-from scoremart.sources.html import BYTES_AT_ONCE, FIELDS, VOID, PageElements, read_elements
+from scoremart.sources.html import BYTES_AT_ONCE, FIELDS, VOID, PageElements, page_parts, read_elements
 
 
 def _rows(markup):
@@ -56,6 +56,46 @@ def test_random_markup_gives_a_tree(pieces):
         assert row["next"] == (siblings[0] if siblings else None)
 
 
+_TABLES = ["<div id=a>", "</div>", "<table>", "</table>", "<tbody>", "</tbody>", "<tr>", "<tr>", "</tr>", "</tr>", "<td>", "</td>", "<td>1</td>", "<tr><td>2</td></tr>", "<!--", "-->", "&lt;"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(_TABLES), max_size=40))
+def test_parts_of_a_page_hold_its_elements_once(pieces):
+    def body_rows(rows, top):
+        bodies = [r for r in rows if r[4] == "tbody" and top[0] < r[0] <= top[1]]
+        return [r for r in rows if r[4] == "tr" and any(b[0] < r[0] <= b[1] for b in bodies)], sum(b[11] for b in bodies)
+
+    def read(least):
+        """Every element with its values; and each row of the first table's bodies with its number."""
+        values, numbered = [], []
+        for _, seen, rows in page_parts("".join(pieces), least):
+            values += [(*r[4:11],) for r in rows[seen:]]
+            table = next((r for r in rows if r[4] == "table"), None)
+            found, gone = body_rows(rows, table) if table else ([], 0)
+            numbered += [(gone + i, len(values) - len(rows) + r[0]) for i, r in enumerate(found) if r[0] >= seen]
+        return values, numbered
+
+    assert read(1) == read(None)
+
+
+def test_plain_markup_reads_like_any_other():
+    plain = '<!DOCTYPE html><title>A &amp; b</title><div class="score x" id="i"> 1 &lt; 2 <a href="/?a=1&amp;b=2">t</a><br>u</div>\n<p class="">'
+    found, parsed = PageElements(plain), PageElements(plain + "<!-- -->")
+    assert (found.parsed, parsed.parsed) == (False, True) and found.rows == parsed.rows
+
+
+def test_a_long_ranking_is_read_in_parts(spark):
+    row = '<tr><td class="name"><a href="/p">M{0}</a> 3 GHz</td><td class="score">{0}</td></tr>'
+    table = '<table class="table"><thead><tr><th>Name</th></tr></thead><tbody>' + "".join(map(row.format, range(30_000))) + "</tbody></table>"
+    html = f'<div id="single-core">{table}{table}</div><div id="multi-core">{table}</div>'
+    pages = _ranking_pages(spark, 1, 0).withColumn("html", F.lit(html))
+    sizes = [r[0] for r in extract.page_elements(pages, by_table_row=True).select(F.size("elements")).collect()]
+    assert len(sizes) > 4 and max(sizes) < 80_000
+    found = extract.extract_rankings(pages).groupBy("section").agg(F.count("*"), F.count_distinct("position"), F.count_if(F.expr("position = score + 1 and cpu_model = 'M' || score")))
+    assert sorted(map(tuple, found.collect())) == [("multi-core", 30_000, 30_000, 30_000), ("single-core", 30_000, 30_000, 30_000)]
+
+
 def test_few_pages_are_held_at_once():
     pages = ["<p>" * n + "x" * (BYTES_AT_ONCE // 4) for n in range(20)]
     batch = pa.record_batch([pa.array(range(20)), pa.array(pages)], ["page_id", "html"])
