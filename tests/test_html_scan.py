@@ -116,6 +116,12 @@ def test_pages_are_dealt_out_over_tasks(spark):
     assert parts.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_pages_are_dealt_out_without_sorting_their_html(spark, capsys):
+    extract.page_elements(_ranking_pages(spark, 200, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(page_id" in plan and "RoundRobinPartitioning" not in plan
+
+
 def test_time_of_a_ranking_grows_with_its_rows(spark):
     def seconds(rows):
         start = time.perf_counter()
