@@ -4,7 +4,7 @@ import time
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -61,6 +61,7 @@ _TABLES = ["<div id=a>", "</div>", "<table>", "</table>", "<tbody>", "</tbody>",
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(_TABLES), max_size=40))
+@example(["<td>", "-->", "<!--", "<tr>"])
 def test_parts_of_a_page_hold_its_elements_once(pieces):
     def body_rows(rows, top):
         bodies = [r for r in rows if r[4] == "tbody" and top[0] < r[0] <= top[1]]
