@@ -28,7 +28,7 @@ SIMILAR_PERCENT = 75
 LEAST_COMPARED = 3
 COUNTERS = 1 << 18
 COUNTER_SLICES = 64
-POSTINGS_AT_ONCE = 1 << 18
+POSTINGS_AT_ONCE = 1 << 17
 BYTES_AT_ONCE = 1 << 18
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4"), ("n", "<i4"), ("pos", "<i4"), ("odd0", "<u8"), ("odd1", "<u8")])
@@ -151,28 +151,44 @@ def _post(rarity, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _rows(blob: pa.BinaryScalar) -> np.ndarray:
+    """The postings of one portion, whose columns lie one after the other."""
+    data = np.frombuffer(blob.as_buffer(), np.uint8)
+    rows, at = np.empty(len(data) // _POSTING.itemsize, _POSTING), 0
+    for name in _POSTING.names:
+        end = at + len(rows) * _POSTING[name].itemsize
+        rows[name], at = data[at:end].view(_POSTING[name]), end
+    return rows
+
+
+def _held_by_several(keys: np.ndarray) -> np.ndarray:
+    """Where the keys lie that occur more than once, in the order of the keys."""
+    order = np.argsort(keys)
+    new = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]], [True]])
+    return order[~(new[1:] & new[:-1])]
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the postings of tokens that several lines post, and the lines whose whole set came before."""
+    """Keeps the postings of tokens that several lines post, and the lines whose whole set came before.
+
+    A worker keeps the memory that it once needed through all later stages, so no more copies of a part are made than needed.
+    """
     parts: dict[int, list[np.ndarray]] = {}
+    batch = None
     for batch in batches:
-        for part, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            n, at = len(blob) // _POSTING.itemsize, 0
-            rows = np.empty(n, _POSTING)
-            for name in _POSTING.names:
-                rows[name] = np.frombuffer(blob, _POSTING[name], n, at)
-                at += n * _POSTING[name].itemsize
-            parts.setdefault(part, []).append(rows)
+        for part, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            parts.setdefault(part, []).append(_rows(blob))
+    del batch
     for part in list(parts):
         rows = np.concatenate(parts.pop(part))
         done = rows[rows["pos"] == _REPEATED_LINE]
         whole = rows[rows["pos"] == _REPEAT]
         whole = whole[np.lexsort((whole["line"], whole["doc_id"], whole["key"]))]
         whole = whole[1:][whole["key"][1:] == whole["key"][:-1]]
-        rows = rows[rows["pos"] >= 0]
-        rows = rows[np.argsort(rows["key"])]
-        same = rows["key"][1:] == rows["key"][:-1]
-        rows = rows[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(rows) else rows
-        for some in (done, whole, rows):
+        posted = np.flatnonzero(rows["pos"] >= 0)
+        rows = rows[posted[_held_by_several(rows["key"][posted])]] if len(posted) else rows[:0]
+        kept = (some[at : at + POSTINGS_AT_ONCE] for some in (done, whole, rows) for at in range(0, len(some), POSTINGS_AT_ONCE))
+        for some in kept:
             yield pa.RecordBatch.from_arrays([pa.array(some[n].view("<i8") if _POSTING[n] == "<u8" else some[n]) for n in _POSTING.names], list(_POSTING.names))
 
 

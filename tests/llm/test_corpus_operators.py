@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,17 @@ def test_repeated_lines_equal_brute_force(spark):
         assert left[i] == lines
 
 
+def test_postings_of_a_part_leave_in_portions(monkeypatch):
+    monkeypatch.setattr(line_dedup, "POSTINGS_AT_ONCE", 4)
+    rows = np.zeros(12, line_dedup._POSTING)
+    rows["key"], rows["doc_id"] = [7, 5, 7, 9, 7, 7, 3, 7, 7, 5, 7, 7], range(12)
+    blob = b"".join(rows[name].tobytes() for name in rows.dtype.names)
+    found = list(line_dedup._shared(iter([pa.RecordBatch.from_pydict({"part": [0], "rows": [blob]})])))
+    assert max(batch.num_rows for batch in found) <= 4
+    kept = sorted((row["key"], row["doc_id"]) for batch in found for row in batch.to_pylist())
+    assert kept == sorted((int(r["key"]), int(r["doc_id"])) for r in rows if r["key"] in (5, 7))
+
+
 def test_short_lines_go_when_their_words_came_before(spark):
     rows = ["See also\n\nold news", "see  ALSO\n\nnew news", "also see\nold\nSee also\n"]
     left = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect()}
